@@ -11,3 +11,15 @@ The package is organised by layer:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Functions of this package that run inside Python workers (the
+    # mapInPandas steps) are shipped by value, so executors need only
+    # PySpark, NumPy and pandas, not an installed copy of the package.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

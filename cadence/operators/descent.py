@@ -1,16 +1,25 @@
 """Plain batch gradient descent for logistic and least-squares models.
 
-The trainer runs many models over one training table at once: every iteration
-is a single aggregation pass in which each model's predictions, residuals and
-gradient sums are computed side by side, so a grid of step sizes and sample
-fractions costs one scan per iteration rather than one per model. Weights are
-small (one double per slot) and travel to the executors as literals in the
-plan; only the gradient sums come back.
-
 Update rule, starting from zero: at iteration t each weight moves by
 -(step / sqrt(t)) times the mean, over the rows in that iteration's sample, of
 (prediction - label) times its input; the intercept likewise with input 1.
 The prediction is w.x + b, or its logistic sigmoid.
+
+Samples. Every row carries a sampling bucket (a hash of its key modulo
+``N_BUCKETS``). At iteration t a model with fraction f uses the rows whose
+bucket drew a uniform number below f from a generator seeded by (seed, t): a
+repeatable random sample of about f of the rows. A fraction of 1 uses all rows.
+
+Two engines implement the same rule:
+
+- :func:`train` makes one distributed pass per iteration for a whole set of
+  models: each task multiplies its rows by the weight matrix of all models with
+  NumPy and returns one gradient sum per model, which Spark adds up. Used for
+  the logistic loss.
+- :func:`least_squares_stats` plus :func:`train_least_squares`: the squared
+  loss's gradient only needs X'X, X'y and counts, so one pass collects them per
+  sampling bucket (a fixed-size result, independent of the row count) and every
+  iteration of every model then runs on the driver on small matrices.
 """
 
 from __future__ import annotations
@@ -18,6 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -25,9 +35,11 @@ from pyspark.sql import functions as F
 
 LOGISTIC = "logistic"
 SQUARED = "squared"
+N_BUCKETS = 128
 # The sigmoid's argument is clamped so that huge steps saturate instead of
-# producing infinities; scores stay defined.
+# overflowing; scores stay defined.
 LOGIT_CLAMP = 700.0
+BUCKET_COL = "_bucket"
 
 
 @dataclass
@@ -39,29 +51,63 @@ class DescentModel:
     history: dict[int, tuple[np.ndarray, float]] = field(default_factory=dict)
 
 
-def linear_score(features: Column, weights, intercept: float) -> Column:
-    """w.x + b with the weights as a literal array."""
-    w = F.array(*[F.lit(float(v)) for v in weights])
-    prods = F.zip_with(features, w, lambda a, b: a * b)
-    return F.aggregate(prods, F.lit(0.0), lambda acc, v: acc + v) + F.lit(float(intercept))
+def sample_bucket(key: list[Column], seed: int = 42, n_buckets: int = N_BUCKETS) -> Column:
+    """The sampling bucket of a row: a seeded hash of its key."""
+    return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(n_buckets)).cast("int")
+
+
+def bucket_draws(seed: int, t: int, n_buckets: int = N_BUCKETS) -> np.ndarray:
+    return np.random.default_rng([seed, t]).random(n_buckets)
+
+
+def in_sample(seed: int, t: int, fraction: float, n_buckets: int = N_BUCKETS) -> np.ndarray:
+    """Boolean per bucket: is it in iteration ``t``'s sample?"""
+    if fraction >= 1.0:
+        return np.ones(n_buckets, dtype=bool)
+    return bucket_draws(seed, t, n_buckets) < fraction
+
+
+def _activate(z: np.ndarray, loss: str) -> np.ndarray:
+    if loss == LOGISTIC:
+        return 1.0 / (1.0 + np.exp(-np.clip(z, -LOGIT_CLAMP, LOGIT_CLAMP)))
+    return z
 
 
 def predict(features: Column, weights, intercept: float, loss: str) -> Column:
-    z = linear_score(features, weights, intercept)
+    """Column expression of one model's prediction (for scoring a few models)."""
+    w = F.array(*[F.lit(float(v)) for v in weights])
+    z = F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+    z = z + F.lit(float(intercept))
     if loss == LOGISTIC:
         z = F.greatest(F.lit(-LOGIT_CLAMP), F.least(F.lit(LOGIT_CLAMP), z))
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
     return z
 
 
-def sample_mask(key: list[Column], seed: int, t: int, fraction: float) -> Column:
-    """1.0 when a row is in iteration ``t``'s sample of about ``fraction`` of the
-    rows: a hash of (seed, t, row key), so reruns draw the same sample."""
-    if fraction >= 1.0:
-        return F.lit(1.0)
-    h = F.xxhash64(F.lit(seed), F.lit(t), *key)
-    u = F.pmod(h, F.lit(1_000_000)).cast("double") / F.lit(1_000_000.0)
-    return F.when(u < F.lit(fraction), F.lit(1.0)).otherwise(F.lit(0.0))
+def _matrix(pdf: pd.DataFrame, features_col: str) -> np.ndarray:
+    x = np.vstack(pdf[features_col].to_numpy()) if len(pdf) else np.zeros((0, 0))
+    return np.hstack([x, np.ones((len(pdf), 1))])
+
+
+def _gradient_task(theta: np.ndarray, sampled: np.ndarray, loss: str, features_col: str, label_col: str):
+    """Per-partition gradient sums for all models. ``theta`` is (slots+1, M);
+    ``sampled`` is (buckets, M), True where a bucket is in a model's sample."""
+
+    def run(batches):
+        grad = np.zeros_like(theta)
+        count = np.zeros(theta.shape[1])
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x1 = _matrix(pdf, features_col)
+            y = pdf[label_col].to_numpy(dtype=float)
+            mask = sampled[pdf[BUCKET_COL].to_numpy()].astype(float)
+            resid = (_activate(x1 @ theta, loss) - y[:, None]) * mask
+            grad += x1.T @ resid
+            count += mask.sum(axis=0)
+        yield pd.DataFrame({"model": np.arange(theta.shape[1]), "g": list(grad.T), "n": count})
+
+    return run
 
 
 def train(
@@ -71,48 +117,175 @@ def train(
     loss: str,
     features_col: str = "features",
     label_col: str = "label",
-    key_cols: list[str] | None = None,
     record_at: set[int] | None = None,
     seed: int = 42,
 ) -> list[DescentModel]:
-    """Run ``iterations`` steps for all ``models`` together over ``data``.
+    """Run ``iterations`` steps for all ``models`` together, one pass each.
 
-    ``data`` should be persisted by the caller; each iteration reads it once.
-    Weights after each iteration in ``record_at`` are kept in ``history``.
+    ``data`` holds ``features`` (array of doubles), the label and the sampling
+    bucket, and should be persisted by the caller.
     """
     width = len(data.select(features_col).first()[0])
-    key = [F.col(k) for k in (key_cols or [])]
     for m in models:
-        m.weights = np.zeros(width) if m.weights is None else m.weights
-    x1 = F.concat(F.col(features_col), F.array(F.lit(1.0)))
-    y = F.col(label_col)
+        m.weights = np.zeros(width) if m.weights is None else np.asarray(m.weights, dtype=float)
+    rows = data.select(features_col, label_col, BUCKET_COL)
     for t in range(1, iterations + 1):
-        masks: dict[float, Column] = {}
-        residuals = []
-        for i, m in enumerate(models):
-            if m.fraction not in masks:
-                masks[m.fraction] = sample_mask(key, seed, t, m.fraction)
-            r = (predict(F.col(features_col), m.weights, m.intercept, loss) - y) * masks[m.fraction]
-            residuals.append(r.alias(f"_r{i}"))
-        mask_cols = [masks[f].alias(f"_m{j}") for j, f in enumerate(masks)]
-        scored = data.select(x1.alias("_x1"), *residuals, *mask_cols)
-        # Each row's gradient term r * x: r is evaluated once per row (as the
-        # argument of array_repeat), not once per slot inside a lambda.
-        aggs = []
-        for i in range(len(models)):
-            r_vec = F.array_repeat(F.col(f"_r{i}"), width + 1)
-            term = F.zip_with(F.col("_x1"), r_vec, lambda a, b: a * b)
-            aggs.append(Summarizer.sum(array_to_vector(term)).alias(f"g{i}"))
-        aggs += [F.sum(F.col(f"_m{j}")).alias(f"n{j}") for j in range(len(masks))]
-        row = scored.agg(*aggs).first()
-        fractions = list(masks)
+        theta = np.column_stack([np.append(m.weights, m.intercept) for m in models])
+        sampled = np.column_stack([in_sample(seed, t, m.fraction) for m in models])
+        parts = rows.mapInPandas(
+            _gradient_task(theta, sampled, loss, features_col, label_col),
+            "model int, g array<double>, n double",
+        )
+        sums = parts.groupBy("model").agg(
+            Summarizer.sum(array_to_vector(F.col("g"))).alias("g"), F.sum("n").alias("n")
+        ).collect()
+        by_model = {r["model"]: r for r in sums}
         for i, m in enumerate(models):
-            n = row[f"n{fractions.index(m.fraction)}"] or 0.0
-            if n > 0:
-                g = row[f"g{i}"].toArray() / n
+            r = by_model.get(i)
+            if r is not None and r["n"] > 0:
+                g = r["g"].toArray() / r["n"]
                 rate = m.step / np.sqrt(t)
                 m.weights = m.weights - rate * g[:-1]
                 m.intercept = float(m.intercept - rate * g[-1])
             if record_at and t in record_at:
                 m.history[t] = (m.weights.copy(), m.intercept)
     return models
+
+
+@dataclass
+class LeastSquaresStats:
+    """Per-bucket sufficient statistics of least squares with an intercept
+    column: gram[b] = X1'X1, xy[b] = X1'y, n[b] rows, yy[b] = y'y."""
+
+    gram: np.ndarray
+    xy: np.ndarray
+    n: np.ndarray
+    yy: np.ndarray
+
+    def total(self) -> "LeastSquaresStats":
+        return LeastSquaresStats(
+            self.gram.sum(0, keepdims=True), self.xy.sum(0, keepdims=True),
+            self.n.sum(0, keepdims=True), self.yy.sum(0, keepdims=True),
+        )
+
+
+def _stats_task(features_col: str, label_col: str):
+    def run(batches):
+        acc: dict[int, list] = {}
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x1 = _matrix(pdf, features_col)
+            y = pdf[label_col].to_numpy(dtype=float)
+            buckets = pdf[BUCKET_COL].to_numpy()
+            for b in np.unique(buckets):
+                sel = buckets == b
+                xb, yb = x1[sel], y[sel]
+                cur = acc.get(int(b))
+                part = [xb.T @ xb, xb.T @ yb, float(sel.sum()), float(yb @ yb)]
+                acc[int(b)] = part if cur is None else [c + p for c, p in zip(cur, part)]
+        if acc:
+            yield pd.DataFrame(
+                {
+                    "bucket": list(acc),
+                    "gram": [v[0].ravel() for v in acc.values()],
+                    "xy": [v[1] for v in acc.values()],
+                    "n": [v[2] for v in acc.values()],
+                    "yy": [v[3] for v in acc.values()],
+                }
+            )
+
+    return run
+
+
+def least_squares_stats(
+    data: DataFrame, features_col: str = "features", label_col: str = "label", n_buckets: int = N_BUCKETS
+) -> LeastSquaresStats:
+    """One pass: X1'X1, X1'y, counts and y'y per sampling bucket.
+
+    Each task emits at most one row per bucket; Spark sums them per bucket, so
+    the driver receives ``n_buckets`` rows of (slots+1)^2 numbers whatever the
+    size of the data.
+    """
+    parts = data.select(features_col, label_col, BUCKET_COL).mapInPandas(
+        _stats_task(features_col, label_col),
+        "bucket int, gram array<double>, xy array<double>, n double, yy double",
+    )
+    rows = parts.groupBy("bucket").agg(
+        Summarizer.sum(array_to_vector(F.col("gram"))).alias("gram"),
+        Summarizer.sum(array_to_vector(F.col("xy"))).alias("xy"),
+        F.sum("n").alias("n"),
+        F.sum("yy").alias("yy"),
+    ).collect()
+    if not rows:
+        raise ValueError("no rows to fit")
+    d = len(rows[0]["xy"])
+    gram = np.zeros((n_buckets, d, d))
+    xy = np.zeros((n_buckets, d))
+    n = np.zeros(n_buckets)
+    yy = np.zeros(n_buckets)
+    for r in rows:
+        b = r["bucket"]
+        gram[b] = r["gram"].toArray().reshape(d, d)
+        xy[b] = r["xy"].toArray()
+        n[b] = r["n"]
+        yy[b] = r["yy"]
+    return LeastSquaresStats(gram, xy, n, yy)
+
+
+def train_least_squares(
+    stats: LeastSquaresStats,
+    models: list[DescentModel],
+    iterations: int,
+    record_at: set[int] | None = None,
+    seed: int = 42,
+) -> list[DescentModel]:
+    """Descent on the squared loss from sufficient statistics: the mean
+    gradient over a sample S is (G_S theta - c_S) / n_S."""
+    d = stats.xy.shape[1]
+    n_buckets = stats.n.shape[0]
+    for m in models:
+        m.weights = np.zeros(d - 1) if m.weights is None else np.asarray(m.weights, dtype=float)
+    for t in range(1, iterations + 1):
+        for m in models:
+            sel = in_sample(seed, t, m.fraction, n_buckets)
+            n = stats.n[sel].sum()
+            if n > 0:
+                theta = np.append(m.weights, m.intercept)
+                g = (stats.gram[sel].sum(0) @ theta - stats.xy[sel].sum(0)) / n
+                rate = m.step / np.sqrt(t)
+                theta = theta - rate * g
+                m.weights, m.intercept = theta[:-1], float(theta[-1])
+            if record_at and t in record_at:
+                m.history[t] = (m.weights.copy(), m.intercept)
+    return models
+
+
+def rmse_from_stats(stats: LeastSquaresStats, weights, intercept: float) -> float | None:
+    """Root mean squared error of (weights, intercept) over the rows the
+    statistics describe."""
+    tot = stats.total()
+    n = tot.n[0]
+    if n <= 0:
+        return None
+    theta = np.append(np.asarray(weights, dtype=float), intercept)
+    with np.errstate(all="ignore"):
+        sse = theta @ tot.gram[0] @ theta - 2 * theta @ tot.xy[0] + tot.yy[0]
+        value = float(np.sqrt(max(sse, 0.0) / n)) if np.isfinite(sse) else float("nan")
+    return value
+
+
+def score_task(thetas: np.ndarray, loss: str, features_col: str, keep: list[str]):
+    """Per-partition scores of many models at once: column ``s{k}`` is model k."""
+
+    def run(batches):
+        for pdf in batches:
+            x1 = _matrix(pdf, features_col) if len(pdf) else np.zeros((0, thetas.shape[0]))
+            with np.errstate(all="ignore"):
+                scores = _activate(x1 @ thetas, loss)
+            out = pdf[keep].copy()
+            for k in range(thetas.shape[1]):
+                out[f"s{k}"] = scores[:, k]
+            yield out
+
+    return run

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators import features as feat
+from cadence.operators.descent import BUCKET_COL, sample_bucket
 from cadence.schema import HOUR_KEY
 
 TREE_INPUTS = [f"f_{n}" for n in feat.TREE_SLOT_NAMES]
@@ -37,6 +38,7 @@ def prepare_examples(clean: DataFrame, threshold: float = 200.0, seed: int = 42,
         feat.busy_label(threshold).alias("label"),
         F.col("cnt").cast("double").alias("target"),
         feat.split_flag(seed).alias("is_train"),
+        sample_bucket([F.col("zone_id"), F.col("dteday"), F.col("hr").cast("int")], seed).alias(BUCKET_COL),
         *feat.tree_input_columns(),
     ]
     if scaled:

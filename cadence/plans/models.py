@@ -106,15 +106,30 @@ def forest_regressor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([("forest_regressor", t, v, rmse)], METRIC_SCHEMA_RMSE)
 
 
-def _descent(spark, data_dir, loss, label, specs, iterations, record_at=None):
+def _logistic(spark, data_dir, specs, iterations, record_at=None):
+    """Train logistic models for every (step, fraction) in ``specs`` together."""
     ex = _examples(spark, data_dir, scaled=True)
     train, valid = mdl.split(ex)
     models = [descent.DescentModel(step=s, fraction=f) for s, f in specs]
-    descent.train(
-        train, models, iterations, loss, label_col=label,
-        key_cols=["zone_id", "dteday", "hr"], record_at=record_at,
-    )
-    return ex, train, valid, models
+    descent.train(train, models, iterations, descent.LOGISTIC, label_col="label", record_at=record_at)
+    return ex, valid, models
+
+
+def _least_squares(spark, data_dir, specs, iterations, record_at=None):
+    """Train least-squares models from one pass of sufficient statistics over
+    the training rows, and gather the validation rows' statistics too."""
+    ex = _examples(spark, data_dir, scaled=True)
+    try:
+        train, valid = mdl.split(ex)
+        train_stats = descent.least_squares_stats(train, label_col="target")
+        valid_stats = descent.least_squares_stats(valid, label_col="target").total()
+        names = ex.slot_names
+        counts = _counts(ex)
+    finally:
+        ex.unpersist()
+    models = [descent.DescentModel(step=s, fraction=f) for s, f in specs]
+    descent.train_least_squares(train_stats, models, iterations, record_at=record_at)
+    return models, valid_stats, names, counts
 
 
 def _weights_frame(spark, names, model) -> DataFrame:
@@ -125,7 +140,7 @@ def _weights_frame(spark, names, model) -> DataFrame:
 
 def logistic_sgd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the default logistic model (10 steps of 1/sqrt(t))."""
-    ex, _, _, models = _descent(spark, data_dir, descent.LOGISTIC, "label", [(1.0, 1.0)], 10)
+    ex, _, models = _logistic(spark, data_dir, [(1.0, 1.0)], 10)
     names = ex.slot_names
     ex.unpersist()
     return _weights_frame(spark, names, models[0])
@@ -133,19 +148,29 @@ def logistic_sgd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_sgd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the default least-squares model (100 steps of 0.01/sqrt(t))."""
-    ex, _, _, models = _descent(spark, data_dir, descent.SQUARED, "target", [(0.01, 1.0)], 100)
-    names = ex.slot_names
-    ex.unpersist()
+    models, _, names, _ = _least_squares(spark, data_dir, [(0.01, 1.0)], 100)
     return _weights_frame(spark, names, models[0])
 
 
+def _score_many(valid: DataFrame, thetas: list[tuple[np.ndarray, float]], loss: str) -> DataFrame:
+    """Validation labels with one score column ``s{k}`` per model, from a
+    single vectorised pass; persisted for the evaluators that follow."""
+    mat = np.column_stack([np.append(w, b) for w, b in thetas])
+    schema = "label double, " + ", ".join(f"s{k} double" for k in range(mat.shape[1]))
+    scored = valid.select("features", "label").mapInPandas(
+        descent.score_task(mat, loss, "features", ["label"]), schema
+    )
+    return scored.persist()
+
+
 def logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model by plain gradient descent; validation AUC of its scores."""
-    ex, _, valid, models = _descent(spark, data_dir, descent.LOGISTIC, "label", [(1.0, 1.0)], 10)
+    ex, valid, models = _logistic(spark, data_dir, [(1.0, 1.0)], 10)
     try:
         m = models[0]
-        scored = valid.select("label", descent.predict(F.col("features"), m.weights, m.intercept, descent.LOGISTIC).alias("s"))
-        auc = metrics.auc(scored, "s")
+        scored = _score_many(valid, [(m.weights, m.intercept)], descent.LOGISTIC)
+        auc = metrics.auc(scored, "s0")
+        scored.unpersist()
         t, v = _counts(ex)
     finally:
         ex.unpersist()
@@ -154,14 +179,9 @@ def logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares by plain gradient descent; validation RMSE."""
-    ex, _, valid, models = _descent(spark, data_dir, descent.SQUARED, "target", [(0.01, 1.0)], 100)
-    try:
-        m = models[0]
-        pred = descent.predict(F.col("features"), m.weights, m.intercept, descent.SQUARED)
-        rmse = valid.agg(metrics.rmse_column(pred, F.col("target"))).first()[0]
-        t, v = _counts(ex)
-    finally:
-        ex.unpersist()
+    models, valid_stats, _, (t, v) = _least_squares(spark, data_dir, [(0.01, 1.0)], 100)
+    m = models[0]
+    rmse = descent.rmse_from_stats(valid_stats, m.weights, m.intercept)
     return spark.createDataFrame([("linear", t, v, rmse)], METRIC_SCHEMA_RMSE)
 
 
@@ -220,34 +240,28 @@ DESCENT_ITERATIONS = [5, 10, 20, 60, 100]
 DESCENT_FRACTIONS = [0.5, 0.8, 1.0]
 
 
-def _descent_grid(spark, data_dir, loss, label, steps, parallelism=4):
-    """Train every (step, fraction) pair for 100 iterations in shared scans and
-    keep the weights after 5, 10, 20, 60 and 100 iterations: a shorter run is a
-    prefix of the longer one, so the whole grid costs 100 passes."""
+def _grid(steps):
+    """Trials in grid order, and the (step, fraction) runs they come from: a
+    shorter run is a prefix of the 100-iteration run with the same step and
+    fraction, so weights are recorded after 5, 10, 20, 60 and 100 iterations."""
     specs = [(s, f) for s in steps for f in DESCENT_FRACTIONS]
-    ex, _, valid, models = _descent(
-        spark, data_dir, loss, label, specs, max(DESCENT_ITERATIONS), record_at=set(DESCENT_ITERATIONS)
-    )
-    by_spec = {(m.step, m.fraction): m for m in models}
     trials = [(it, s, f) for it in DESCENT_ITERATIONS for s in steps for f in DESCENT_FRACTIONS]
-    return ex, valid, trials, by_spec
+    return specs, trials
 
 
-def tune_logistic(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def tune_logistic(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
     """60 trials over iterations, step size and batch fraction, scored by validation AUC."""
     steps = [10.0, 50.0, 100.0, 200.0]
-    ex, valid, trials, by_spec = _descent_grid(spark, data_dir, descent.LOGISTIC, "label", steps)
+    specs, trials = _grid(steps)
+    ex, valid, models = _logistic(spark, data_dir, specs, max(DESCENT_ITERATIONS), set(DESCENT_ITERATIONS))
     try:
+        by_spec = {(m.step, m.fraction): m for m in models}
+        thetas = [by_spec[(s, f)].history[it] for it, s, f in trials]
+        scored = _score_many(valid, thetas, descent.LOGISTIC)
         counts = metrics.class_counts(valid)
-
-        def evaluate(trial):
-            it, s, f = trial
-            w, b = by_spec[(s, f)].history[it]
-            scored = valid.select("label", descent.predict(F.col("features"), w, b, descent.LOGISTIC).alias("s"))
-            return metrics.auc(scored, "s", counts=counts)
-
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            aucs = list(pool.map(evaluate, trials))
+            aucs = list(pool.map(lambda k: metrics.auc(scored, f"s{k}", counts=counts), range(len(trials))))
+        scored.unpersist()
     finally:
         ex.unpersist()
     rows = _flag_best([(it, s, f, a) for (it, s, f), a in zip(trials, aucs)], 3, maximize=True)
@@ -257,18 +271,16 @@ def tune_logistic(spark: SparkSession, data_dir: str, parallelism: int = 4) -> D
 def tune_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """75 trials over iterations, step size and batch fraction, scored by validation RMSE."""
     steps = [0.01, 0.025, 0.05, 0.1, 1.0]
-    ex, valid, trials, by_spec = _descent_grid(spark, data_dir, descent.SQUARED, "target", steps)
-    try:
-        aggs = []
-        for k, (it, s, f) in enumerate(trials):
-            w, b = by_spec[(s, f)].history[it]
-            pred = descent.predict(F.col("features"), w, b, descent.SQUARED)
-            aggs.append(metrics.rmse_column(pred, F.col("target")).alias(f"r{k}"))
-        row = valid.agg(*aggs).first()
-        rmses = [row[f"r{k}"] for k in range(len(trials))]
-    finally:
-        ex.unpersist()
-    rmses = [None if r is None or (isinstance(r, float) and not math.isfinite(r)) else r for r in rmses]
+    specs, trials = _grid(steps)
+    models, valid_stats, _, _ = _least_squares(
+        spark, data_dir, specs, max(DESCENT_ITERATIONS), set(DESCENT_ITERATIONS)
+    )
+    by_spec = {(m.step, m.fraction): m for m in models}
+    rmses = []
+    for it, s, f in trials:
+        w, b = by_spec[(s, f)].history[it]
+        r = descent.rmse_from_stats(valid_stats, w, b)
+        rmses.append(None if r is None or not math.isfinite(r) else r)
     rows = _flag_best([(it, s, f, r) for (it, s, f), r in zip(trials, rmses)], 3, maximize=False)
     return spark.createDataFrame(rows, "iterations int, step_size double, fraction double, rmse double, is_best boolean")
 
