@@ -51,6 +51,29 @@ def hour_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.hour_validate(tables.hour_rentals(spark, data_dir))
 
 
+def _reasons_sql() -> str:
+    from cadence.schema import NUMERIC_COLUMNS
+
+    checks = [f"CASE WHEN NOT coalesce({INT32_TEXT_SQL.format(c='instant')}, false) THEN 'instant' END",
+              f"CASE WHEN NOT coalesce({VALID_DATE_SQL.format(c='dteday')}, false) THEN 'dteday' END"]
+    checks += [f"CASE WHEN {c} IS NULL THEN 'null:{c}' END" for c in NUMERIC_COLUMNS]
+    checks += [
+        f"CASE WHEN {c} IS NOT NULL AND NOT ({c} BETWEEN {lo} AND {hi} AND {c} = floor({c})) THEN 'range:{c}' END"
+        for c, (lo, hi) in CATEGORY_LEVELS.items()
+    ]
+    checks.append(
+        "CASE WHEN cnt IS NOT NULL AND casual IS NOT NULL AND registered IS NOT NULL "
+        "AND cnt <> casual + registered THEN 'sum' END"
+    )
+    return "list_sort(list_filter([" + ", ".join(checks) + "], lambda x: x IS NOT NULL))"
+
+
+HOUR_VALIDATE_SQL = f"""
+WITH tagged AS (SELECT *, {_reasons_sql()} AS reasons FROM hour_rentals)
+SELECT * FROM tagged WHERE len(reasons) > 0
+"""
+
+
 def write_hour_quarantine(spark: SparkSession, data_dir: str, good_path: str, bad_path: str) -> None:
     """Quarantine failing rows and pass the others on, both as Parquet tables."""
     good, bad = cleaning.split_valid_hours(tables.hour_rentals(spark, data_dir))
