@@ -8,11 +8,14 @@ construction and travels inside the plan as literals.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.schema import (
     CATEGORY_COLUMNS,
+    CATEGORY_LEVELS,
     FEATURE_CATEGORY_ARITY,
     FEATURE_CATEGORY_ORDER,
     ONE_BASED_CATEGORIES,
@@ -116,6 +119,37 @@ def slot_moments(df: DataFrame, exprs: list[Column]) -> list[tuple[float, float]
     return [(row[f"m{i}"] or 0.0, row[f"s{i}"] or 0.0) for i in range(len(exprs))]
 
 
+def level_profile(clean: DataFrame) -> tuple[dict[str, list[float]], list[tuple[float, float]]]:
+    """Category dictionary and slot moments of the one-hot vector in one pass.
+
+    Clean rows hold only whole-number categories inside their levels, so every
+    possible value can be counted with one ``count_if`` each (57 in all) next to
+    the weather measures' means and deviations. A one-hot slot with share p of
+    n rows has mean p and sample deviation sqrt(n p (1 - p) / (n - 1)).
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in FEATURE_CATEGORY_ORDER:
+        lo, hi = CATEGORY_LEVELS[c]
+        aggs += [F.count_if(F.col(c) == v).alias(f"{c}__{v}") for v in range(lo, hi + 1)]
+    for c in WEATHER_COLUMNS:
+        aggs += [F.avg(c).alias(f"{c}__m"), F.stddev_samp(c).alias(f"{c}__s")]
+    row = clean.agg(*aggs).first()
+    n = row["_n"]
+    levels: dict[str, list[float]] = {}
+    moments: list[tuple[float, float]] = []
+    for c in FEATURE_CATEGORY_ORDER:
+        lo, hi = CATEGORY_LEVELS[c]
+        for v in range(lo, hi + 1):
+            k = row[f"{c}__{v}"]
+            if k > 0:
+                levels.setdefault(c, []).append(float(v))
+                sd = math.sqrt(k * (n - k) / (n * (n - 1))) if n > 1 else 0.0
+                moments.append((k / n, sd))
+    for c in WEATHER_COLUMNS:
+        moments.append((row[f"{c}__m"] or 0.0, row[f"{c}__s"] or 0.0))
+    return levels, moments
+
+
 def standardize(exprs: list[Column], moments: list[tuple[float, float]]) -> list[Column]:
     """(x - mean) / sd per slot; a slot with zero deviation becomes 0.0."""
     out = []

@@ -42,9 +42,9 @@ def prepare_examples(clean: DataFrame, threshold: float = 200.0, seed: int = 42,
         *feat.tree_input_columns(),
     ]
     if scaled:
-        levels = feat.collect_levels(feat.category_index(feat.category_levels(clean)))
+        levels, moments = feat.level_profile(clean)
         exprs, names = feat.one_hot_slots(levels)
-        scaled_exprs = feat.standardize(exprs, feat.slot_moments(clean, exprs))
+        scaled_exprs = feat.standardize(exprs, moments)
         cols.append(F.array(*scaled_exprs).alias("features"))
     base = clean.select(*cols)
     assembled = VectorAssembler(inputCols=TREE_INPUTS, outputCol="tree_features").transform(base)

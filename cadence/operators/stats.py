@@ -89,14 +89,32 @@ def pearson(a: Column, b: Column) -> Column:
 
 
 def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation for every unordered pair of ``columns`` in one pass:
-    one row per pair, ``column_a`` before ``column_b`` in the given order."""
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    wide = df.agg(*[pearson(F.col(a), F.col(b)).alias(f"r{k}") for k, (a, b) in enumerate(pairs)])
-    structs = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"r{k}").alias("corr"))
-        for k, (a, b) in enumerate(pairs)
-    ]
+    """Pearson correlation for every unordered pair of ``columns``: one row per
+    pair, ``column_a`` before ``column_b`` in the given order; null when either
+    column has zero variance.
+
+    Two passes of plain sums: the column means, then the sums of products of
+    the centred columns for every pair (squares included). Centring keeps the
+    products small, so large means cost no precision; plain sums keep the whole
+    pass inside generated code.
+    """
+    means = df.agg(*[F.avg(F.col(c)).alias(c) for c in columns]).first()
+    n_col = F.count(F.lit(1)).alias("_n")
+    centred = [(F.col(c) - F.lit(float(means[c] or 0.0))) for c in columns]
+    aggs = [n_col]
+    for i in range(len(columns)):
+        for j in range(i, len(columns)):
+            aggs.append(F.sum(centred[i] * centred[j]).alias(f"p{i}_{j}"))
+    wide = df.agg(*aggs)
+    structs = []
+    for i, a in enumerate(columns):
+        for j in range(i + 1, len(columns)):
+            sxy, sxx, syy = F.col(f"p{i}_{j}"), F.col(f"p{i}_{i}"), F.col(f"p{j}_{j}")
+            r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+            r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+            structs.append(
+                F.struct(F.lit(a).alias("column_a"), F.lit(columns[j]).alias("column_b"), r.alias("corr"))
+            )
     return _inline(wide, [], structs)
 
 

@@ -36,7 +36,7 @@ SELECT "column", value, (row_number() OVER (PARTITION BY "column" ORDER BY value
 
 
 def levels_of(clean: DataFrame) -> dict[str, list[float]]:
-    return feat.collect_levels(feat.category_index(feat.category_levels(clean)))
+    return feat.level_profile(clean)[0]
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,8 @@ FROM hour_clean
 
 def standardized_slots(clean: DataFrame):
     """Standardised one-hot slot expressions, their names and moments."""
-    exprs, names = feat.one_hot_slots(levels_of(clean))
-    moments = feat.slot_moments(clean, exprs)
+    levels, moments = feat.level_profile(clean)
+    exprs, names = feat.one_hot_slots(levels)
     return feat.standardize(exprs, moments), names
 
 
