@@ -25,7 +25,9 @@ from cadence.schema import HOUR_KEY
 TREE_INPUTS = [f"f_{n}" for n in feat.TREE_SLOT_NAMES]
 
 
-def prepare_examples(clean: DataFrame, threshold: float = 200.0, seed: int = 42, scaled: bool = True) -> DataFrame:
+def prepare_examples(
+    clean: DataFrame, threshold: float = 200.0, seed: int = 42, scaled: bool = True, persist: bool = True
+) -> DataFrame:
     """One row per clean hour: key, label, target, split flag, the tree vector
     (``tree_features``) and, when ``scaled``, the standardised one-hot array
     (``features``), with the moments taken over all clean rows.
@@ -48,7 +50,9 @@ def prepare_examples(clean: DataFrame, threshold: float = 200.0, seed: int = 42,
         cols.append(F.array(*scaled_exprs).alias("features"))
     base = clean.select(*cols)
     assembled = VectorAssembler(inputCols=TREE_INPUTS, outputCol="tree_features").transform(base)
-    out = assembled.drop(*TREE_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
+    out = assembled.drop(*TREE_INPUTS)
+    if persist:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
     if scaled:
         out.slot_names = names
     return out

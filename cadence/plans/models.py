@@ -52,8 +52,12 @@ def tree_classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean hour scored by the busy-hour tree trained on the training rows."""
     ex = _examples(spark, data_dir, scaled=False)
-    model = fit_tree_classifier(ex)
-    scored = mdl.positive_probability(model.transform(ex))
+    try:
+        model = fit_tree_classifier(ex)
+    finally:
+        ex.unpersist()
+    rows = mdl.prepare_examples(load_clean_hours(spark, data_dir), scaled=False, persist=False)
+    scored = mdl.positive_probability(model.transform(rows))
     return scored.select(
         "zone_id", "dteday", "hr", "is_train", "label",
         F.col("p1").alias("probability"),
