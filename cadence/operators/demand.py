@@ -167,3 +167,49 @@ def city_month_summary(clean_hours: DataFrame) -> DataFrame:
         F.max("cnt").alias("max_cnt"),
         F.count_distinct("zone_id").alias("zones"),
     )
+
+
+def busy_hour_frequency(busy: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
+    """How often each hour of the day is busy, per city and working-day flag.
+
+    ``busy`` is the busy-hours result; ``hours`` supplies each zone day's
+    working-day flag (current clean rows) and ``zones`` the city. Per (city,
+    workingday, hr): zone_days, the zone days with a row for that hour, and
+    busy_days, those where it was above the day's hourly average.
+    """
+    day_flag = hours.groupBy(*DAY_KEY).agg(F.max("workingday").cast("int").alias("workingday"))
+    present = hours.select(*DAY_KEY, F.col("hr").cast("int").alias("hr"))
+    busy_rows = busy.select(*DAY_KEY, F.explode("busy_hours").alias("b")).select(
+        *DAY_KEY, F.col("b.hr").alias("hr"), F.lit(1).alias("is_busy")
+    )
+    # Only zone days that took part in the busy-hours job count.
+    judged = present.join(busy.select(*DAY_KEY), DAY_KEY, "left_semi")
+    tagged = judged.join(busy_rows, DAY_KEY + ["hr"], "left").join(day_flag, DAY_KEY)
+    city = zones.select("zone_id", "city")
+    return (
+        tagged.join(city, "zone_id")
+        .groupBy("city", "workingday", "hr")
+        .agg(F.count("*").alias("zone_days"), F.count("is_busy").alias("busy_days"))
+    )
+
+
+def zone_activity(clean_hours: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone: days with clean rows, first and last of them, rows dated
+    outside the zone's service period (before ``opened_on`` or after
+    ``closed_on``), and mean daily rentals per dock.
+
+    The hours are reduced to one row per zone day before meeting the zones
+    table, and to one row per zone before the final join.
+    """
+    per_day = clean_hours.groupBy(*DAY_KEY).agg(F.sum("cnt").alias("day_cnt"), F.count("*").alias("n"))
+    z = zones.select("zone_id", "docks", "opened_on", "closed_on")
+    day = F.to_date("dteday", "yyyy-MM-dd")
+    outside = (day < F.col("opened_on")) | (F.col("closed_on").isNotNull() & (day > F.col("closed_on")))
+    joined = per_day.join(z, "zone_id", "left")
+    return joined.groupBy("zone_id").agg(
+        F.count("*").alias("active_days"),
+        F.min("dteday").alias("first_day"),
+        F.max("dteday").alias("last_day"),
+        F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_outside_service"),
+        F.try_divide(F.avg("day_cnt"), F.max("docks")).alias("rentals_per_dock_day"),
+    )

@@ -229,3 +229,43 @@ SELECT city, yr, mnth, count(*)::BIGINT AS rows, sum(cnt) AS total_cnt, avg(cnt)
        max(cnt) AS max_cnt, count(DISTINCT zone_id)::BIGINT AS zones
 FROM hour_clean GROUP BY city, yr, mnth
 """
+
+
+def busy_hour_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, working day and hour: zone days observed and days that hour was busy."""
+    return demand.busy_hour_frequency(
+        busy_hours(spark, data_dir), load_clean_hours(spark, data_dir), tables.zones(spark, data_dir)
+    )
+
+
+BUSY_HOUR_FREQUENCY_SQL = f"""
+WITH busy AS ({BUSY_HOURS_SQL}), {HOUR_CLEAN_CTE},
+flag AS (SELECT zone_id, dteday, max(workingday)::INTEGER AS workingday FROM hour_clean GROUP BY ALL),
+present AS (SELECT zone_id, dteday, hr::INTEGER AS hr FROM hour_clean
+            WHERE (zone_id, dteday) IN (SELECT (zone_id, dteday) FROM busy)),
+busy_rows AS (SELECT zone_id, dteday, unnest(busy_hours).hr AS hr FROM busy)
+SELECT z.city, f.workingday, p.hr, count(*)::BIGINT AS zone_days, count(b.hr)::BIGINT AS busy_days
+FROM present p
+LEFT JOIN busy_rows b ON p.zone_id = b.zone_id AND p.dteday = b.dteday AND p.hr = b.hr
+JOIN flag f ON p.zone_id = f.zone_id AND p.dteday = f.dteday
+JOIN zones z ON p.zone_id = z.zone_id
+GROUP BY z.city, f.workingday, p.hr
+"""
+
+
+def zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone: active days, first and last day, rows outside service dates, rentals per dock."""
+    return demand.zone_activity(load_clean_hours(spark, data_dir), tables.zones(spark, data_dir))
+
+
+ZONE_ACTIVITY_SQL = f"""
+WITH {HOUR_CLEAN_CTE},
+per_day AS (SELECT zone_id, dteday, sum(cnt) AS day_cnt, count(*) AS n FROM hour_clean GROUP BY ALL)
+SELECT p.zone_id, count(*)::BIGINT AS active_days, min(p.dteday) AS first_day, max(p.dteday) AS last_day,
+       coalesce(sum(p.n) FILTER (WHERE p.dteday::DATE < z.opened_on
+                                  OR (z.closed_on IS NOT NULL AND p.dteday::DATE > z.closed_on)), 0)::BIGINT
+           AS rows_outside_service,
+       CASE WHEN max(z.docks) = 0 THEN NULL ELSE avg(p.day_cnt) / max(z.docks) END AS rentals_per_dock_day
+FROM per_day p LEFT JOIN zones z ON p.zone_id = z.zone_id
+GROUP BY p.zone_id
+"""

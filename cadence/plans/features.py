@@ -117,3 +117,13 @@ SELECT zone_id, dteday, hr::INTEGER AS hr, CASE WHEN cnt > 200 THEN 1.0 ELSE 0.0
         % 10) < 6 AS is_train
 FROM hour_clean
 """
+
+
+STANDARDIZED_FEATURES_SQL = f"""
+WITH oh AS ({ONE_HOT_FEATURES_SQL}),
+slots AS (SELECT zone_id, dteday, hr, unnest(features) AS x, unnest(range(len(features))) AS i FROM oh),
+m AS (SELECT i, avg(x) AS mu, stddev_samp(x) AS sd FROM slots GROUP BY i)
+SELECT zone_id, dteday, hr,
+       list(CASE WHEN m.sd > 0 THEN (x - m.mu) / m.sd ELSE 0.0 END ORDER BY slots.i) AS features
+FROM slots JOIN m USING (i) GROUP BY zone_id, dteday, hr
+"""

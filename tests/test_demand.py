@@ -16,6 +16,9 @@ SQL_CASES = [
     (plans.hourly_demand_profile, plans.HOURLY_DEMAND_PROFILE_SQL),
     (plans.city_month_summary, plans.CITY_MONTH_SUMMARY_SQL),
     (plans.category_range_check, plans.CATEGORY_RANGE_CHECK_SQL),
+    (plans.hour_validate, plans.HOUR_VALIDATE_SQL),
+    (plans.busy_hour_frequency, plans.BUSY_HOUR_FREQUENCY_SQL),
+    (plans.zone_activity, plans.ZONE_ACTIVITY_SQL),
 ]
 
 

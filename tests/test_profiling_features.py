@@ -20,6 +20,7 @@ SQL_CASES = [
     (fplans.tree_features, fplans.TREE_FEATURES_SQL),
     (fplans.hour_split, fplans.HOUR_SPLIT_SQL),
     (fplans.labeled_examples, fplans.LABELED_EXAMPLES_SQL),
+    (fplans.standardized_features, fplans.STANDARDIZED_FEATURES_SQL),
 ]
 
 
