@@ -48,6 +48,7 @@ class DescentModel:
     fraction: float = 1.0
     weights: np.ndarray | None = None
     intercept: float = 0.0
+    fit_intercept: bool = True
     history: dict[int, tuple[np.ndarray, float]] = field(default_factory=dict)
 
 
@@ -146,7 +147,8 @@ def train(
                 g = r["g"].toArray() / r["n"]
                 rate = m.step / np.sqrt(t)
                 m.weights = m.weights - rate * g[:-1]
-                m.intercept = float(m.intercept - rate * g[-1])
+                if m.fit_intercept:
+                    m.intercept = float(m.intercept - rate * g[-1])
             if record_at and t in record_at:
                 m.history[t] = (m.weights.copy(), m.intercept)
     return models
@@ -253,6 +255,8 @@ def train_least_squares(
             if n > 0:
                 theta = np.append(m.weights, m.intercept)
                 g = (stats.gram[sel].sum(0) @ theta - stats.xy[sel].sum(0)) / n
+                if not m.fit_intercept:
+                    g[-1] = 0.0
                 rate = m.step / np.sqrt(t)
                 theta = theta - rate * g
                 m.weights, m.intercept = theta[:-1], float(theta[-1])

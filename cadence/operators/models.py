@@ -26,11 +26,17 @@ TREE_INPUTS = [f"f_{n}" for n in feat.TREE_SLOT_NAMES]
 
 
 def prepare_examples(
-    clean: DataFrame, threshold: float = 200.0, seed: int = 42, scaled: bool = True, persist: bool = True
+    clean: DataFrame,
+    threshold: float = 200.0,
+    seed: int = 42,
+    scaled: bool = True,
+    persist: bool = True,
+    fit_on_train_only: bool = False,
 ) -> DataFrame:
     """One row per clean hour: key, label, target, split flag, the tree vector
     (``tree_features``) and, when ``scaled``, the standardised one-hot array
-    (``features``), with the moments taken over all clean rows.
+    (``features``). The category dictionary and slot moments come from all
+    clean rows, or from the training rows only with ``fit_on_train_only``.
 
     The result is persisted (memory, spilling to disk) because every training
     iteration and trial reads it; lost blocks are recomputed from lineage.
@@ -44,7 +50,8 @@ def prepare_examples(
         *feat.tree_input_columns(),
     ]
     if scaled:
-        levels, moments = feat.level_profile(clean)
+        fit_rows = clean.where(feat.split_flag(seed)) if fit_on_train_only else clean
+        levels, moments = feat.level_profile(fit_rows)
         exprs, names = feat.one_hot_slots(levels)
         scaled_exprs = feat.standardize(exprs, moments)
         cols.append(F.array(*scaled_exprs).alias("features"))

@@ -102,3 +102,31 @@ def test_descent_weights_and_grids(spark):
     assert len(lin) == 75 and sum(r.is_best for r in lin) == 1
     best = [r for r in lin if r.is_best][0]
     assert best.rmse == min(r.rmse for r in lin if r.rmse is not None)
+
+
+def test_descent_without_intercept(spark):
+    df = _frame(spark, np.array([[-1.0], [1.0], [2.0]]), np.array([-1.0, 3.0, 5.0]))
+    m = descent.train(df, [descent.DescentModel(step=0.2, fit_intercept=False)], 5, descent.SQUARED)[0]
+    stats = descent.least_squares_stats(df)
+    g = descent.train_least_squares(stats, [descent.DescentModel(step=0.2, fit_intercept=False)], 5)[0]
+    x = np.array([[-1.0], [1.0], [2.0]])
+    y = np.array([-1.0, 3.0, 5.0])
+    w = np.zeros(1)
+    for t in range(1, 6):
+        w = w - 0.2 / np.sqrt(t) * x.T @ (x @ w - y) / 3
+    assert m.intercept == 0.0 and g.intercept == 0.0
+    assert np.allclose(m.weights, w) and np.allclose(g.weights, w)
+
+
+def test_scaling_fitted_on_training_rows(spark):
+    from cadence.operators import models as mdl
+    from cadence.plans.demand import load_clean_hours
+
+    clean = load_clean_hours(spark, sf_dir("sf0.001"))
+    ex = mdl.prepare_examples(clean, fit_on_train_only=True)
+    train = np.array([r.features for r in ex.where("is_train").collect()])
+    ex.unpersist()
+    # on the rows it was fitted on, every varying slot has mean 0 and deviation 1
+    sd = train.std(axis=0, ddof=1)
+    assert np.allclose(train.mean(axis=0), 0.0, atol=1e-9)
+    assert np.allclose(sd[sd > 0], 1.0)
