@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.validation import int32_or_null, is_valid_date
@@ -51,16 +51,10 @@ def top_busy_days(busy: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("avg_cnt").desc(), F.col("zone_id").asc(), F.col("dteday").asc()]
     top = busy.orderBy(*order).limit(k)
     return top.select(
-        F.row_number().over(_single_window(order)).cast("int").alias("rank"), *busy.columns
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *busy.columns
     )
 
 
-def _single_window(order):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order)
-
-
 def hours_by_day(clean_hours: DataFrame) -> DataFrame:
     """Each zone day's (hr, cnt) pairs in ascending hour, and their number.
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -85,9 +85,18 @@ def predict(features: Column, weights, intercept: float, loss: str) -> Column:
     return z
 
 
-def _matrix(pdf: pd.DataFrame, features_col: str) -> np.ndarray:
-    x = np.vstack(pdf[features_col].to_numpy()) if len(pdf) else np.zeros((0, 0))
-    return np.hstack([x, np.ones((len(pdf), 1))])
+def _matrix(batch: pa.RecordBatch, features_col: str) -> np.ndarray:
+    """The batch's feature arrays as an (n, slots + 1) matrix whose last column
+    is 1 (the intercept input), read straight from the Arrow list buffer."""
+    col = batch.column(batch.schema.get_field_index(features_col))
+    n = len(col)
+    flat = col.flatten().to_numpy(zero_copy_only=False) if n else np.zeros(0)
+    x = flat.reshape(n, -1) if n else np.zeros((0, 0))
+    return np.hstack([x, np.ones((n, 1))])
+
+
+def _column(batch: pa.RecordBatch, name: str, dtype=float) -> np.ndarray:
+    return batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False).astype(dtype)
 
 
 def _gradient_task(theta: np.ndarray, sampled: np.ndarray, loss: str, features_col: str, label_col: str):
@@ -97,16 +106,22 @@ def _gradient_task(theta: np.ndarray, sampled: np.ndarray, loss: str, features_c
     def run(batches):
         grad = np.zeros_like(theta)
         count = np.zeros(theta.shape[1])
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x1 = _matrix(pdf, features_col)
-            y = pdf[label_col].to_numpy(dtype=float)
-            mask = sampled[pdf[BUCKET_COL].to_numpy()].astype(float)
+            x1 = _matrix(batch, features_col)
+            y = _column(batch, label_col)
+            mask = sampled[_column(batch, BUCKET_COL, int)].astype(float)
             resid = (_activate(x1 @ theta, loss) - y[:, None]) * mask
             grad += x1.T @ resid
             count += mask.sum(axis=0)
-        yield pd.DataFrame({"model": np.arange(theta.shape[1]), "g": list(grad.T), "n": count})
+        yield pa.RecordBatch.from_pydict(
+            {
+                "model": pa.array(np.arange(theta.shape[1]), pa.int32()),
+                "g": pa.array([list(g) for g in grad.T], pa.list_(pa.float64())),
+                "n": pa.array(count, pa.float64()),
+            }
+        )
 
     return run
 
@@ -133,7 +148,7 @@ def train(
     for t in range(1, iterations + 1):
         theta = np.column_stack([np.append(m.weights, m.intercept) for m in models])
         sampled = np.column_stack([in_sample(seed, t, m.fraction) for m in models])
-        parts = rows.mapInPandas(
+        parts = rows.mapInArrow(
             _gradient_task(theta, sampled, loss, features_col, label_col),
             "model int, g array<double>, n double",
         )
@@ -174,12 +189,12 @@ class LeastSquaresStats:
 def _stats_task(features_col: str, label_col: str):
     def run(batches):
         acc: dict[int, list] = {}
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x1 = _matrix(pdf, features_col)
-            y = pdf[label_col].to_numpy(dtype=float)
-            buckets = pdf[BUCKET_COL].to_numpy()
+            x1 = _matrix(batch, features_col)
+            y = _column(batch, label_col)
+            buckets = _column(batch, BUCKET_COL, int)
             for b in np.unique(buckets):
                 sel = buckets == b
                 xb, yb = x1[sel], y[sel]
@@ -187,13 +202,13 @@ def _stats_task(features_col: str, label_col: str):
                 part = [xb.T @ xb, xb.T @ yb, float(sel.sum()), float(yb @ yb)]
                 acc[int(b)] = part if cur is None else [c + p for c, p in zip(cur, part)]
         if acc:
-            yield pd.DataFrame(
+            yield pa.RecordBatch.from_pydict(
                 {
-                    "bucket": list(acc),
-                    "gram": [v[0].ravel() for v in acc.values()],
-                    "xy": [v[1] for v in acc.values()],
-                    "n": [v[2] for v in acc.values()],
-                    "yy": [v[3] for v in acc.values()],
+                    "bucket": pa.array(list(acc), pa.int32()),
+                    "gram": pa.array([list(v[0].ravel()) for v in acc.values()], pa.list_(pa.float64())),
+                    "xy": pa.array([list(v[1]) for v in acc.values()], pa.list_(pa.float64())),
+                    "n": pa.array([v[2] for v in acc.values()], pa.float64()),
+                    "yy": pa.array([v[3] for v in acc.values()], pa.float64()),
                 }
             )
 
@@ -209,7 +224,7 @@ def least_squares_stats(
     the driver receives ``n_buckets`` rows of (slots+1)^2 numbers whatever the
     size of the data.
     """
-    parts = data.select(features_col, label_col, BUCKET_COL).mapInPandas(
+    parts = data.select(features_col, label_col, BUCKET_COL).mapInArrow(
         _stats_task(features_col, label_col),
         "bucket int, gram array<double>, xy array<double>, n double, yy double",
     )
@@ -283,13 +298,13 @@ def score_task(thetas: np.ndarray, loss: str, features_col: str, keep: list[str]
     """Per-partition scores of many models at once: column ``s{k}`` is model k."""
 
     def run(batches):
-        for pdf in batches:
-            x1 = _matrix(pdf, features_col) if len(pdf) else np.zeros((0, thetas.shape[0]))
+        for batch in batches:
+            x1 = _matrix(batch, features_col) if batch.num_rows else np.zeros((0, thetas.shape[0]))
             with np.errstate(all="ignore"):
                 scores = _activate(x1 @ thetas, loss)
-            out = pdf[keep].copy()
+            cols = {k: batch.column(batch.schema.get_field_index(k)) for k in keep}
             for k in range(thetas.shape[1]):
-                out[f"s{k}"] = scores[:, k]
-            yield out
+                cols[f"s{k}"] = pa.array(scores[:, k], pa.float64())
+            yield pa.RecordBatch.from_pydict(cols)
 
     return run

@@ -2,7 +2,9 @@
 
 Trees and forests use ``pyspark.ml`` learners on a 12-slot vector whose first
 eight slots carry nominal metadata, so splits on categories are subsets of
-levels. Linear models use the gradient-descent trainer in
+levels. Learners cache each row's node id between levels (deep trees then skip
+re-walking the tree per row), with the cache checkpointed to the session's
+checkpoint directory every ten levels. Linear models use the gradient-descent trainer in
 :mod:`cadence.operators.descent` on standardised one-hot vectors.
 """
 
@@ -72,21 +74,21 @@ def split(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 def tree_classifier(impurity: str = "gini", max_depth: int = 5, max_bins: int = 30, seed: int = 42):
     return DecisionTreeClassifier(
         featuresCol="tree_features", labelCol="label", impurity=impurity,
-        maxDepth=max_depth, maxBins=max_bins, seed=seed,
+        maxDepth=max_depth, maxBins=max_bins, seed=seed, cacheNodeIds=True,
     )
 
 
 def tree_regressor(max_depth: int = 5, max_bins: int = 30, seed: int = 42):
     return DecisionTreeRegressor(
         featuresCol="tree_features", labelCol="target", impurity="variance",
-        maxDepth=max_depth, maxBins=max_bins, seed=seed,
+        maxDepth=max_depth, maxBins=max_bins, seed=seed, cacheNodeIds=True,
     )
 
 
 def forest_regressor(num_trees: int = 20, max_depth: int = 5, max_bins: int = 30, seed: int = 42):
     return RandomForestRegressor(
         featuresCol="tree_features", labelCol="target", impurity="variance", numTrees=num_trees,
-        maxDepth=max_depth, maxBins=max_bins, seed=seed,
+        maxDepth=max_depth, maxBins=max_bins, seed=seed, cacheNodeIds=True,
     )
 
 

@@ -107,7 +107,6 @@ def last_word_position(positions: DataFrame) -> DataFrame:
 
 def corpus_size(lines: DataFrame) -> dict:
     """Lines, documents, kept tokens and distinct words, as driver scalars."""
-    spark = lines.sparkSession
     row = lines.agg(
         F.count("*").alias("lines"),
         F.count_distinct("doc_id").alias("docs"),

@@ -7,7 +7,6 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +15,14 @@ from cadence.operators import models as mdl
 from cadence.operators.features import split_flag
 from cadence.plans.demand import load_clean_hours
 from cadence.plans.sql_rules import HOUR_CLEAN_CTE
+from cadence.session import checkpoint_root
 
 METRIC_SCHEMA_AUC = "model string, train_rows bigint, validation_rows bigint, auc double"
 METRIC_SCHEMA_RMSE = "model string, train_rows bigint, validation_rows bigint, rmse double"
 
 
 def _examples(spark: SparkSession, data_dir: str, scaled: bool) -> DataFrame:
+    checkpoint_root(spark)
     return mdl.prepare_examples(load_clean_hours(spark, data_dir), scaled=scaled)
 
 
@@ -161,7 +162,7 @@ def _score_many(valid: DataFrame, thetas: list[tuple[np.ndarray, float]], loss:
     single vectorised pass; persisted for the evaluators that follow."""
     mat = np.column_stack([np.append(w, b) for w, b in thetas])
     schema = "label double, " + ", ".join(f"s{k} double" for k in range(mat.shape[1]))
-    scored = valid.select("features", "label").mapInPandas(
+    scored = valid.select("features", "label").mapInArrow(
         descent.score_task(mat, loss, "features", ["label"]), schema
     )
     return scored.persist()
