@@ -94,3 +94,57 @@ def test_csv_stream_matches_batch_parse(spark):
     from cadence.plans import files
 
     _same(plans.stream_csv_ingest(spark, d), files.hour_csv_parse(spark, d))
+
+
+def test_daily_totals_ignore_late_rows_and_emit_closed_days(spark, tmp_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+
+    def load(rows, name):
+        # made-up hourly loads: (zone_id, dteday, hr, cnt, loaded_at)
+        t = pa.table(
+            {
+                "zone_id": pa.array([r[0] for r in rows], pa.int64()),
+                "dteday": [r[1] for r in rows],
+                "hr": pa.array([r[2] for r in rows], pa.float64()),
+                "cnt": pa.array([r[3] for r in rows], pa.float64()),
+                "loaded_at": pa.array([r[4] for r in rows], pa.timestamp("us")),
+            }
+        )
+        pq.write_table(t, os.path.join(src, f"hours-{name}.parquet"))
+
+    day1 = dt.datetime(2011, 1, 1)
+    load(
+        [
+            (1, "2011-01-01", 0.0, 5.0, day1 + dt.timedelta(hours=2)),
+            (1, "2011-01-01", 1.0, 7.0, day1 + dt.timedelta(hours=3)),
+            (1, "2011-01-02", 0.0, 4.0, day1 + dt.timedelta(hours=26)),
+        ],
+        "a",
+    )
+    schema = spark.read.parquet(os.path.join(src, "hours-a.parquet")).schema
+
+    def stream():
+        return spark.readStream.schema(schema).option("pathGlobFilter", "hours-*.parquet").parquet(src)
+
+    out = os.path.join(tmp_dir, "totals")
+    loads.stream_daily_totals(stream(), out)
+    load(
+        [
+            # a revision within 48 hours of the hour's end replaces the first count
+            (1, "2011-01-01", 0.0, 6.0, day1 + dt.timedelta(hours=40)),
+            # a revision arriving later than 48 hours after the hour never counts
+            (1, "2011-01-01", 1.0, 99.0, day1 + dt.timedelta(hours=60)),
+            # a load four days on closes both days
+            (1, "2011-01-05", 3.0, 1.0, day1 + dt.timedelta(days=4, hours=5)),
+        ],
+        "b",
+    )
+    final = {(r.dteday): (r.cnt, r.hours) for r in loads.stream_daily_totals(stream(), out).collect()}
+    assert final == {"2011-01-01": (13.0, 2), "2011-01-02": (4.0, 1), "2011-01-05": (1.0, 1)}
+    emitted = {r.dteday: r.cnt for r in spark.read.parquet(os.path.join(out, "emitted")).collect()}
+    assert emitted == {"2011-01-01": 13.0, "2011-01-02": 4.0}
