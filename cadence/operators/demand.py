@@ -177,8 +177,8 @@ def busy_hour_frequency(busy: DataFrame, hours: DataFrame, zones: DataFrame) ->
         *DAY_KEY, F.col("b.hr").alias("hr"), F.lit(1).alias("is_busy")
     )
     # Only zone days that took part in the busy-hours job count.
-    judged = present.join(busy.select(*DAY_KEY), DAY_KEY, "left_semi")
-    tagged = judged.join(busy_rows, DAY_KEY + ["hr"], "left").join(day_flag, DAY_KEY)
+    observed = present.join(busy.select(*DAY_KEY), DAY_KEY, "left_semi")
+    tagged = observed.join(busy_rows, DAY_KEY + ["hr"], "left").join(day_flag, DAY_KEY)
     city = zones.select("zone_id", "city")
     return (
         tagged.join(city, "zone_id")

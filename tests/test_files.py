@@ -23,7 +23,7 @@ def test_job_matches_sql(spark, job, sql, folder):
     assert_matches_sql(job(spark, d), sql, d)
 
 
-def _reference_parse(rows, names, suffix):
+def _expected_parse(rows, names, suffix):
     """Straightforward per-line parse used as the expected answer."""
     out = []
     for r in rows:
@@ -45,13 +45,13 @@ def _reference_parse(rows, names, suffix):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_matches_reference(spark, folder):
+def test_parse_matches_line_by_line_parse(spark, folder):
     lines = spark.read.parquet(f"{sf_dir(folder)}/csv_lines.parquet")
     rows = lines.collect()
     for parse, names, suffix in [(csv.hour_csv_parse, HOUR_FIELDS, "/hour.csv"), (csv.day_csv_parse, DAY_FIELDS, "/day.csv")]:
         good, bad = parse(lines)
         assert good.columns == ["path", "line_no"] + names
-        expect = _reference_parse(rows, names, suffix)
+        expect = _expected_parse(rows, names, suffix)
         assert normalise(good.collect()) == normalise(expect)
         n_data = sum(1 for r in rows if r.path.endswith(suffix) and r.line_no != 1)
         assert good.count() + bad.count() == n_data
