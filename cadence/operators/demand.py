@@ -207,3 +207,24 @@ def zone_activity(clean_hours: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_outside_service"),
         F.try_divide(F.avg("day_cnt"), F.max("docks")).alias("rentals_per_dock_day"),
     )
+
+
+def busy_share_by_month(busy: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per city and month (``yyyy-MM``): zone days covered by the busy-hours job,
+    those with at least one busy hour, and their share.
+
+    The busy-hours rows are reduced to one flag per zone day before the join
+    with the zones table, then counted per city and month with partial
+    aggregation, so a city holding most zones adds no single heavy task.
+    """
+    flags = busy.select(
+        "zone_id",
+        F.substring("dteday", 1, 7).alias("month"),
+        (F.size("busy_hours") > 0).cast("int").alias("has_busy"),
+    )
+    return (
+        flags.join(zones.select("zone_id", "city"), "zone_id")
+        .groupBy("city", "month")
+        .agg(F.count("*").alias("zone_days"), F.sum("has_busy").cast("bigint").alias("busy_zone_days"))
+        .withColumn("busy_share", F.col("busy_zone_days") / F.col("zone_days"))
+    )

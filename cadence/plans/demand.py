@@ -269,3 +269,18 @@ SELECT p.zone_id, count(*)::BIGINT AS active_days, min(p.dteday) AS first_day, m
 FROM per_day p LEFT JOIN zones z ON p.zone_id = z.zone_id
 GROUP BY p.zone_id
 """
+
+
+def busy_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and month: the share of zone days with at least one busy hour."""
+    return demand.busy_share_by_month(busy_hours(spark, data_dir), tables.zones(spark, data_dir))
+
+
+BUSY_SHARE_BY_MONTH_SQL = f"""
+WITH busy AS ({BUSY_HOURS_SQL})
+SELECT z.city, substr(b.dteday, 1, 7) AS month, count(*)::BIGINT AS zone_days,
+       sum(CASE WHEN len(b.busy_hours) > 0 THEN 1 ELSE 0 END)::BIGINT AS busy_zone_days,
+       sum(CASE WHEN len(b.busy_hours) > 0 THEN 1 ELSE 0 END) / count(*) AS busy_share
+FROM busy b JOIN zones z ON b.zone_id = z.zone_id
+GROUP BY z.city, substr(b.dteday, 1, 7)
+"""

@@ -30,7 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
             )
         configured = tempfile.mkdtemp(prefix="cadence-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

@@ -19,6 +19,7 @@ SQL_CASES = [
     (plans.hour_validate, plans.HOUR_VALIDATE_SQL),
     (plans.busy_hour_frequency, plans.BUSY_HOUR_FREQUENCY_SQL),
     (plans.zone_activity, plans.ZONE_ACTIVITY_SQL),
+    (plans.busy_share_by_month, plans.BUSY_SHARE_BY_MONTH_SQL),
 ]
 
 
