@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cadence.functions.text import word_tokens
 from cadence.functions.validation import hour_row_is_usable, int32_or_null, is_valid_date
 from cadence.operators.cleaning import latest_per_key, validation_reasons
-from cadence.operators.demand import busy_hours, delay_hours
+from cadence.operators.demand import delay_hours
 from cadence.schema import DAY_KEY, HOUR_KEY
 from cadence.sources import csv_lines as csv
 from cadence.streaming.keyed_table import BATCH, KeyedTable, Progress
@@ -176,39 +176,86 @@ def _busy_inputs(df: DataFrame, with_hr: bool) -> DataFrame:
     return df.where(cond)
 
 
+BUSY_STATE = (
+    "day_cnt double, day_loaded long, hrs array<double>, cnts array<double>, loaded array<long>"
+)
+BUSY_OUTPUT = "zone_id bigint, dteday string, avg_cnt bigint, busy_hours array<struct<hr:int,cnt:bigint>>"
+
+
+def _busy_day_update(key, batches, state):
+    """Fold one zone day's new day and hour rows into its state and emit the
+    day's busy-hours row when it has both a day row and hours.
+
+    The state holds the latest day row and the latest row of each hour (at most
+    one per hour value), so it stays the size of one day whatever arrives.
+    """
+    import math
+
+    import pandas as pd
+
+    if state.exists:
+        day_cnt, day_loaded, hrs, cnts, loaded = state.get
+        hours = {h: (c, t) for h, c, t in zip(hrs or [], cnts or [], loaded or [])}
+    else:
+        day_cnt, day_loaded, hours = None, None, {}
+    for pdf in batches:
+        days = pdf[pdf["kind"] == "day"]
+        if len(days):
+            newest = days.loc[days["loaded_us"].idxmax()]
+            if day_loaded is None or newest["loaded_us"] > day_loaded:
+                day_cnt, day_loaded = float(newest["cnt"]), int(newest["loaded_us"])
+        for row in pdf[pdf["kind"] == "hour"].itertuples(index=False):
+            old = hours.get(row.hr)
+            if old is None or row.loaded_us > old[1]:
+                hours[row.hr] = (float(row.cnt), int(row.loaded_us))
+    hrs = list(hours)
+    state.update((day_cnt, day_loaded, hrs, [hours[h][0] for h in hrs], [hours[h][1] for h in hrs]))
+    if day_cnt is None or not hours:
+        return
+    avg = math.trunc(math.trunc(day_cnt) / 24)
+    pairs = sorted((int(h), math.trunc(c)) for h, (c, _) in hours.items() if math.trunc(c) > avg)
+    yield pd.DataFrame(
+        {
+            "zone_id": [key[0]],
+            "dteday": [key[1]],
+            "avg_cnt": [avg],
+            "busy_hours": [[{"hr": h, "cnt": c} for h, c in pairs]],
+        }
+    )
+
+
 def stream_busy_hours(hour_source: DataFrame, day_source: DataFrame, out_dir: str) -> DataFrame:
     """Busy hours kept current while hourly and daily loads stream in.
 
-    Valid rows of each stream are upserted into their keyed tables; after each
-    micro-batch the busy-hours rows of the zone days it touched are recomputed
-    from the current tables and upserted into the result table.
+    Valid rows of both streams (integer instant, a count, and an hour for hour
+    rows) are grouped by zone day into Structured Streaming state
+    (``applyInPandasWithState``): each zone day keeps its latest day row and
+    the latest row of each hour, and whenever any of them changes the day's
+    busy-hours row is recomputed and upserted into the result table. A
+    micro-batch costs only its own rows; the state is checkpointed.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     spark = hour_source.sparkSession
-    hour_t = KeyedTable(spark, f"{out_dir}/hours", HOUR_KEY, "loaded_at")
-    day_t = KeyedTable(spark, f"{out_dir}/days", DAY_KEY, "loaded_at")
     result = KeyedTable(spark, f"{out_dir}/result", DAY_KEY)
-    cols = ["instant", "dteday", "hr", "cnt", "zone_id", "loaded_at"]
-    hours = _busy_inputs(hour_source, True).select(*cols, F.lit("hour").alias("kind"))
+    loaded = F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us")
+    hours = _busy_inputs(hour_source, True).select(
+        "zone_id", "dteday", "hr", "cnt", loaded, F.lit("hour").alias("kind")
+    )
     days = _busy_inputs(day_source, False).select(
-        "instant", "dteday", F.lit(None).cast("double").alias("hr"), "cnt", "zone_id", "loaded_at",
-        F.lit("day").alias("kind"),
+        "zone_id", "dteday", F.lit(None).cast("double").alias("hr"), "cnt", loaded, F.lit("day").alias("kind")
+    )
+    updates = hours.unionByName(days).groupBy(*DAY_KEY).applyInPandasWithState(
+        _busy_day_update, BUSY_OUTPUT, BUSY_STATE, "Update", GroupStateTimeout.NoTimeout
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        hour_t.write_batch(latest_per_key(batch.where("kind = 'hour'").drop("kind"), HOUR_KEY), batch_id)
-        day_t.write_batch(latest_per_key(batch.where("kind = 'day'").drop("kind", "hr"), DAY_KEY), batch_id)
-        touched = batch.select(*DAY_KEY).distinct()
-        cur_h, cur_d = hour_t.current(), day_t.current()
-        if cur_h is not None and cur_d is not None:
-            fresh = busy_hours(cur_d.join(touched, DAY_KEY, "left_semi"), cur_h.join(touched, DAY_KEY, "left_semi"))
-            result.write_batch(fresh, batch_id)
-        batch.unpersist()
-
-    _run(hours.unionByName(days).writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
+        result.write_batch(batch, batch_id)
+
+    _run(updates.writeStream.outputMode("update").foreachBatch(apply), f"{out_dir}/checkpoint")
     current = result.current()
     if current is None:
-        return spark.createDataFrame([], "zone_id bigint, dteday string, avg_cnt bigint, busy_hours array<struct<hr:int,cnt:bigint>>")
+        return spark.createDataFrame([], BUSY_OUTPUT)
     return current.select("zone_id", "dteday", "avg_cnt", "busy_hours")
 
 

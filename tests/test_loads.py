@@ -148,3 +148,29 @@ def test_daily_totals_ignore_late_rows_and_emit_closed_days(spark, tmp_dir):
     assert final == {"2011-01-01": (13.0, 2), "2011-01-02": (4.0, 1), "2011-01-05": (1.0, 1)}
     emitted = {r.dteday: r.cnt for r in spark.read.parquet(os.path.join(out, "emitted")).collect()}
     assert emitted == {"2011-01-01": 13.0, "2011-01-02": 4.0}
+
+
+def test_busy_hours_stream_restart_keeps_days_current(spark, tmp_dir):
+    import datetime as dt
+
+    d = sf_dir("sf0.01")
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    cut = dt.datetime(2011, 9, 1)
+    later_hours = _split_file(f"{d}/hour_rentals.parquet", src, "hour_rentals", "loaded_at", cut)
+    later_days = _split_file(f"{d}/day_rentals.parquet", src, "day_rentals", "loaded_at", cut)
+    h_schema = spark.read.parquet(f"{d}/hour_rentals.parquet").schema
+    d_schema = spark.read.parquet(f"{d}/day_rentals.parquet").schema
+
+    def streams():
+        h = spark.readStream.schema(h_schema).option("pathGlobFilter", "hour_rentals-*.parquet").parquet(src)
+        dd = spark.readStream.schema(d_schema).option("pathGlobFilter", "day_rentals-*.parquet").parquet(src)
+        return h, dd
+
+    out = os.path.join(tmp_dir, "busy")
+    first = loads.stream_busy_hours(*streams(), out).count()
+    _arrive(src, "hour_rentals", later_hours)
+    _arrive(src, "day_rentals", later_days)
+    final = loads.stream_busy_hours(*streams(), out)
+    _same(final, demand.busy_hours(spark, d))
+    assert 0 < first < final.count()
