@@ -124,49 +124,104 @@ def stream_word_count(source: DataFrame, out_dir: str) -> DataFrame:
     return current.select("word", "count")
 
 
-def stream_daily_totals(source: DataFrame, out_dir: str, late_after_hours: float = 48.0) -> DataFrame:
+DAILY_STATE = "hrs array<double>, cnts array<double>, loaded array<long>, close_ms long"
+DAILY_OUTPUT = "zone_id bigint, dteday string, cnt double, hours bigint, final boolean"
+
+
+def _daily_update(key, batches, state):
+    """Keep one zone day's latest counting row per hour; emit the running total
+    on every change and the final total when the watermark passes the day's
+    cutoff, then drop the day's state. Rows for a day already finalised are
+    ignored, so an emitted total never changes."""
+    import pandas as pd
+
+    def row(cnts, final):
+        return pd.DataFrame(
+            {"zone_id": [key[0]], "dteday": [key[1]], "cnt": [float(sum(cnts))],
+             "hours": [len(cnts)], "final": [final]}
+        )
+
+    if state.hasTimedOut:
+        _, cnts, _, _ = state.get
+        state.remove()
+        yield row(cnts, True)
+        return
+    if state.exists:
+        hrs, cnts, loaded, close = state.get
+        hours = {h: (c, t) for h, c, t in zip(hrs, cnts, loaded)}
+    else:
+        hours, close = {}, None
+    for pdf in batches:
+        close = int(pdf["close_ms"].iloc[0])
+        for r in pdf.itertuples(index=False):
+            old = hours.get(r.hr)
+            if old is None or r.loaded_us > old[1]:
+                hours[r.hr] = (float(r.cnt), int(r.loaded_us))
+    if not state.exists and close <= state.getCurrentWatermarkMs():
+        return
+    hrs = list(hours)
+    cnts = [hours[h][0] for h in hrs]
+    state.update((hrs, cnts, [hours[h][1] for h in hrs], close))
+    if close > state.getCurrentWatermarkMs():
+        state.setTimeoutTimestamp(close)
+        yield row(cnts, False)
+    else:
+        state.remove()
+        yield row(cnts, True)
+
+
+def stream_daily_totals(
+    source: DataFrame, out_dir: str, late_after_hours: float = 48.0, disorder: str = "0 seconds"
+) -> DataFrame:
     """Daily totals from rows loaded within ``late_after_hours`` of their hour's
-    end (latest version per hour). After each micro-batch, days whose cutoff
-    (day end plus the allowance) the stream has passed are emitted once to a
-    totals table; rows later than the allowance never count."""
+    end, using the latest version of each hour.
+
+    Counting rows are grouped by zone day into Structured Streaming state with
+    a watermark on ``loaded_at`` (tolerating ``disorder`` of arrival order). A
+    day's state holds at most one row per hour; its running total is upserted
+    into a totals table on every change, and when the watermark passes the day's
+    cutoff (day end plus the allowance) the final total is emitted once to an
+    ``emitted`` table and the state is dropped. Rows later than the allowance
+    never count.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     spark = source.sparkSession
-    hours = KeyedTable(spark, f"{out_dir}/hours", HOUR_KEY, "loaded_at")
+    totals = KeyedTable(spark, f"{out_dir}/totals", DAY_KEY)
     emitted = f"{out_dir}/emitted"
-    progress = Progress(spark, f"{out_dir}/watermark")
-    counting = source.where(
-        F.col("hr").isNotNull() & F.col("cnt").isNotNull() & is_valid_date(F.col("dteday"))
-    ).where(delay_hours() <= late_after_hours)
-
-    def day_close():
-        return F.timestamp_add(
-            "HOUR", F.lit(24 + int(late_after_hours)),
-            F.try_to_date(F.col("dteday"), "yyyy-MM-dd").cast("timestamp_ntz"),
+    close = F.timestamp_add(
+        "HOUR", F.lit(24 + int(late_after_hours)), F.try_to_date(F.col("dteday"), "yyyy-MM-dd").cast("timestamp")
+    )
+    counting = (
+        source.where(F.col("hr").isNotNull() & F.col("cnt").isNotNull() & is_valid_date(F.col("dteday")))
+        .where(delay_hours() <= late_after_hours)
+        .select(
+            "zone_id", "dteday", "hr", "cnt",
+            F.col("loaded_at").cast("timestamp").alias("loaded_ts"),
+            F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
+            F.unix_millis(close).alias("close_ms"),
         )
+        .withWatermark("loaded_ts", disorder)
+    )
+    updates = counting.groupBy(*DAY_KEY).applyInPandasWithState(
+        _daily_update, DAILY_OUTPUT, DAILY_STATE, "Update", GroupStateTimeout.EventTimeTimeout
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        hours.write_batch(latest_per_key(batch, HOUR_KEY), batch_id)
-        seen = batch.agg(F.max(F.col("loaded_at").cast("timestamp_ntz"))).first()[0]
-        before = progress.last()
-        mark = int(seen.strftime("%Y%m%d%H%M%S")) if seen else None
-        if mark is None or (before is not None and mark <= before):
-            return
-        current = hours.current()
-        closed = current.where(F.date_format(day_close(), "yyyyMMddHHmmss").cast("long") <= mark)
-        if before is not None:
-            closed = closed.where(F.date_format(day_close(), "yyyyMMddHHmmss").cast("long") > before)
-        totals = closed.groupBy(*DAY_KEY).agg(F.sum("cnt").alias("cnt"), F.count("*").alias("hours"))
+        batch = batch.persist()
+        totals.write_batch(batch.drop("final"), batch_id)
         (
-            totals.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            batch.where("final").drop("final").withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH).parquet(emitted)
         )
-        progress.record(mark)
+        batch.unpersist()
 
-    _run(counting.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
-    current = hours.current()
+    _run(updates.writeStream.outputMode("update").foreachBatch(apply), f"{out_dir}/checkpoint")
+    current = totals.current()
     if current is None:
         return spark.createDataFrame([], "zone_id bigint, dteday string, cnt double, hours bigint")
-    return current.groupBy(*DAY_KEY).agg(F.sum("cnt").alias("cnt"), F.count("*").alias("hours"))
+    return current.select("zone_id", "dteday", "cnt", "hours")
 
 
 def _busy_inputs(df: DataFrame, with_hr: bool) -> DataFrame:
