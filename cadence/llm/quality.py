@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.text import BLANKS, saved, words
 
-#: Rows on which the rules' costs and selectivities are estimated. The estimate decides the
+#: Rows, drawn from the whole table, on which the rules' costs and selectivities are estimated. The estimate decides the
 #: order of the rules, never a verdict.
 SAMPLE_ROWS = 2000
 #: Words in the windows that count as repeated passages of a text.
@@ -94,11 +94,12 @@ def tokenized(docs: DataFrame, *kept: str) -> DataFrame:
 
 
 def ranked_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """The rules' names by rejections per second on a sample of ``sample_rows`` rows, highest first.
+    """The rules' names by rejections per second on a sample of about ``sample_rows`` rows, highest first.
 
     Ties and rules that reject nothing keep the order of ``RULES``, cheaper ones first.
     """
-    sample = saved(docs.select("text").limit(sample_rows), "quality-sample")
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = saved(docs.select("text").sample(share, seed=1), "quality-sample")
 
     def run(rule: Callable[[Measures], Column]) -> tuple[float, int]:
         rows = tokenized(sample)

@@ -16,9 +16,10 @@ from cadence.llm.text import batches, texts
 
 #: Words whose token counts are sent to all tasks, at most.
 FREQUENT_WORDS = 50_000
-#: Rows from which the frequent words are taken. They decide only which words are looked up
-#: faster, never a count.
-SAMPLE_ROWS = 5000
+#: Rows, and leading characters of each, from which the frequent words are taken. They decide only
+#: which words are looked up faster, never a count.
+SAMPLE_ROWS = 2000
+SAMPLE_CHARS = 4000
 #: Words that a worker remembers beside those, and the longest of them in bytes.
 REMEMBERED_WORDS = 700_000
 LONGEST_REMEMBERED = 40
@@ -51,21 +52,12 @@ def word_lengths(tokenizer: str) -> WordLengths:
 
 
 def frequent_words(docs: DataFrame, tokenizer: str) -> dict[bytes, int]:
-    """The most frequent words of a sample of rows with their token counts, ``FREQUENT_WORDS`` at most."""
-
-    def counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        for batch in source:
-            for text in texts(batch.column(0)):
-                counts.update(text.encode().split())
-        top = [(word, n) for word, n in counts.most_common(FREQUENT_WORDS) if n > 1 and len(word) <= LONGEST_REMEMBERED]
-        lengths = word_lengths(tokenizer)
-        columns = [[word for word, _ in top], [lengths[word] for word, _ in top], [n for _, n in top]]
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.binary(), pa.int32(), pa.int64()))], ["word", "tokens", "n"])
-
-    found = docs.select("text").limit(SAMPLE_ROWS).mapInArrow(counted, "word binary, tokens int, n long")
-    top = found.groupBy("word", "tokens").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    return {bytes(row.word): row.tokens for row in top.collect()}
+    """The most frequent words of a few texts with their token counts, ``FREQUENT_WORDS`` at most."""
+    counts: Counter[bytes] = Counter()
+    for row in docs.select(F.left(F.coalesce("text", F.lit("")), F.lit(SAMPLE_CHARS))).limit(SAMPLE_ROWS).collect():
+        counts.update(row[0].encode().split())
+    lengths = WordLengths(tokenizer)
+    return {word: lengths[word] for word, n in counts.most_common(FREQUENT_WORDS) if n > 1 and len(word) <= LONGEST_REMEMBERED}
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
