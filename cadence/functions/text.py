@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A token is kept when it holds a character above U+0020.
 NON_BLANK = r"[^\x00-\x20]"
 # Leading or trailing runs of characters up to U+0020.
-EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def word_tokens(text: Column) -> Column:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cadence.schema import CATEGORY_LEVELS, NUMERIC_COLUMNS
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$|^[+-]?\.[0-9]+$"
+# ``\z`` is the very end of the text; ``$`` would also match before a last line break.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# An optional sign, digits with at most one point, and an optional exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def int32_or_null(c: Column) -> Column:

@@ -18,18 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.text import trim_controls
-from cadence.functions.validation import int32_or_null
+from cadence.functions.validation import DECIMAL_TEXT, int32_or_null
 from cadence.schema import DAY_FIELDS, HOUR_FIELDS
 
-# A comma followed by an even number of double quotes up to the end of the line.
-COMMA_OUTSIDE_QUOTES = r',(?=([^"]*"[^"]*")*[^"]*$)'
-# An optional sign, digits and an optional fraction.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-FILE_SUFFIX = r"/(day|hour)\.csv$"
+# Stands for a separating comma while a line is taken apart; Unicode keeps this code point out of texts.
+SEPARATOR = "\uffff"
+FILE_SUFFIX = r"/(day|hour)\.csv\z"
 
 
 def drop_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -60,15 +58,26 @@ def file_row_counts(lines: DataFrame) -> DataFrame:
 
 
 def unquote(field: Column) -> Column:
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
 def quoted_fields(line: Column) -> Column:
-    """Quote-aware split of a line (one trailing carriage return removed)."""
-    parts = F.split(drop_trailing_cr(line), COMMA_OUTSIDE_QUOTES, -1)
-    return F.transform(parts, lambda f: trim_controls(unquote(f)))
+    """Quote-aware split of a line (one trailing carriage return removed).
+
+    Cut at its double quotes, a line alternates between pieces outside and inside
+    quotes; commas separate fields in the outside ones. The last piece counts as
+    outside, so a stray quote affects only what stands before it.
+    """
+    pieces = F.split(drop_trailing_cr(line), '"', -1)
+
+    def marked(piece: Column, i: Column) -> Column:
+        outside = (F.size(pieces) - 1 - i) % 2 == 0
+        return F.when(outside, F.replace(piece, F.lit(","), F.lit(SEPARATOR))).otherwise(piece)
+
+    fields = F.split(F.array_join(F.transform(pieces, marked), '"'), SEPARATOR, -1)
+    return F.transform(fields, lambda f: trim_controls(unquote(f)))
 
 
 def parse_typed(lines: DataFrame, field_names: list[str], suffix: str) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +91,7 @@ def parse_typed(lines: DataFrame, field_names: list[str], suffix: str) -> tuple[
     n = len(field_names)
     data = lines.where(F.col("path").endswith(suffix) & (F.col("line_no") != 1))
     parsed = data.select("path", "line_no", "line", quoted_fields(F.col("line")).alias("f"))
-    numeric_ok = F.forall(F.slice(F.col("f"), 3, n - 2), lambda v: v.rlike(NUMBER_TEXT))
+    numeric_ok = F.forall(F.slice(F.col("f"), 3, n - 2), lambda v: v.rlike(DECIMAL_TEXT))
     reason = (
         F.when(F.size("f") != n, F.format_string("field_count:%d", F.size("f")))
         .when(~numeric_ok, F.lit("not_a_number"))
@@ -93,7 +102,7 @@ def parse_typed(lines: DataFrame, field_names: list[str], suffix: str) -> tuple[
         "line_no",
         F.col("f")[0].alias(field_names[0]),
         F.col("f")[1].alias(field_names[1]),
-        *[F.col("f")[i].cast("double").alias(c) for i, c in enumerate(field_names) if i >= 2],
+        *[F.col("f")[i].try_cast("double").alias(c) for i, c in enumerate(field_names) if i >= 2],
     )
     bad = tagged.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
     return good, bad
@@ -159,11 +168,12 @@ def busy_hours_from_files(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines_per_file(lines: DataFrame) -> DataFrame:
-    """Per file: lines the positional busy-hours job rejects (no integer id, too
-    few fields, or a count that is not an integer)."""
+    """Per file: lines with an integer id that the positional busy-hours job rejects
+    (too few fields, or a count that is not an integer). Headers and other lines
+    without an id are no data and don't count."""
     f = split_fields(drop_trailing_cr(F.col("line")))
     kind = F.regexp_extract("path", FILE_SUFFIX, 1)
     need = F.when(kind == "day", 16).otherwise(17)
     cnt_ok = int32_or_null(F.get(f, need - 1)).isNotNull()
-    ok = int32_or_null(f[0]).isNotNull() & (F.size(f) >= need) & cnt_ok
-    return lines.groupBy("path").agg(F.count_if(~F.coalesce(ok, F.lit(False))).alias("rejected"))
+    ok = (F.size(f) >= need) & cnt_ok
+    return lines.groupBy("path").agg(F.count_if(int32_or_null(f[0]).isNotNull() & ~ok).alias("rejected"))

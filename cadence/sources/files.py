@@ -61,20 +61,26 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``(line_id, doc_id, line_no, text)`` in reading order.
 
-    Each file is read whole (so it must fit in one row) to keep its line order;
-    files are numbered by path, and ``line_id`` orders files, then lines.
+    Files are numbered by path; ``line_id`` orders files, then lines. Lines are read
+    like ``spark.read.text`` reads them, large files in blocks by several tasks. A
+    line's number is its place in its block plus the lines of the blocks before
+    it, so only one row per block is ever ranked.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value").alias("body")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
     )
-    # One row per file: the numbering window runs over the file list only.
-    numbered = files.withColumn("doc_id", F.row_number().over(Window.orderBy("path")).cast("long"))
-    lines = numbered.select(
-        "doc_id", F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "text")
+    blocks = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "path",
+        "block",
+        F.dense_rank().over(Window.orderBy("path")).cast("long").alias("doc_id"),
+        (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
     )
-    return lines.select(
-        ((F.col("doc_id") * F.lit(1 << 32)) + F.col("pos")).alias("line_id"),
-        "doc_id",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("text", "\r$", "").alias("text"),
+    position = F.col("place") + F.col("shift")
+    return lines.join(blocks, ["path", "block"]).select(
+        (F.shiftleft("doc_id", 32) + position).alias("line_id"), "doc_id", (position + 1).alias("line_no"), "text"
     )

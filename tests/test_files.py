@@ -30,7 +30,14 @@ def _expected_parse(rows, names, suffix):
         if not r.path.endswith(suffix) or r.line_no == 1:
             continue
         line = r.line[:-1] if r.line.endswith("\r") else r.line
-        parts = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', line)
+        parts = [""]
+        quotes_left = line.count('"')
+        for character in line:
+            quotes_left -= character == '"'
+            if character == "," and quotes_left % 2 == 0:
+                parts.append("")
+            else:
+                parts[-1] += character
         fields = []
         for p in parts:
             if len(p) >= 2 and p.startswith('"') and p.endswith('"'):
@@ -38,7 +45,7 @@ def _expected_parse(rows, names, suffix):
             fields.append(re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", p))
         if len(fields) != len(names):
             continue
-        if not all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", v) for v in fields[2:]):
+        if not all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in fields[2:]):
             continue
         out.append((r.path, r.line_no, fields[0], fields[1], *[float(v) for v in fields[2:]]))
     return out
@@ -67,3 +74,16 @@ def test_small_lines(spark):
     assert [r.line_id for r in csv.integer_id_lines(ids).orderBy("line_id").collect()] == [0, 1]
     split = csv.csv_field_split(ids).orderBy("line_id").collect()
     assert split[-1].fields == [""] and split[-1].n_fields == 1
+
+
+def test_line_breaks_and_many_quotes_are_data(spark):
+    # deliberately corrupted lines, made up for this test
+    good = "1,2011-01-01" + ",1" * 14
+    lines = [good + ",16", good + ",16\u0085", good + ",1.0E-4", good + "," + '"' * 20_000, good + ",.5\r"]
+    rows = [(k, "x/hour.csv", k + 2, line) for k, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id long, path string, line_no long, line string")
+    parsed, bad = csv.hour_csv_parse(df)
+    assert {r.line_no: r.cnt for r in parsed.collect()} == {2: 16.0, 4: 1e-4, 6: 0.5}
+    assert {r.line_no for r in bad.collect()} == {3, 5}
+    ids = spark.createDataFrame([(k, "p", k, x) for k, x in enumerate(["12", "12\r", "12\n", "12\u0085"])], df.schema)
+    assert [r.line_id for r in csv.integer_id_lines(ids).collect()] == [0]

@@ -37,8 +37,22 @@ def test_strict_read_fails_on_bad_number(spark, tmp_dir):
 def test_text_files_keep_line_order(spark, tmp_dir):
     _write(os.path.join(tmp_dir, "t1.txt"), ["Red  fish red", "", "fish, \t red\t"])
     lines = files.read_text_lines(spark, tmp_dir)
-    assert [r.line_no for r in lines.orderBy("line_id").collect()] == [1, 2, 3, 4]
+    assert [r.line_no for r in lines.orderBy("line_id").collect()] == [1, 2, 3]
     last = {r.word: r.last_position for r in text.last_word_position(text.token_positions(lines)).collect()}
     assert last == {"red": 2, "fish": 1, "fish,": 3, "red\t": 4}
     fields = files.read_delimited(spark, os.path.join(tmp_dir, "t1.txt")).collect()
     assert fields[2].fields == ["fish", " \t red\t"]
+
+
+def test_text_reader_numbers_lines_across_blocks(spark, tmp_dir):
+    for name, n in [("b.txt", 700), ("a.txt", 5)]:
+        _write(os.path.join(tmp_dir, name), [f"{name} line {k}" for k in range(n)])
+    _write(os.path.join(tmp_dir, "empty"), [])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = files.read_text_lines(spark, os.path.join(tmp_dir, "*.txt")).orderBy("line_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = [(1, k + 1, f"a.txt line {k}") for k in range(5)] + [(2, k + 1, f"b.txt line {k}") for k in range(700)]
+    assert [(r.doc_id, r.line_no, r.text) for r in rows] == expected
