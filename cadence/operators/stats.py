@@ -81,40 +81,33 @@ def grouped_summary(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
     return _inline(wide, keys, structs)
 
 
-def pearson(a: Column, b: Column) -> Column:
-    """Pearson correlation as an aggregate; null when either side has zero
-    variance, and kept inside [-1, 1] against rounding."""
-    r = F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-
-
-def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
+def correlation_pairs(df: DataFrame, columns: list[str], around: dict[str, float] | None = None) -> DataFrame:
     """Pearson correlation for every unordered pair of ``columns``: one row per
     pair, ``column_a`` before ``column_b`` in the given order; null when either
-    column has zero variance.
+    column has only one value.
 
-    Two passes of plain sums: the column means, then the sums of products of
-    the centred columns for every pair (squares included). Centring keeps the
-    products small, so large means cost no precision; plain sums keep the whole
-    pass inside generated code.
+    One pass of plain sums gives all pairs. ``around`` names a rough middle for
+    columns whose values lie far from zero compared with their spread; taking it off
+    first keeps the sums small, so they lose no precision, and changes no correlation.
     """
-    means = df.agg(*[F.avg(F.col(c)).alias(c) for c in columns]).first()
-    n_col = F.count(F.lit(1)).alias("_n")
-    centred = [(F.col(c) - F.lit(float(means[c] or 0.0))) for c in columns]
-    aggs = [n_col]
-    for i in range(len(columns)):
-        for j in range(i, len(columns)):
-            aggs.append(F.sum(centred[i] * centred[j]).alias(f"p{i}_{j}"))
-    wide = df.agg(*aggs)
+    x = [F.col(c) - F.lit(float((around or {}).get(c, 0.0))) for c in columns]
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    wide = df.dropna(subset=columns).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(v).alias(f"s{i}") for i, v in enumerate(x)],
+        *[(F.min(v) < F.max(v)).alias(f"varies{i}") for i, v in enumerate(x)],
+        *[F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i, j in pairs],
+    )
+
+    def spread(i: int, j: int) -> Column:
+        return F.col(f"p{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}") / F.col("n")
+
     structs = []
-    for i, a in enumerate(columns):
-        for j in range(i + 1, len(columns)):
-            sxy, sxx, syy = F.col(f"p{i}_{j}"), F.col(f"p{i}_{i}"), F.col(f"p{j}_{j}")
-            r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-            structs.append(
-                F.struct(F.lit(a).alias("column_a"), F.lit(columns[j]).alias("column_b"), r.alias("corr"))
-            )
+    for i, j in pairs:
+        if i != j:
+            r = F.try_divide(spread(i, j), F.sqrt(spread(i, i) * spread(j, j)))
+            r = F.when(F.col(f"varies{i}") & F.col(f"varies{j}"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+            structs.append(F.struct(F.lit(columns[i]).alias("column_a"), F.lit(columns[j]).alias("column_b"), r.alias("corr")))
     return _inline(wide, [], structs)
 
 

@@ -3,7 +3,6 @@ quantiles and rounded measures."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,22 +55,13 @@ def _corr_sql(columns: list[str], source: str) -> str:
     return " UNION ALL ".join(parts)
 
 
-def _correlations(spark: SparkSession, clean: DataFrame, columns: list[str]) -> DataFrame:
-    """Correlation pairs over ``clean``, which is persisted for the two passes
-    (means, then centred products); the result has one row per column pair, so
-    it is brought back and handed out as a small table."""
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pairs = stats.correlation_pairs(clean, columns)
-        rows = pairs.collect()
-    finally:
-        clean.unpersist()
-    return spark.createDataFrame(rows, pairs.schema)
+#: Rough middles of the rental counts, for sums without loss of precision.
+MIDDLES = {"casual": 35.0, "registered": 150.0, "cnt": 190.0}
 
 
 def hour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of the 15 numeric columns."""
-    return _correlations(spark, load_clean_hours(spark, data_dir).select(*NUMERIC_COLUMNS), NUMERIC_COLUMNS)
+    return stats.correlation_pairs(load_clean_hours(spark, data_dir), NUMERIC_COLUMNS, MIDDLES)
 
 
 HOUR_CORRELATION_SQL = f"WITH {HOUR_CLEAN_CTE} " + _corr_sql(NUMERIC_COLUMNS, "hour_clean")
@@ -82,7 +72,7 @@ def day_type_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = load_clean_hours(spark, data_dir).select(
         *NUMERIC_COLUMNS, stats.day_type(F.col("holiday"), F.col("workingday")).alias("day_type")
     )
-    return _correlations(spark, clean, NUMERIC_COLUMNS + ["day_type"])
+    return stats.correlation_pairs(clean, NUMERIC_COLUMNS + ["day_type"], MIDDLES)
 
 
 DAY_TYPE_CORRELATION_SQL = (

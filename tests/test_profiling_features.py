@@ -92,3 +92,12 @@ def test_split_is_repeatable_across_partitioning(spark):
     assert a == b
     share = sum(r.is_train for r in a) / len(a)
     assert 0.55 < share < 0.65
+
+
+def test_constant_column_has_no_correlation(spark):
+    from cadence.operators.stats import correlation_pairs
+
+    df = spark.createDataFrame([(0.1, float(k), 3.0 - 2 * k) for k in range(10)], "a double, b double, c double")
+    found = {(r.column_a, r.column_b): r.corr for r in correlation_pairs(df, ["a", "b", "c"]).collect()}
+    assert found[("a", "b")] is None and found[("a", "c")] is None
+    assert abs(found[("b", "c")] + 1) < 1e-12
