@@ -4,9 +4,8 @@ Each batch is written to its own partition folder (``batch=<id>``). Writing a
 batch again replaces exactly that folder (dynamic partition overwrite), so a
 replayed batch changes nothing; a failed write commits nothing. Reading merges
 the batches: per key, the row with the largest version column wins (for
-upserts, ``loaded_at``), then the later batch. This merge-on-read layout makes
-every batch cost only its own size; :meth:`compact` folds the batches into one
-when reads get slow.
+upserts, ``loaded_at``), then the later batch. With this merge-on-read layout
+a batch costs only its own size.
 """
 
 from __future__ import annotations
@@ -18,6 +17,16 @@ from pyspark.sql.utils import AnalysisException
 BATCH = "batch"
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], version_col: str | None = None):
         self.spark = spark
@@ -40,10 +49,7 @@ class KeyedTable:
         )
 
     def stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.data_path)
-        except AnalysisException:
-            return None
+        return read_if_there(self.spark, self.data_path)
 
     def current(self) -> DataFrame | None:
         """One row per key: the highest version, then the latest batch."""
@@ -61,31 +67,20 @@ class KeyedTable:
             return []
         return sorted(r[0] for r in rows.select(BATCH).distinct().collect())
 
-    def compact(self, into_batch: int) -> None:
-        """Rewrite the current rows as the single batch ``into_batch`` at a new
-        path and switch to it; the old batches stay where they are."""
-        current = self.current()
-        if current is None:
-            return
-        new = KeyedTable(self.spark, f"{self.path}-c{into_batch}", self.keys, self.version_col)
-        new.write_batch(current, into_batch)
-        self.path = new.path
-
 
 class Progress:
-    """The last applied batch of a job, kept as an append-only table of batch
-    ids next to its output so a restarted job resumes after it."""
+    """The applied batches of a job, kept as an append-only table of batch ids
+    next to its output so that a restarted job knows where to go on."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def last(self) -> int | None:
-        try:
-            v = self.spark.read.parquet(self.path).agg(F.max("batch")).first()[0]
-        except AnalysisException:
-            return None
+        stored = read_if_there(self.spark, self.path)
+        v = None if stored is None else stored.agg(F.max("batch")).first()[0]
         return None if v is None else int(v)
 
-    def record(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(int(batch_id),)], "batch long").write.mode("append").parquet(self.path)
+    def record(self, batch_ids: list[int]) -> None:
+        rows = self.spark.createDataFrame([(int(i),) for i in batch_ids], "batch long")
+        rows.coalesce(1).write.mode("append").parquet(self.path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cadence.functions.text import word_tokens
 from cadence.functions.validation import hour_row_is_usable, int32_or_null, is_valid_date
 from cadence.operators.cleaning import latest_per_key, validation_reasons
-from cadence.operators.demand import delay_hours
+from cadence.operators.demand import HOUR_PAIR, busy_hours, delay_hours
 from cadence.schema import DAY_KEY, HOUR_KEY
 from cadence.sources import csv_lines as csv
 from cadence.streaming.keyed_table import BATCH, KeyedTable, Progress
@@ -26,11 +26,10 @@ def upsert_by_load_day(
     """Apply hourly loads (rows with ``hr``) as one batch per load date, oldest
     first, into a table keyed by (zone_id, dteday, hr).
 
-    Batches already recorded as applied are skipped, so a restarted run resumes
-    after the last applied batch; a batch that is applied again overwrites its
-    own folder with the same rows. Up to ``days_per_job`` consecutive load dates
-    are written by one Spark job, each date still its own batch partition, and
-    the last of them is then recorded. Each job selects its dates with a range
+    A restarted run resumes with the last applied batch: more rows of that date may
+    have arrived since, and applying it again overwrites its own folder. Up to
+    ``days_per_job`` consecutive load dates are written by one Spark job, each date
+    still its own batch partition in few files, and are then recorded. Each job selects its dates with a range
     filter on ``loaded_at`` that reaches the Parquet scan, so files and row
     groups outside the range are skipped. Within a batch only the latest
     version of each key is kept; across batches the table's read side keeps
@@ -42,7 +41,7 @@ def upsert_by_load_day(
     done = progress.last()
     day_ids = rows.select(load_day_id().alias("_day")).distinct()
     if done is not None:
-        day_ids = day_ids.where(F.col("_day") > done)
+        day_ids = day_ids.where(F.col("_day") >= done)
     days = [r[0] for r in day_ids.orderBy("_day").collect()]
     ts = F.col("loaded_at").cast("timestamp_ntz")
     for i in range(0, len(days), days_per_job):
@@ -51,12 +50,13 @@ def upsert_by_load_day(
         part = rows.where((ts >= F.lit(lo)) & (ts < F.lit(hi))).withColumn("_day", load_day_id())
         batch = latest_per_key(part, HOUR_KEY + ["_day"]).withColumnRenamed("_day", BATCH)
         (
-            batch.write.mode("overwrite")
+            batch.hint("rebalance", BATCH)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
             .parquet(table.data_path)
         )
-        progress.record(chunk[-1])
+        progress.record(chunk)
     return table
 
 
@@ -73,13 +73,19 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet``
-    files, as loads arrive)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` of ``folder`` as its loads arrive.
+
+    ``name.parquet`` is either a folder of part files or a single file, beside which
+    later loads may arrive as ``name-*.parquet``.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if table.inputFiles()[0].endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_hour_upsert(source: DataFrame, out_dir: str) -> DataFrame:
@@ -124,194 +130,80 @@ def stream_word_count(source: DataFrame, out_dir: str) -> DataFrame:
     return current.select("word", "count")
 
 
-DAILY_STATE = "hrs array<double>, cnts array<double>, loaded array<long>, close_ms long"
-DAILY_OUTPUT = "zone_id bigint, dteday string, cnt double, hours bigint, final boolean"
-
-
-def _daily_update(key, batches, state):
-    """Keep one zone day's latest counting row per hour; emit the running total
-    on every change and the final total when the watermark passes the day's
-    cutoff, then drop the day's state. Rows for a day already finalised are
-    ignored, so an emitted total never changes."""
-    import pandas as pd
-
-    def row(cnts, final):
-        return pd.DataFrame(
-            {"zone_id": [key[0]], "dteday": [key[1]], "cnt": [float(sum(cnts))],
-             "hours": [len(cnts)], "final": [final]}
-        )
-
-    if state.hasTimedOut:
-        _, cnts, _, _ = state.get
-        state.remove()
-        yield row(cnts, True)
-        return
-    if state.exists:
-        hrs, cnts, loaded, close = state.get
-        hours = {h: (c, t) for h, c, t in zip(hrs, cnts, loaded)}
-    else:
-        hours, close = {}, None
-    for pdf in batches:
-        close = int(pdf["close_ms"].iloc[0])
-        for r in pdf.itertuples(index=False):
-            old = hours.get(r.hr)
-            if old is None or r.loaded_us > old[1]:
-                hours[r.hr] = (float(r.cnt), int(r.loaded_us))
-    if not state.exists and close <= state.getCurrentWatermarkMs():
-        return
-    hrs = list(hours)
-    cnts = [hours[h][0] for h in hrs]
-    state.update((hrs, cnts, [hours[h][1] for h in hrs], close))
-    if close > state.getCurrentWatermarkMs():
-        state.setTimeoutTimestamp(close)
-        yield row(cnts, False)
-    else:
-        state.remove()
-        yield row(cnts, True)
-
-
-def stream_daily_totals(
-    source: DataFrame, out_dir: str, late_after_hours: float = 48.0, disorder: str = "0 seconds"
-) -> DataFrame:
+def stream_daily_totals(source: DataFrame, out_dir: str, late_after_hours: int = 48) -> DataFrame:
     """Daily totals from rows loaded within ``late_after_hours`` of their hour's
     end, using the latest version of each hour.
 
-    Counting rows are grouped by zone day into Structured Streaming state with
-    a watermark on ``loaded_at`` (tolerating ``disorder`` of arrival order). A
-    day's state holds at most one row per hour; its running total is upserted
-    into a totals table on every change, and when the watermark passes the day's
-    cutoff (day end plus the allowance) the final total is emitted once to an
-    ``emitted`` table and the state is dropped. Rows later than the allowance
-    never count.
+    Whether a row counts is decided by its own ``loaded_at``, so files may arrive in any
+    order and late rows never change a total. Each micro-batch upserts its hours into a
+    keyed table; there is no state that a long stream would let grow or a watermark cut off.
+    A day whose cutoff the newest load has passed is closed: its total is written to the
+    table ``emitted``, and again only if on-time rows in a delayed file change it.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     spark = source.sparkSession
-    totals = KeyedTable(spark, f"{out_dir}/totals", DAY_KEY)
-    emitted = f"{out_dir}/emitted"
-    close = F.timestamp_add(
-        "HOUR", F.lit(24 + int(late_after_hours)), F.try_to_date(F.col("dteday"), "yyyy-MM-dd").cast("timestamp")
-    )
-    counting = (
-        source.where(F.col("hr").isNotNull() & F.col("cnt").isNotNull() & is_valid_date(F.col("dteday")))
-        .where(delay_hours() <= late_after_hours)
-        .select(
-            "zone_id", "dteday", "hr", "cnt",
-            F.col("loaded_at").cast("timestamp").alias("loaded_ts"),
-            F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
-            F.unix_millis(close).alias("close_ms"),
-        )
-        .withWatermark("loaded_ts", disorder)
-    )
-    updates = counting.groupBy(*DAY_KEY).applyInPandasWithState(
-        _daily_update, DAILY_OUTPUT, DAILY_STATE, "Update", GroupStateTimeout.EventTimeTimeout
-    )
+    hours = KeyedTable(spark, f"{out_dir}/hours", HOUR_KEY, "loaded_at")
+    counting = source.where(
+        F.col("hr").isNotNull() & F.col("cnt").isNotNull() & is_valid_date(F.col("dteday")) & (delay_hours() <= late_after_hours)
+    ).select(*HOUR_KEY, "cnt", "loaded_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        totals.write_batch(batch.drop("final"), batch_id)
-        (
-            batch.where("final").drop("final").withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH).parquet(emitted)
-        )
-        batch.unpersist()
+        hours.write_batch(latest_per_key(batch, HOUR_KEY), batch_id)
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(apply), f"{out_dir}/checkpoint")
-    current = totals.current()
+    _run(counting.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
+    current = hours.current()
     if current is None:
         return spark.createDataFrame([], "zone_id bigint, dteday string, cnt double, hours bigint")
-    return current.select("zone_id", "dteday", "cnt", "hours")
-
+    totals = current.groupBy(*DAY_KEY).agg(F.sum("cnt").alias("cnt"), F.count("*").alias("hours"))
+    _emit_closed_days(totals, hours.stored(), f"{out_dir}/emitted", late_after_hours)
+    return totals
 
-def _busy_inputs(df: DataFrame, with_hr: bool) -> DataFrame:
-    cond = int32_or_null(F.col("instant")).isNotNull() & F.col("cnt").isNotNull()
-    if with_hr:
-        cond = cond & F.col("hr").isNotNull()
-    return df.where(cond)
 
-
-BUSY_STATE = (
-    "day_cnt double, day_loaded long, hrs array<double>, cnts array<double>, loaded array<long>"
-)
-BUSY_OUTPUT = "zone_id bigint, dteday string, avg_cnt bigint, busy_hours array<struct<hr:int,cnt:bigint>>"
-
-
-def _busy_day_update(key, batches, state):
-    """Fold one zone day's new day and hour rows into its state and emit the
-    day's busy-hours row when it has both a day row and hours.
-
-    The state holds the latest day row and the latest row of each hour (at most
-    one per hour value), so it stays the size of one day whatever arrives.
-    """
-    import math
-
-    import pandas as pd
-
-    if state.exists:
-        day_cnt, day_loaded, hrs, cnts, loaded = state.get
-        hours = {h: (c, t) for h, c, t in zip(hrs or [], cnts or [], loaded or [])}
-    else:
-        day_cnt, day_loaded, hours = None, None, {}
-    for pdf in batches:
-        days = pdf[pdf["kind"] == "day"]
-        if len(days):
-            newest = days.loc[days["loaded_us"].idxmax()]
-            if day_loaded is None or newest["loaded_us"] > day_loaded:
-                day_cnt, day_loaded = float(newest["cnt"]), int(newest["loaded_us"])
-        for row in pdf[pdf["kind"] == "hour"].itertuples(index=False):
-            old = hours.get(row.hr)
-            if old is None or row.loaded_us > old[1]:
-                hours[row.hr] = (float(row.cnt), int(row.loaded_us))
-    hrs = list(hours)
-    state.update((day_cnt, day_loaded, hrs, [hours[h][0] for h in hrs], [hours[h][1] for h in hrs]))
-    if day_cnt is None or not hours:
-        return
-    avg = math.trunc(math.trunc(day_cnt) / 24)
-    pairs = sorted((int(h), math.trunc(c)) for h, (c, _) in hours.items() if math.trunc(c) > avg)
-    yield pd.DataFrame(
-        {
-            "zone_id": [key[0]],
-            "dteday": [key[1]],
-            "avg_cnt": [avg],
-            "busy_hours": [[{"hr": h, "cnt": c} for h, c in pairs]],
-        }
-    )
+def _emit_closed_days(totals: DataFrame, loads: DataFrame, path: str, late_after_hours: int) -> None:
+    """Write the totals of closed days that aren't in the table at ``path`` yet, or differ there."""
+    emitted = KeyedTable(totals.sparkSession, path, DAY_KEY)
+    newest = loads.agg(F.max(F.col("loaded_at").cast("timestamp_ntz"))).first()[0]
+    day = F.col("dteday").cast("date").cast("timestamp_ntz")
+    cutoff = day + F.expr(f"INTERVAL '{24 + late_after_hours}' HOUR")
+    closed = totals.where(cutoff <= F.lit(newest).cast("timestamp_ntz"))
+    before = emitted.current()
+    if before is not None:
+        closed = closed.join(before, [*DAY_KEY, "cnt", "hours"], "left_anti")
+    emitted.write_batch(closed, max(emitted.batches(), default=-1) + 1)
 
 
 def stream_busy_hours(hour_source: DataFrame, day_source: DataFrame, out_dir: str) -> DataFrame:
     """Busy hours kept current while hourly and daily loads stream in.
 
-    Valid rows of both streams (integer instant, a count, and an hour for hour
-    rows) are grouped by zone day into Structured Streaming state
-    (``applyInPandasWithState``): each zone day keeps its latest day row and
-    the latest row of each hour, and whenever any of them changes the day's
-    busy-hours row is recomputed and upserted into the result table. A
-    micro-batch costs only its own rows; the state is checkpointed.
+    Each micro-batch upserts its usable rows (integer instant, a count, and an hour for
+    hour rows) into a keyed table, then computes the busy hours of just the zone days
+    that it touched and upserts them into the result. The days' date range reaches the scan of the
+    keyed table, so old days are read only when a load for them arrives.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     spark = hour_source.sparkSession
+    key = [*HOUR_KEY, "kind"]
+    rows = KeyedTable(spark, f"{out_dir}/rows", key, "loaded_at")
     result = KeyedTable(spark, f"{out_dir}/result", DAY_KEY)
-    loaded = F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us")
-    hours = _busy_inputs(hour_source, True).select(
-        "zone_id", "dteday", "hr", "cnt", loaded, F.lit("hour").alias("kind")
-    )
-    days = _busy_inputs(day_source, False).select(
-        "zone_id", "dteday", F.lit(None).cast("double").alias("hr"), "cnt", loaded, F.lit("day").alias("kind")
-    )
-    updates = hours.unionByName(days).groupBy(*DAY_KEY).applyInPandasWithState(
-        _busy_day_update, BUSY_OUTPUT, BUSY_STATE, "Update", GroupStateTimeout.NoTimeout
-    )
+    usable = int32_or_null(F.col("instant")).isNotNull() & F.col("cnt").isNotNull()
+    columns = ["instant", "zone_id", "dteday", "hr", "cnt", "loaded_at", "kind"]
+    hours = hour_source.where(usable & F.col("hr").isNotNull()).withColumn("kind", F.lit("hour")).select(columns)
+    days = day_source.where(usable).withColumn("kind", F.lit("day")).withColumn("hr", F.lit(None).cast("double")).select(columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        result.write_batch(batch, batch_id)
+        batch = batch.persist()
+        rows.write_batch(latest_per_key(batch, key), batch_id)
+        first, last = batch.agg(F.min("dteday"), F.max("dteday")).first()
+        if first is not None:
+            touched = batch.select(*DAY_KEY).distinct()
+            known = rows.stored().where(F.col("dteday").between(first, last)).join(touched, DAY_KEY, "left_semi")
+            busy = busy_hours(known.where("kind = 'day'"), known.where("kind = 'hour'"))
+            result.write_batch(busy, batch_id)
+        batch.unpersist()
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(apply), f"{out_dir}/checkpoint")
+    _run(hours.unionByName(days).writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
     current = result.current()
     if current is None:
-        return spark.createDataFrame([], BUSY_OUTPUT)
-    return current.select("zone_id", "dteday", "avg_cnt", "busy_hours")
+        return spark.createDataFrame([], f"zone_id bigint, dteday string, avg_cnt bigint, busy_hours array<{HOUR_PAIR}>")
+    return current
 
 
 def stream_csv_ingest(source: DataFrame, out_dir: str) -> DataFrame:

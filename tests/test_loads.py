@@ -41,10 +41,9 @@ def test_upsert_by_load_day_resumes_and_replays(spark, tmp_dir):
     d = sf_dir("odd")
     hours = tables.hour_rentals(spark, d)
     out = os.path.join(tmp_dir, "upsert")
-    # a run that stops part-way: only loads up to mid 2011 have arrived
-    loads.upsert_by_load_day(spark, hours.where(F.col("loaded_at") < F.lit("2011-07-01")), out, days_per_job=40)
-    first = loads.Progress(spark, f"{out}/progress").last()
-    assert first is not None and first < 20110701
+    # a run that stops in the middle of a load date
+    loads.upsert_by_load_day(spark, hours.where(F.col("loaded_at") < F.lit("2011-07-01 12:00:00")), out, days_per_job=40)
+    assert loads.Progress(spark, f"{out}/progress").last() == 20110701
     table = loads.upsert_by_load_day(spark, hours, out, days_per_job=40)
     from cadence.functions.validation import hour_row_is_usable
 
@@ -146,8 +145,13 @@ def test_daily_totals_ignore_late_rows_and_emit_closed_days(spark, tmp_dir):
     )
     final = {(r.dteday): (r.cnt, r.hours) for r in loads.stream_daily_totals(stream(), out).collect()}
     assert final == {"2011-01-01": (13.0, 2), "2011-01-02": (4.0, 1), "2011-01-05": (1.0, 1)}
-    emitted = {r.dteday: r.cnt for r in spark.read.parquet(os.path.join(out, "emitted")).collect()}
-    assert emitted == {"2011-01-01": 13.0, "2011-01-02": 4.0}
+    emitted = loads.KeyedTable(spark, os.path.join(out, "emitted"), ["zone_id", "dteday"])
+    assert {r.dteday: r.cnt for r in emitted.current().collect()} == {"2011-01-01": 13.0, "2011-01-02": 4.0}
+    # a delayed file with rows that were loaded on time still counts
+    load([(1, "2011-01-02", 1.0, 10.0, day1 + dt.timedelta(hours=27)), (2, "2011-01-01", 1.0, 3.0, day1 + dt.timedelta(hours=3))], "c")
+    final = {(r.zone_id, r.dteday): r.cnt for r in loads.stream_daily_totals(stream(), out).collect()}
+    assert final == {(1, "2011-01-01"): 13.0, (1, "2011-01-02"): 14.0, (1, "2011-01-05"): 1.0, (2, "2011-01-01"): 3.0}
+    assert {(r.zone_id, r.dteday): r.cnt for r in emitted.current().collect()} == {k: v for k, v in final.items() if k[1] != "2011-01-05"}
 
 
 def test_busy_hours_stream_restart_keeps_days_current(spark, tmp_dir):
@@ -174,3 +178,21 @@ def test_busy_hours_stream_restart_keeps_days_current(spark, tmp_dir):
     final = loads.stream_busy_hours(*streams(), out)
     _same(final, demand.busy_hours(spark, d))
     assert 0 < first < final.count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_dir):
+    d = sf_dir("odd")
+    for name in ["hour_rentals", "day_rentals", "text_lines", "csv_lines"]:
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{tmp_dir}/{name}.parquet")
+    for job in [plans.stream_hour_upsert, plans.stream_word_count, plans.stream_daily_totals, plans.stream_busy_hours, plans.stream_csv_ingest]:
+        _same(job(spark, tmp_dir), job(spark, d))
+
+
+def test_newest_version_wins_in_any_time_zone(spark):
+    d = sf_dir("odd")
+    expected = normalise(demand.busy_hours(spark, d).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert normalise(plans.stream_busy_hours(spark, d).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
