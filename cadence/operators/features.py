@@ -40,18 +40,6 @@ def category_index(levels: DataFrame) -> DataFrame:
     return levels.select("column", "value", (F.row_number().over(w) - 1).cast("int").alias("index"))
 
 
-def collect_levels(index: DataFrame, max_levels: int = 1000) -> dict[str, list[float]]:
-    """Bring the category dictionary to the driver, refusing an unexpectedly
-    large one (clean rows allow 57 values in all)."""
-    rows = index.orderBy("column", "index").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} category values; refusing to build one-hot slots")
-    out: dict[str, list[float]] = {}
-    for r in rows:
-        out.setdefault(r["column"], []).append(float(r["value"]))
-    return out
-
-
 def _plain(v: float) -> str:
     return str(int(v)) if float(v).is_integer() else repr(float(v))
 
@@ -110,15 +98,6 @@ def tree_input_columns() -> list[Column]:
     return cols
 
 
-def slot_moments(df: DataFrame, exprs: list[Column]) -> list[tuple[float, float]]:
-    """Mean and sample standard deviation of every slot, in one pass."""
-    aggs = []
-    for i, e in enumerate(exprs):
-        aggs += [F.avg(e).alias(f"m{i}"), F.stddev_samp(e).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
-    return [(row[f"m{i}"] or 0.0, row[f"s{i}"] or 0.0) for i in range(len(exprs))]
-
-
 def level_profile(clean: DataFrame) -> tuple[dict[str, list[float]], list[tuple[float, float]]]:
     """Category dictionary and slot moments of the one-hot vector in one pass.
 

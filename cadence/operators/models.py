@@ -109,7 +109,3 @@ def fit_all(estimator, data: DataFrame, param_maps: list, parallelism: int = 4)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(fit, param_maps))
-
-
-def score_key() -> list[str]:
-    return list(HOUR_KEY)
