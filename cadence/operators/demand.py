@@ -19,7 +19,8 @@ def busy_hours(days: DataFrame, hours: DataFrame) -> DataFrame:
     need ``hr``), then the latest version per key. The hourly average is the day
     total divided by 24 and truncated, whatever the number of hour rows. The hour
     rows are joined to their day *before* grouping, so the comparison happens row
-    by row and the group only gathers the busy hours; days whose hours are all
+    by row and the group only gathers the busy hours. They are partitioned by zone day once,
+    for finding the latest versions, the join and the grouping alike. Days whose hours are all
     quiet keep an empty list. Days without hours and hours without a day vanish.
     """
     day = latest_per_key(
@@ -31,7 +32,7 @@ def busy_hours(days: DataFrame, hours: DataFrame) -> DataFrame:
             int32_or_null(F.col("instant")).isNotNull()
             & F.col("cnt").isNotNull()
             & F.col("hr").isNotNull()
-        ),
+        ).repartition(*DAY_KEY),
         HOUR_KEY,
     ).select(*DAY_KEY, F.col("hr").cast("int").alias("hr"), F.col("cnt").cast("bigint").alias("cnt"))
     joined = hour.join(day, DAY_KEY, "inner")

@@ -10,6 +10,7 @@ checkpoint directory every ten levels. Linear models use the gradient-descent tr
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -97,15 +98,26 @@ def positive_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("p1", vector_to_array(F.col("probability"))[1])
 
 
-def fit_all(estimator, data: DataFrame, param_maps: list, parallelism: int = 4) -> list:
-    """Fit one model per parameter map, several at a time.
+def score_trials(
+    estimator, data: DataFrame, param_maps: list, score: Callable, parallelism: int = 4, deep: int = 15
+) -> list[float]:
+    """Fit one tree model per parameter map and return ``score(model)`` of each.
 
     Each fit is a sequence of Spark jobs over the same persisted table; running
     a few from separate threads keeps the cluster busy while a single fit's
-    small jobs (one per tree level) wait on the driver.
+    small jobs (one per tree level) wait on the driver. A model is dropped once it is
+    scored, and trees deeper than ``deep``, which can have very many nodes, are
+    fitted one at a time, so the driver never holds more than one of those.
     """
-    def fit(pm):
-        return estimator.copy(pm).fit(data)
 
+    def trial(params) -> float:
+        return score(estimator.copy(params).fit(data))
+
+    found: dict[int, float] = {}
+    shallow = [k for k, params in enumerate(param_maps) if params[estimator.maxDepth] <= deep]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(fit, param_maps))
+        found.update(zip(shallow, pool.map(lambda k: trial(param_maps[k]), shallow)))
+    for k, params in enumerate(param_maps):
+        if k not in found:
+            found[k] = trial(params)
+    return [found[k] for k in range(len(param_maps))]

@@ -21,6 +21,12 @@ def load_clean_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.hour_clean(tables.hour_rentals(spark, data_dir))
 
 
+def load_clean_hours_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows, partitioned by zone day before old versions are removed, so that jobs on
+    whole days need no further shuffle of the hourly rows."""
+    return cleaning.hour_clean(tables.hour_rentals(spark, data_dir).repartition(*DAY_KEY))
+
+
 def hour_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current, valid version of every zone hour; input to profiling and models."""
     return load_clean_hours(spark, data_dir)
@@ -141,7 +147,7 @@ FROM busy ORDER BY avg_cnt DESC, zone_id, dteday LIMIT 10
 
 def hours_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone day's clean (hr, cnt) pairs in hour order, and their number."""
-    return demand.hours_by_day(load_clean_hours(spark, data_dir))
+    return demand.hours_by_day(load_clean_hours_by_day(spark, data_dir))
 
 
 HOURS_BY_DAY_SQL = f"""
@@ -155,7 +161,7 @@ FROM hour_clean GROUP BY zone_id, dteday
 
 def daily_totals_from_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean hourly records rolled up to daily totals per zone."""
-    return demand.daily_totals(load_clean_hours(spark, data_dir))
+    return demand.daily_totals(load_clean_hours_by_day(spark, data_dir))
 
 
 def write_daily_totals(spark: SparkSession, data_dir: str, out_path: str) -> None:
@@ -172,7 +178,7 @@ FROM hour_clean GROUP BY zone_id, dteday
 
 def day_hour_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone day's reported total against the sum of its clean hours."""
-    return demand.day_hour_reconcile(day_latest(spark, data_dir), load_clean_hours(spark, data_dir))
+    return demand.day_hour_reconcile(day_latest(spark, data_dir), load_clean_hours_by_day(spark, data_dir))
 
 
 DAY_HOUR_RECONCILE_SQL = f"""

@@ -209,10 +209,10 @@ def tune_tree_classifier(spark: SparkSession, data_dir: str, parallelism: int =
             (imp, d, b) for imp in ["gini", "entropy"] for d in TREE_DEPTHS for b in TREE_BINS
         ]
         maps = [{est.impurity: i, est.maxDepth: d, est.maxBins: b} for i, d, b in grid]
-        fitted = mdl.fit_all(est, train, maps, parallelism)
         counts = metrics.class_counts(valid)
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            aucs = list(pool.map(lambda m: metrics.auc(m.transform(valid), "probability", counts=counts), fitted))
+        aucs = mdl.score_trials(
+            est, train, maps, lambda m: metrics.auc(m.transform(valid), "probability", counts=counts), parallelism
+        )
     finally:
         ex.unpersist()
     rows = _flag_best([(i, d, b, a) for (i, d, b), a in zip(grid, aucs)], 3, maximize=True)
@@ -227,14 +227,8 @@ def tune_tree_regressor(spark: SparkSession, data_dir: str, parallelism: int = 4
         est = mdl.tree_regressor()
         grid = [(d, b) for d in TREE_DEPTHS for b in TREE_BINS]
         maps = [{est.maxDepth: d, est.maxBins: b} for d, b in grid]
-        fitted = mdl.fit_all(est, train, maps, parallelism)
-        # All 18 models' errors in one pass over the validation rows.
-        preds = valid
-        for k, m in enumerate(fitted):
-            preds = m.setPredictionCol(f"p{k}").transform(preds)
-        aggs = [metrics.rmse_column(F.col(f"p{k}"), F.col("target")).alias(f"r{k}") for k in range(len(fitted))]
-        row = preds.agg(*aggs).first()
-        rmses = [row[f"r{k}"] for k in range(len(fitted))]
+        error = metrics.rmse_column(F.col("prediction"), F.col("target"))
+        rmses = mdl.score_trials(est, train, maps, lambda m: m.transform(valid).agg(error).first()[0], parallelism)
     finally:
         ex.unpersist()
     rows = _flag_best([(d, b, r) for (d, b), r in zip(grid, rmses)], 2, maximize=False)

@@ -60,3 +60,9 @@ def test_busy_hours_small_cases(spark):
     }
     top = demand.top_busy_days(demand.busy_hours(day, hours), 2).collect()
     assert [(r["rank"], r.dteday) for r in top] == [(1, "2011-01-05"), (2, "2011-01-02")]
+
+
+@pytest.mark.parametrize("job", [plans.daily_totals_from_hours, plans.hours_by_day])
+def test_day_jobs_shuffle_hours_once(spark, job):
+    plan = job(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

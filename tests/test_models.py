@@ -130,3 +130,11 @@ def test_scaling_fitted_on_training_rows(spark):
     sd = train.std(axis=0, ddof=1)
     assert np.allclose(train.mean(axis=0), 0.0, atol=1e-9)
     assert np.allclose(sd[sd > 0], 1.0)
+
+
+@pytest.mark.parametrize("job,trials,metric,best", [(plans.tune_tree_classifier, 36, "auc", max), (plans.tune_tree_regressor, 18, "rmse", min)])
+def test_tree_grids_score_every_trial(spark, job, trials, metric, best):
+    rows = job(spark, sf_dir("sf0.001")).collect()
+    scores = [row[metric] for row in rows]
+    assert len({tuple(row)[:-2] for row in rows}) == trials and np.isfinite(scores).all()
+    assert [row[metric] for row in rows if row.is_best] == [best(scores)]
