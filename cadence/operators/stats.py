@@ -7,7 +7,7 @@ table is scanned once however many columns are profiled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -111,6 +111,28 @@ def correlation_pairs(df: DataFrame, columns: list[str], around: dict[str, float
     return _inline(wide, [], structs)
 
 
+def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column, value, rank)``: the mean rank of each distinct value within its column, from counts of the values."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+    counts = df.select(F.inline(pairs)).groupBy("column", "value").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("column").orderBy("value"))
+    return counts.select("column", "value", (upto - (F.col("n") - 1) / 2).alias("rank"))
+
+
+def rank_correlation_pairs(df: DataFrame, columns: list[str], ranks: DataFrame) -> DataFrame:
+    """Spearman correlation for every unordered pair of ``columns``: that of their ranks,
+    given as by :func:`value_ranks`.
+
+    Ranks are joined to the rows column by column; from a stored table Spark knows how
+    small they are and sends them to the rows. They are scaled to lie around 0.
+    """
+    n = df.count()
+    for c in columns:
+        own = ranks.where(F.col("column") == c).select(F.col("value").alias(c), ((F.col("rank") - (n + 1) / 2) / max(n, 1)).alias(f"rank_{c}"))
+        df = df.join(own, c)
+    return correlation_pairs(df.select(*[F.col(f"rank_{c}").alias(c) for c in columns]), columns)
+
+
 def day_type(holiday: Column, workingday: Column) -> Column:
     """2 on a holiday, else 0 on a working day, else 1 (weekend)."""
     return F.when(holiday == 1, 2.0).when(workingday == 1, 0.0).otherwise(1.0)

@@ -194,3 +194,21 @@ def approx_top_words(lines: DataFrame, support: float = 0.005, capacity: int = 3
     rows = result.collect()
     merged.unpersist()
     return lines.sparkSession.createDataFrame(rows, "word string, count_estimate bigint")
+
+
+def doc_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best set each document apart: those frequent in it and rare elsewhere.
+
+    Words are runs of letters, marks and numbers of the lower-cased lines. A word scores its count times the
+    natural logarithm of all documents over those with the word. Document counts are
+    joined back by word, so a word that every document has never gathers in one task.
+    """
+    documents = lines.select("doc_id").distinct().count()
+    found = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+    counts = lines.select("doc_id", found.alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("count"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("documents"))
+    score = F.round(F.col("count") * F.log(F.lit(float(documents)) / F.col("documents")), 6)
+    rows = counts.join(spread, "word").withColumn("score", score).where("score > 0")
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    ranked = rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("doc_id", "rank", "word", "count", "score")

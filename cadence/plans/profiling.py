@@ -11,6 +11,7 @@ from cadence.operators.features import row_key
 from cadence.plans.demand import load_clean_hours
 from cadence.plans.sql_rules import HOUR_CLEAN_CTE
 from cadence.schema import NUMERIC_COLUMNS, WEATHER_COLUMNS
+from cadence.session import scratch_path
 
 
 def hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,14 @@ def hour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_pairs(load_clean_hours(spark, data_dir), NUMERIC_COLUMNS, MIDDLES)
 
 
+def hour_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman rank correlation of every pair of the 15 numeric columns."""
+    clean = load_clean_hours(spark, data_dir).select(*NUMERIC_COLUMNS)
+    path = scratch_path(spark, "value-ranks")
+    stats.value_ranks(clean, NUMERIC_COLUMNS).write.parquet(path)
+    return stats.rank_correlation_pairs(clean, NUMERIC_COLUMNS, spark.read.parquet(path))
+
+
 HOUR_CORRELATION_SQL = f"WITH {HOUR_CLEAN_CTE} " + _corr_sql(NUMERIC_COLUMNS, "hour_clean")
 
 

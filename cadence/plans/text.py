@@ -109,3 +109,22 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter words (share of at least 0.5 %) with approximate counts."""
     return text.approx_top_words(tables.text_lines(spark, data_dir))
+
+
+def doc_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best set each document apart from the rest of the corpus."""
+    return text.doc_keywords(tables.text_lines(spark, data_dir))
+
+
+DOC_KEYWORDS_SQL = r"""
+WITH counts AS (
+    SELECT doc_id, word, count(*) AS count
+    FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+')) AS word FROM text_lines)
+    GROUP BY ALL
+), scored AS (
+    SELECT *, round(count * ln((SELECT count(DISTINCT doc_id) FROM text_lines)::DOUBLE / count(*) OVER (PARTITION BY word)), 6) AS score
+    FROM counts
+)
+SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word))::INT AS rank, word, count, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -101,3 +101,15 @@ def test_constant_column_has_no_correlation(spark):
     found = {(r.column_a, r.column_b): r.corr for r in correlation_pairs(df, ["a", "b", "c"]).collect()}
     assert found[("a", "b")] is None and found[("a", "c")] is None
     assert abs(found[("b", "c")] + 1) < 1e-12
+
+
+def test_rank_correlation_equals_pandas(spark):
+    from cadence.plans import demand, profiling
+    from cadence.schema import NUMERIC_COLUMNS
+
+    expected = demand.hour_clean(spark, sf_dir("sf0.001")).select(*NUMERIC_COLUMNS).toPandas().rank().corr()
+    found = profiling.hour_rank_correlation(spark, sf_dir("sf0.001")).collect()
+    assert len(found) == 105
+    for row in found:
+        value = expected.loc[row.column_a, row.column_b]
+        assert (row.corr is None and value != value) or abs(row.corr - value) < 1e-9
