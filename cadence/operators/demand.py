@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.validation import int32_or_null, is_valid_date
+from cadence.functions.validation import hour_row_is_usable, int32_or_null, is_valid_date
 from cadence.operators.cleaning import latest_per_key
 from cadence.schema import DAY_KEY, HOUR_KEY
 
@@ -164,27 +164,40 @@ def city_month_summary(clean_hours: DataFrame) -> DataFrame:
     )
 
 
-def busy_hour_frequency(busy: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
+def busy_hour_frequency(days: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
     """How often each hour of the day is busy, per city and working-day flag.
 
-    ``busy`` is the busy-hours result; ``hours`` supplies each zone day's
-    working-day flag (current clean rows) and ``zones`` the city. Per (city,
-    workingday, hr): zone_days, the zone days with a row for that hour, and
-    busy_days, those where it was above the day's hourly average.
+    Takes loaded rows with all their versions. Per (city, workingday, hr): zone_days, the zone days
+    of the busy-hours job with a clean row for that hour, and busy_days, those where its
+    count was above the day's hourly average. One aggregation finds for each hour both its clean
+    version and the one that the busy-hours job compares, so hours are read and shuffled once.
     """
-    day_flag = hours.groupBy(*DAY_KEY).agg(F.max("workingday").cast("int").alias("workingday"))
-    present = hours.select(*DAY_KEY, F.col("hr").cast("int").alias("hr"))
-    busy_rows = busy.select(*DAY_KEY, F.explode("busy_hours").alias("b")).select(
-        *DAY_KEY, F.col("b.hr").alias("hr"), F.lit(1).alias("is_busy")
-    )
-    # Only zone days that took part in the busy-hours job count.
-    observed = present.join(busy.select(*DAY_KEY), DAY_KEY, "left_semi")
-    tagged = observed.join(busy_rows, DAY_KEY + ["hr"], "left").join(day_flag, DAY_KEY)
-    city = zones.select("zone_id", "city")
+    counted = int32_or_null(F.col("instant")).isNotNull() & F.col("cnt").isNotNull()
+    averages = latest_per_key(days.where(counted), DAY_KEY).select(*DAY_KEY, (F.col("cnt").cast("bigint") / 24).cast("bigint").alias("avg_cnt"))
+    flag = F.when(hour_row_is_usable(), F.col("workingday")).otherwise(-1)
+    versions = (
+        hours.where(F.col("hr").isNotNull())
+        .repartition(*DAY_KEY)
+        .groupBy(*HOUR_KEY)
+        .agg(
+            F.max_by(flag, "loaded_at").cast("int").alias("workingday"),
+            F.max_by("cnt", F.when(counted, F.col("loaded_at"))).cast("bigint").alias("cnt"),
+        )
+    )
+    day = Window.partitionBy(*DAY_KEY)
+    rows = versions.select(
+        *DAY_KEY,
+        F.col("hr").cast("int").alias("hr"),
+        "cnt",
+        (F.col("workingday") >= 0).alias("clean"),
+        F.max("workingday").over(day).alias("workingday"),
+        F.count("cnt").over(day).alias("counted_hours"),
+    ).where("clean and counted_hours > 0")
     return (
-        tagged.join(city, "zone_id")
+        rows.join(averages, DAY_KEY)
+        .join(zones.select("zone_id", "city"), "zone_id")
         .groupBy("city", "workingday", "hr")
-        .agg(F.count("*").alias("zone_days"), F.count("is_busy").alias("busy_days"))
+        .agg(F.count("*").alias("zone_days"), F.count_if(F.col("cnt") > F.col("avg_cnt")).alias("busy_days"))
     )
 
 

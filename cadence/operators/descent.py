@@ -44,11 +44,16 @@ BUCKET_COL = "_bucket"
 
 @dataclass
 class DescentModel:
+    """One run's settings and weights. ``slots`` has 1 for each weight to train and 0 for those that
+    stay zero, which leaves their inputs out of the model; all are trained without it.
+    """
+
     step: float
     fraction: float = 1.0
     weights: np.ndarray | None = None
     intercept: float = 0.0
     fit_intercept: bool = True
+    slots: np.ndarray | None = None
     history: dict[int, tuple[np.ndarray, float]] = field(default_factory=dict)
 
 
@@ -126,6 +131,12 @@ def _gradient_task(theta: np.ndarray, sampled: np.ndarray, loss: str, features_c
     return run
 
 
+def _trained(model: DescentModel, gradient: np.ndarray) -> np.ndarray:
+    """The gradient of the weights and the intercept, zero for those that the model doesn't train."""
+    slots = np.ones(len(gradient) - 1) if model.slots is None else model.slots
+    return gradient * np.append(slots, model.fit_intercept)
+
+
 def train(
     data: DataFrame,
     models: list[DescentModel],
@@ -159,11 +170,10 @@ def train(
         for i, m in enumerate(models):
             r = by_model.get(i)
             if r is not None and r["n"] > 0:
-                g = r["g"].toArray() / r["n"]
+                g = _trained(m, r["g"].toArray() / r["n"])
                 rate = m.step / np.sqrt(t)
                 m.weights = m.weights - rate * g[:-1]
-                if m.fit_intercept:
-                    m.intercept = float(m.intercept - rate * g[-1])
+                m.intercept = float(m.intercept - rate * g[-1])
             if record_at and t in record_at:
                 m.history[t] = (m.weights.copy(), m.intercept)
     return models
@@ -269,9 +279,7 @@ def train_least_squares(
             n = stats.n[sel].sum()
             if n > 0:
                 theta = np.append(m.weights, m.intercept)
-                g = (stats.gram[sel].sum(0) @ theta - stats.xy[sel].sum(0)) / n
-                if not m.fit_intercept:
-                    g[-1] = 0.0
+                g = _trained(m, (stats.gram[sel].sum(0) @ theta - stats.xy[sel].sum(0)) / n)
                 rate = m.step / np.sqrt(t)
                 theta = theta - rate * g
                 m.weights, m.intercept = theta[:-1], float(theta[-1])

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from cadence.operators import features as feat
 from cadence.operators.descent import BUCKET_COL, sample_bucket
-from cadence.schema import HOUR_KEY
 
 TREE_INPUTS = [f"f_{n}" for n in feat.TREE_SLOT_NAMES]
 
@@ -35,11 +34,13 @@ def prepare_examples(
     scaled: bool = True,
     persist: bool = True,
     fit_on_train_only: bool = False,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """One row per clean hour: key, label, target, split flag, the tree vector
     (``tree_features``) and, when ``scaled``, the standardised one-hot array
     (``features``). The category dictionary and slot moments come from all
     clean rows, or from the training rows only with ``fit_on_train_only``.
+    Columns named in ``keep`` stay.
 
     The result is persisted (memory, spilling to disk) because every training
     iteration and trial reads it; lost blocks are recomputed from lineage.
@@ -51,6 +52,7 @@ def prepare_examples(
         feat.split_flag(seed).alias("is_train"),
         sample_bucket([F.col("zone_id"), F.col("dteday"), F.col("hr").cast("int")], seed).alias(BUCKET_COL),
         *feat.tree_input_columns(),
+        *(keep or []),
     ]
     if scaled:
         fit_rows = clean.where(feat.split_flag(seed)) if fit_on_train_only else clean

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import Bucketizer
@@ -55,6 +54,8 @@ def _line_blocks(lines: DataFrame, blocks: int) -> DataFrame:
         return lines.withColumn("block", F.lit(0.0))
     probs = [i / blocks for i in range(1, blocks)]
     bounds = lines.agg(F.percentile_approx(F.col("line_id").cast("double"), probs, 10000)).first()[0]
+    if not bounds:
+        return lines.withColumn("block", F.lit(0.0))
     splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
     with_id = lines.withColumn("_id_d", F.col("line_id").cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_id_d", outputCol="block").transform(with_id)
@@ -73,7 +74,8 @@ def token_positions(lines: DataFrame, blocks: int | None = None) -> DataFrame:
     """
     spark = lines.sparkSession
     if blocks is None:
-        blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # several for each task, so that hashing them to tasks evens out
+        blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     toks = lines.select("line_id", word_tokens(F.col("text")).alias("tokens"))
     toks = toks.withColumn("n", F.size("tokens").cast("long"))
     toks = _line_blocks(toks, blocks)
@@ -139,61 +141,16 @@ def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-items summary with at most ``capacity`` counters.
-
-    Batches of words are counted, added to the counters, and whenever more than
-    ``capacity`` words are held, every counter drops by the (capacity+1)-th
-    largest count and non-positive ones are removed. Each estimate then
-    undercounts by at most (words seen) / (capacity + 1). Memory is bounded by
-    the batch size plus ``capacity``. A row with a null word carries the number
-    of words the partition saw.
-    """
+def approx_top_words(lines: DataFrame, support: float = 0.005, tracked: int = 10_000) -> DataFrame:
+    """Words that make up at least ``support`` of all kept tokens, with approximate counts.
 
-    def summarise(batches):
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            col = batch["word"]
-            seen += len(col)
-            counters = counters.add(col.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"word": counters.index.astype(object), "count": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "count": [seen]})], ignore_index=True)
-
-    return summarise
-
-
-def approx_top_words(lines: DataFrame, support: float = 0.005, capacity: int = 3999) -> DataFrame:
-    """Heavy-hitter words with approximate counts, in bounded memory per task.
-
-    Each partition keeps a Misra-Gries summary of ``capacity`` counters; the
-    summaries are merged by summing counters per word and subtracting the
-    (capacity+1)-th largest merged count. Estimates undercount by at most
-    N / (capacity + 1) for N kept tokens. Reported words are those whose
-    estimate reaches (support - 1/(capacity+1)) * N: every word with a true
-    share of at least ``support`` is reported, and each reported word's true
-    count is at least its estimate.
+    Every task keeps a frequent-items sketch of about ``tracked`` words, which Spark merges. Estimates
+    are off by at most 3.5 / ``tracked`` of all tokens and never too low, so no
+    frequent word is missed, whatever the number of different words.
     """
-    summaries = words(lines).select("word").mapInPandas(_misra_gries(capacity), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).cache()
-    total = merged.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
-    top = merged.where(F.col("word").isNotNull()).orderBy(F.col("count").desc()).limit(capacity + 1)
-    kth = top.agg(F.count("*").alias("n"), F.min("count").alias("c")).first()
-    cut = int(kth["c"]) if kth["n"] == capacity + 1 else 0
-    threshold = (support - 1.0 / (capacity + 1)) * total
-    result = (
-        merged.where(F.col("word").isNotNull())
-        .select("word", (F.col("count") - F.lit(cut)).alias("count_estimate"))
-        .where((F.col("count_estimate") > 0) & (F.col("count_estimate") >= F.lit(threshold)))
-    )
-    # At most 1 / (support - 1/(capacity+1)) words can reach the threshold, so
-    # the report is small by construction and is brought back whole.
-    rows = result.collect()
-    merged.unpersist()
-    return lines.sparkSession.createDataFrame(rows, "word string, count_estimate bigint")
+    top = words(lines).agg(F.expr(f"approx_top_k(word, {int(1 / support) + 1}, {tracked})").alias("top"), F.count("*").alias("tokens"))
+    found = top.select("tokens", F.inline("top").alias("word", "count_estimate"))
+    return found.where(F.col("count_estimate") >= support * F.col("tokens")).select("word", "count_estimate")
 
 
 def doc_keywords(lines: DataFrame, k: int = 10) -> DataFrame:

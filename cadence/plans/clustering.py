@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +11,21 @@ from cadence.operators import clustering as cl
 from cadence.operators.features import row_key
 from cadence.plans.demand import load_clean_hours
 from cadence.schema import CLUSTER_COLUMNS
+from cadence.session import scratch_path
 
 
-def _fit(spark: SparkSession, data_dir: str, k: int = 5):
-    clean = load_clean_hours(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    model = cl.fit_kmeans(clean, CLUSTER_COLUMNS, k=k)
-    centres = [list(c) for c in model.clusterCenters()]
-    return clean, centres
-
-
-def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_centers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """k-means (k = 5, 20 iterations, seed 42): each centre, its size and a
-    display line with the coordinates to five decimals."""
-    clean, centres = _fit(spark, data_dir)
+    display line with the coordinates to five decimals.
+
+    The model is kept at ``model_path``, a new folder, for ``kmeans_assign``.
+    """
+    clean = load_clean_hours(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        model = cl.fit_kmeans(clean, CLUSTER_COLUMNS)
+        if model_path:
+            model.save(model_path)
+        centres = [list(c) for c in model.clusterCenters()]
         assigned = cl.assign(clean, CLUSTER_COLUMNS, centres, [])
         sizes = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count("*").alias("n")).collect()}
     finally:
@@ -32,10 +34,15 @@ def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("display", cl.display(CLUSTER_COLUMNS))
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean hour's nearest centre of the k-means run, and the squared distance."""
-    clean, centres = _fit(spark, data_dir)
-    clean.unpersist()
+def kmeans_assign(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every clean hour's nearest centre, and the squared distance.
+
+    Centres come from the model that ``kmeans_centers`` kept at ``model_path``; without one it is run first.
+    """
+    if not model_path:
+        model_path = scratch_path(spark, "hour-clusters")
+        kmeans_centers(spark, data_dir, model_path)
+    centres = [list(c) for c in KMeansModel.load(model_path).clusterCenters()]
     return cl.assign(load_clean_hours(spark, data_dir), CLUSTER_COLUMNS, centres, row_key())
 
 

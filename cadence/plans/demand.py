@@ -240,7 +240,7 @@ FROM hour_clean GROUP BY city, yr, mnth
 def busy_hour_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, working day and hour: zone days observed and days that hour was busy."""
     return demand.busy_hour_frequency(
-        busy_hours(spark, data_dir), load_clean_hours(spark, data_dir), tables.zones(spark, data_dir)
+        tables.day_rentals(spark, data_dir), tables.hour_rentals(spark, data_dir), tables.zones(spark, data_dir)
     )
 
 

@@ -7,15 +7,20 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import descent, metrics
 from cadence.operators import models as mdl
-from cadence.operators.features import split_flag
+from cadence.operators.features import TREE_SLOT_NAMES, split_flag
 from cadence.plans.demand import load_clean_hours
 from cadence.plans.sql_rules import HOUR_CLEAN_CTE
-from cadence.session import checkpoint_root
+from cadence.schema import HOUR_KEY
+from cadence.session import checkpoint_root, scratch_path
+from cadence.sources.sinks import write_keyed_table
 
 METRIC_SCHEMA_AUC = "model string, train_rows bigint, validation_rows bigint, auc double"
 METRIC_SCHEMA_RMSE = "model string, train_rows bigint, validation_rows bigint, rmse double"
@@ -36,11 +41,16 @@ def fit_tree_classifier(examples: DataFrame, impurity="gini", max_depth=5, max_b
     return mdl.tree_classifier(impurity, max_depth, max_bins).fit(train)
 
 
-def tree_classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decision tree for busy hours (gini, depth 5, 30 bins); validation AUC."""
+def tree_classifier_auc(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Decision tree for busy hours (gini, depth 5, 30 bins); validation AUC.
+
+    The tree is kept at ``model_path``, a new folder, for ``score_hours``.
+    """
     ex = _examples(spark, data_dir, scaled=False)
     try:
         model = fit_tree_classifier(ex)
+        if model_path:
+            model.save(model_path)
         _, valid = mdl.split(ex)
         scored = model.transform(valid)
         auc = metrics.auc(scored, "probability")
@@ -50,13 +60,16 @@ def tree_classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([("tree_classifier", t, v, auc)], METRIC_SCHEMA_AUC)
 
 
-def score_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean hour scored by the busy-hour tree trained on the training rows."""
-    ex = _examples(spark, data_dir, scaled=False)
-    try:
-        model = fit_tree_classifier(ex)
-    finally:
-        ex.unpersist()
+def score_hours(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every clean hour scored by the busy-hour tree kept at ``model_path``, or by one trained now on the training rows."""
+    if model_path:
+        model = DecisionTreeClassificationModel.load(model_path)
+    else:
+        ex = _examples(spark, data_dir, scaled=False)
+        try:
+            model = fit_tree_classifier(ex)
+        finally:
+            ex.unpersist()
     rows = mdl.prepare_examples(load_clean_hours(spark, data_dir), scaled=False, persist=False)
     scored = mdl.positive_probability(model.transform(rows))
     return scored.select(
@@ -67,22 +80,38 @@ def score_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_scores(spark: SparkSession, data_dir: str, out_path: str, model_path: str | None = None) -> None:
-    """Batch prediction: write the scores keyed by (zone_id, dteday, hr) and,
-    optionally, the fitted model for later scoring."""
-    from cadence.sources.sinks import write_keyed_table
-
-    ex = _examples(spark, data_dir, scaled=False)
-    try:
-        model = fit_tree_classifier(ex)
-        if model_path:
-            model.write().overwrite().save(model_path)
-        scored = mdl.positive_probability(model.transform(ex)).select(
-            "zone_id", "dteday", "hr", "is_train", "label", F.col("p1").alias("probability"),
-            F.when(F.col("p1") > 0.5, 1.0).otherwise(0.0).alias("prediction"),
-        )
-        write_keyed_table(scored, out_path, ["zone_id", "dteday", "hr"])
-    finally:
-        ex.unpersist()
+    """Batch prediction: train the tree, keep it at ``model_path`` (by default in the checkpoint
+    folder) and write its scores keyed by (zone_id, dteday, hr)."""
+    model_path = model_path or scratch_path(spark, "busy-hour-tree")
+    tree_classifier_auc(spark, data_dir, model_path)
+    write_keyed_table(score_hours(spark, data_dir, model_path), out_path, HOUR_KEY)
+
+
+def demand_backtest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """A forest trained on the first year's demand, held against the second year month by month.
+
+    The fitted forest is kept at ``model_path`` (a new folder, by default in the checkpoint folder) and
+    scoring starts from there. ``baseline_rmse`` is the error of always expecting the first year's mean.
+    There are no rows if either year has none.
+    """
+    model_path = model_path or scratch_path(spark, "demand-forest")
+    rows = mdl.prepare_examples(load_clean_hours(spark, data_dir), scaled=False, persist=False, keep=["yr", "mnth"])
+    inputs = [k for k, name in enumerate(TREE_SLOT_NAMES) if name != "yr"]
+    rows = VectorSlicer(inputCol="tree_features", outputCol="inputs", indices=inputs).transform(rows)
+    first, second = (rows.where(F.col("yr") == year) for year in (0, 1))
+    mean = first.agg(F.avg("target")).first()[0]
+    schema = "mnth int, rows bigint, mean_cnt double, mean_prediction double, rmse double, baseline_rmse double"
+    if mean is None:
+        return spark.createDataFrame([], schema)
+    mdl.forest_regressor().setFeaturesCol("inputs").fit(first).save(model_path)
+    scored = RandomForestRegressionModel.load(model_path).transform(second)
+    return scored.groupBy(F.col("mnth").cast("int").alias("mnth")).agg(
+        F.count("*").alias("rows"),
+        F.avg("target").alias("mean_cnt"),
+        F.avg("prediction").alias("mean_prediction"),
+        metrics.rmse_column(F.col("prediction"), F.col("target")).alias("rmse"),
+        metrics.rmse_column(F.lit(mean), F.col("target")).alias("baseline_rmse"),
+    )
 
 
 def tree_regressor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,26 +368,36 @@ FEATURE_SETS = {
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the tree classifier (AUC) and tree regressor (RMSE) on adjusted
-    feature sets and compare their validation metrics."""
-    from pyspark.ml.feature import VectorSlicer
-    from cadence.operators.features import TREE_SLOT_NAMES
+    """Every classifier (AUC) and regressor (RMSE) refitted on adjusted feature sets, with its validation metric.
 
-    ex = _examples(spark, data_dir, scaled=False)
+    The linear models of all sets are trained together, each with only its own set's weights.
+    """
+    ex = _examples(spark, data_dir, scaled=True)
     rows = []
     try:
         train, valid = mdl.split(ex)
         counts = metrics.class_counts(valid)
-        for name, cols in FEATURE_SETS.items():
-            slicer = VectorSlicer(inputCol="tree_features", outputCol="subset",
-                                  indices=[TREE_SLOT_NAMES.index(c) for c in cols])
+        slots = [np.array([name.split("=")[0] in cols for name in ex.slot_names], float) for cols in FEATURE_SETS.values()]
+        logistic = [descent.DescentModel(step=1.0, slots=used) for used in slots]
+        descent.train(train, logistic, 10, descent.LOGISTIC)
+        scored = _score_many(valid, [(m.weights, m.intercept) for m in logistic], descent.LOGISTIC)
+        linear = [descent.DescentModel(step=0.01, slots=used) for used in slots]
+        descent.train_least_squares(descent.least_squares_stats(train, label_col="target"), linear, 100)
+        valid_stats = descent.least_squares_stats(valid, label_col="target")
+        for k, (name, cols) in enumerate(FEATURE_SETS.items()):
+            slicer = VectorSlicer(inputCol="tree_features", outputCol="subset", indices=[TREE_SLOT_NAMES.index(c) for c in cols])
             tr, va = slicer.transform(train), slicer.transform(valid)
-            clf = mdl.tree_classifier().setFeaturesCol("subset").fit(tr)
-            rows.append(("tree_classifier", name, len(cols), "auc",
-                         metrics.auc(clf.transform(va), "probability", counts=counts)))
-            reg = mdl.tree_regressor().setFeaturesCol("subset").fit(tr)
-            rows.append(("tree_regressor", name, len(cols), "rmse",
-                         metrics.rmse(reg.transform(va), "prediction", "target")))
+            tree = mdl.tree_classifier().setFeaturesCol("subset").fit(tr)
+            results = [
+                ("logistic", "auc", metrics.auc(scored, f"s{k}", counts=counts)),
+                ("linear", "rmse", descent.rmse_from_stats(valid_stats, linear[k].weights, linear[k].intercept)),
+                ("tree_classifier", "auc", metrics.auc(tree.transform(va), "probability", counts=counts)),
+            ]
+            for model, learner in (("tree_regressor", mdl.tree_regressor()), ("forest_regressor", mdl.forest_regressor())):
+                fitted = learner.setFeaturesCol("subset").fit(tr)
+                results.append((model, "rmse", metrics.rmse(fitted.transform(va), "prediction", "target")))
+            rows += [(model, name, len(cols), metric, value) for model, metric, value in results]
+        scored.unpersist()
     finally:
         ex.unpersist()
     return spark.createDataFrame(rows, "model string, feature_set string, n_features int, metric string, value double")

@@ -57,3 +57,10 @@ def test_kmeans_by_month_laws(spark):
     for r in out:
         got[(r.yr, r.mnth)] = got.get((r.yr, r.mnth), 0) + r.size
     assert got == counts
+
+
+def test_assignment_uses_the_kept_model(spark, tmp_dir):
+    d = sf_dir("sf0.01")
+    centres = plans.kmeans_centers(spark, d, f"{tmp_dir}/model").collect()
+    sizes = {r.cluster: r["count"] for r in plans.kmeans_assign(spark, d, f"{tmp_dir}/model").groupBy("cluster").count().collect()}
+    assert sizes == {r.cluster: r.size for r in centres if r.size > 0}

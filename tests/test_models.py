@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import descent, metrics
 from cadence.plans import models as plans
+from cadence.plans.demand import load_clean_hours
 from tests.helpers import assert_matches_sql, sf_dir
 
 
@@ -79,8 +80,6 @@ def test_metric_jobs_match_sql(spark, folder):
 
 def test_models_beat_constant_predictors(spark):
     d = sf_dir("sf0.01")
-    from cadence.plans.demand import load_clean_hours
-
     sd = load_clean_hours(spark, d).agg(F.stddev("cnt")).first()[0]
     tree = plans.tree_classifier_auc(spark, d).first()
     assert tree.auc > 0.8 and tree.train_rows + tree.validation_rows > 0
@@ -120,7 +119,6 @@ def test_descent_without_intercept(spark):
 
 def test_scaling_fitted_on_training_rows(spark):
     from cadence.operators import models as mdl
-    from cadence.plans.demand import load_clean_hours
 
     clean = load_clean_hours(spark, sf_dir("sf0.001"))
     ex = mdl.prepare_examples(clean, fit_on_train_only=True)
@@ -138,3 +136,61 @@ def test_tree_grids_score_every_trial(spark, job, trials, metric, best):
     scores = [row[metric] for row in rows]
     assert len({tuple(row)[:-2] for row in rows}) == trials and np.isfinite(scores).all()
     assert [row[metric] for row in rows if row.is_best] == [best(scores)]
+
+
+def test_grid_of_logistic_models(spark):
+    rows = plans.tune_logistic(spark, sf_dir("sf0.001")).collect()
+    assert len({tuple(row)[:3] for row in rows}) == 60 and all(0 <= row.auc <= 1 for row in rows)
+    assert [row.auc for row in rows if row.is_best] == [max(row.auc for row in rows)]
+
+
+def test_default_logistic_weights(spark):
+    rows = {row.name: row.weight for row in plans.logistic_sgd_weights(spark, sf_dir("sf0.01")).collect()}
+    assert np.isfinite(list(rows.values())).all()
+    # people cycle after work, not at night
+    assert rows["hr=17"] > 0 > rows["hr=3"]
+
+
+def test_feature_sets_of_every_model(spark):
+    rows = plans.compare_feature_sets(spark, sf_dir("sf0.01")).collect()
+    found = {(row.model, row.feature_set): row.value for row in rows}
+    assert len(found) == len(rows) == 5 * len(plans.FEATURE_SETS) and np.isfinite(list(found.values())).all()
+    for row in rows:
+        if row.feature_set == "all":
+            without_hour = found[row.model, "no_hour"]
+            assert without_hour < row.value if row.metric == "auc" else without_hour > row.value
+
+
+def test_left_out_slots_match_a_model_without_them(spark):
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(200, 3)), rng.integers(0, 2, 200).astype(float)
+    used = np.array([1.0, 0.0, 1.0])
+    for loss in (descent.LOGISTIC, descent.SQUARED):
+        model = descent.train(_frame(spark, x, y), [descent.DescentModel(step=0.5, slots=used)], 8, loss)[0]
+        weights, intercept = _numpy_descent(x[:, [0, 2]], y, 0.5, 8, loss)
+        assert np.allclose(model.weights, [weights[0], 0, weights[1]]) and abs(model.intercept - intercept) < 1e-9
+
+
+def test_kept_tree_scores_like_a_new_one(spark, tmp_dir):
+    d = sf_dir("sf0.01")
+    plans.tree_classifier_auc(spark, d, f"{tmp_dir}/tree")
+    kept, new = plans.score_hours(spark, d, f"{tmp_dir}/tree"), plans.score_hours(spark, d)
+    assert sorted(kept.collect()) == sorted(new.collect())
+
+
+def test_backtest_by_month(spark, tmp_dir):
+    d = sf_dir("sf0.01")
+    months = {row.mnth: row for row in plans.demand_backtest(spark, d, f"{tmp_dir}/forest").collect()}
+    clean = load_clean_hours(spark, d)
+    low, high, mean = clean.where("yr = 0").agg(F.min("cnt"), F.max("cnt"), F.avg("cnt")).first()
+    expected = clean.where("yr = 1").groupBy("mnth").agg(
+        F.count("*").alias("rows"), F.avg("cnt").alias("mean_cnt"), F.sqrt(F.avg((F.col("cnt") - mean) ** 2)).alias("baseline")
+    )
+    expected = expected.collect()
+    assert len(expected) == len(months)
+    for row in expected:
+        month = months[int(row.mnth)]
+        assert month.rows == row["rows"] and np.allclose([month.mean_cnt, month.baseline_rmse], [row.mean_cnt, row.baseline])
+        assert low <= month.mean_prediction <= high and month.rmse >= abs(month.mean_prediction - month.mean_cnt) - 1e-9
+    squares = [sum(row["rows"] * row[name] ** 2 for row in months.values()) for name in ("rmse", "baseline_rmse")]
+    assert squares[0] < squares[1]

@@ -63,13 +63,18 @@ def test_approximations_meet_their_bounds(spark):
         assert abs(exact[w] - c) <= 0.0005 * n
 
 
-def test_heavy_hitters_with_small_capacity_against_exact(spark):
+def test_heavy_hitters_with_few_tracked_words_against_exact(spark):
     # A made-up skewed corpus: one word is a third of all tokens.
     texts = ["hot " * 50 + " ".join(f"w{i % 97} x{i}" for i in range(100)) for _ in range(40)]
     lines = _lines(spark, texts).repartition(5)
     exact = {r.word: r["count"] for r in text.word_count(lines).collect()}
     n = sum(exact.values())
-    hitters = {r.word: r.count_estimate for r in text.approx_top_words(lines, support=0.05, capacity=99).collect()}
-    assert "hot" in hitters
+    hitters = {r.word: r.count_estimate for r in text.approx_top_words(lines, support=0.05, tracked=350).collect()}
+    assert {w for w, c in exact.items() if c >= 0.05 * n} <= set(hitters)
     for w, c in hitters.items():
-        assert c <= exact[w] <= c + n / 100
+        assert exact[w] <= c <= exact[w] + n / 100
+
+
+def test_empty_corpus(spark):
+    lines = _lines(spark, ["x"]).limit(0)
+    assert text.token_positions(lines).collect() == text.approx_top_words(lines).collect() == []
