@@ -83,8 +83,8 @@ SELECT * FROM tagged WHERE len(reasons) > 0
 def write_hour_quarantine(spark: SparkSession, data_dir: str, good_path: str, bad_path: str) -> None:
     """Quarantine failing rows and pass the others on, both as Parquet tables."""
     good, bad = cleaning.split_valid_hours(tables.hour_rentals(spark, data_dir))
-    bad.write.mode("overwrite").parquet(bad_path)
-    good.write.mode("overwrite").parquet(good_path)
+    bad.write.parquet(bad_path)
+    good.write.parquet(good_path)
 
 
 def category_range_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,8 @@ def write_parsed_exports(spark: SparkSession, data_dir: str, out_dir: str) -> No
     lines = tables.csv_lines(spark, data_dir)
     for name, parse in [("hour", csv.hour_csv_parse), ("day", csv.day_csv_parse)]:
         good, bad = parse(lines)
-        good.write.mode("overwrite").parquet(f"{out_dir}/{name}_rows")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/{name}_quarantine")
+        good.write.parquet(f"{out_dir}/{name}_rows")
+        bad.write.parquet(f"{out_dir}/{name}_quarantine")
 
 
 def busy_hours_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def write_busy_hours_from_files(spark: SparkSession, data_dir: str, out_dir: str
         busy, f"{out_dir}/busy_hours", tuple_text(F.col("folder"), F.col("dteday"), F.col("avg_cnt"), pairs),
         [F.col("avg_cnt").desc(), F.col("folder"), F.col("dteday")],
     )
-    csv.rejected_lines_per_file(lines).write.mode("overwrite").parquet(f"{out_dir}/rejected_per_file")
+    csv.rejected_lines_per_file(lines).write.parquet(f"{out_dir}/rejected_per_file")
 
 
 BUSY_HOURS_FROM_FILES_SQL = f"""

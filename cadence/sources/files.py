@@ -5,48 +5,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from cadence.functions.validation import DECIMAL_TEXT
 from cadence.schema import DAY_FIELDS, HOUR_FIELDS
-
-
-def export_schema(fields: list[str]) -> StructType:
-    """Two text fields (instant, dteday), then doubles, bound by position."""
-    return StructType(
-        [StructField(f, StringType() if i < 2 else DoubleType()) for i, f in enumerate(fields)]
-    )
+from cadence.sources.csv_lines import quoted_fields
 
 
 def _read_export(spark: SparkSession, path: str, fields: list[str], strict: bool) -> DataFrame:
-    return spark.read.csv(
-        path,
-        schema=export_schema(fields),
-        header=True,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-        quote='"',
-        escape='"',
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
-    )
+    """Records of export files with their file's ``path``, fields bound by position.
+
+    The first line of each file is dropped, whatever it holds.
+    """
+    lines = read_text_lines(spark, path).select("path", "line_no", "text", quoted_fields(F.col("text")).alias("values"))
+    values, header = F.col("values"), F.col("line_no") == 1
+    if strict:
+        numbers = F.forall(F.slice(values, 3, len(fields)), lambda v: v.rlike(DECIMAL_TEXT) | v.isin("NaN", "Infinity", "-Infinity"))
+        fault = F.raise_error(F.concat(F.lit("line does not fit in "), "path", F.lit(": "), F.left("text", F.lit(500))))
+        # as a filter the check runs whichever columns a job uses; one condition keeps it off the headers
+        lines = lines.where(F.when(header, False).when((F.size(values) == len(fields)) & numbers, True).otherwise(fault.cast("boolean")))
+    else:
+        lines = lines.where(~header)
+    typed = [F.get(values, i) if i < 2 else F.get(values, i).try_cast("double") for i in range(len(fields))]
+    return lines.select("path", *(value.alias(name) for name, value in zip(fields, typed)))
 
 
 def read_hour_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Typed hourly records from export files (one header line per file).
+    """Typed hourly records from export files, with the ``path`` of each one's file.
 
-    Fields are bound by position, quotes removed and spaces trimmed. With
-    ``strict`` a value that is not a number fails the read of the columns a job
-    uses; :func:`check_complete` forces every column to be read.
+    A file's first line is dropped. Enclosing quotes and control characters or spaces at the ends are no part of a
+    value. With ``strict`` a line with another number of fields, or with an empty or non-numeric
+    value where a number belongs, fails the read whichever columns a job uses; otherwise such values are null.
     """
     return _read_export(spark, path, HOUR_FIELDS, strict)
 
 
 def read_day_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Typed daily records from export files, read like hourly ones."""
     return _read_export(spark, path, DAY_FIELDS, strict)
 
 
 def check_complete(df: DataFrame) -> int:
-    """Read every column of ``df`` (failing on bad input under a strict read) and
-    return the number of rows with a null in any column."""
+    """Read every column of ``df`` and return the number of rows with a null in any column."""
     any_null = F.lit(False)
     for c in df.columns:
         any_null = any_null | F.col(c).isNull()
@@ -59,7 +58,7 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``(line_id, doc_id, line_no, text)`` in reading order.
+    """Text files as ``(line_id, doc_id, line_no, text, path)`` in reading order.
 
     Files are numbered by path; ``line_id`` orders files, then lines. Lines are read
     like ``spark.read.text`` reads them, large files in blocks by several tasks. A
@@ -82,5 +81,5 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     position = F.col("place") + F.col("shift")
     return lines.join(blocks, ["path", "block"]).select(
-        (F.shiftleft("doc_id", 32) + position).alias("line_id"), "doc_id", (position + 1).alias("line_no"), "text"
+        (F.shiftleft("doc_id", 32) + position).alias("line_id"), "doc_id", (position + 1).alias("line_no"), "text", "path"
     )

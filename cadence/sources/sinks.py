@@ -25,23 +25,21 @@ def pairs_text(c: Column) -> Column:
 
 
 def write_ordered_text(df: DataFrame, path: str, line: Column, order: list[Column]) -> None:
-    """Write one text line per row, globally ordered by ``order``.
+    """Write one text line per row to the new folder ``path``, globally ordered by ``order``.
 
     ``orderBy`` range-partitions the rows, so each output file holds one
     contiguous slice of the order and files read in name order give the whole
     order; no single task sorts everything.
     """
-    df.orderBy(*order).select(line.alias("value")).write.mode("overwrite").text(path)
+    df.orderBy(*order).select(line.alias("value")).write.text(path)
 
 
 def write_keyed_table(
     df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None
 ) -> None:
-    """Write a table clustered by its key: rows are hash-partitioned on the key and
+    """Write a table to the new folder ``path``, clustered by its key: rows are hash-partitioned on the key and
     sorted within files, so later key lookups and merges read few row groups."""
-    writer = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys).write.mode(
-        "overwrite"
-    )
+    writer = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

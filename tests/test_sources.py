@@ -31,9 +31,18 @@ def test_strict_read_fails_on_bad_number(spark, tmp_dir):
     _write(os.path.join(tmp_dir, "bad.csv"), [HEADER, "1,2011-01-01,1,0,1,0,0,6,0,1,0.24,0.2879,0.81,0,3,13,zz"])
     with pytest.raises((Py4JJavaError, PySparkException)):
         files.check_complete(files.read_hour_csv(spark, tmp_dir))
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        files.read_hour_csv(spark, tmp_dir).select("instant").collect()
     assert files.check_complete(files.read_hour_csv(spark, tmp_dir, strict=False)) == 1
 
 
+@pytest.mark.parametrize("end", [",16,17", ",", ",1d", ""])
+def test_strict_read_fails_on_misfit_line(spark, tmp_dir, end):
+    _write(os.path.join(tmp_dir, "bad.csv"), ["", "1,2011-01-01,1,0,1,0,0,6,0,1,0.24,NaN,0.81,0,3,13,16", "2,2011-01-01,1,0,1,1,0,6,0,1,0.24,0.3,0.81,0,3,13" + end])
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        files.read_hour_csv(spark, tmp_dir).count()
+
+
 def test_text_files_keep_line_order(spark, tmp_dir):
     _write(os.path.join(tmp_dir, "t1.txt"), ["Red  fish red", "", "fish, \t red\t"])
     lines = files.read_text_lines(spark, tmp_dir)
