@@ -104,7 +104,8 @@ def _arrays(column: pa.ListArray) -> list[np.ndarray]:
 
 def forest(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
     """Rows (a, b) that connect all that pairs of ``left`` and ``right`` within the radius connect."""
-    near = np.bitwise_count(left[:, None] ^ right) <= radius
+    # unsigned, as the bit count of a negative number is that of its absolute value
+    near = np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= radius
     if not near.any():
         return np.empty((0, 2), np.int64)
     i, j = np.nonzero(near)
