@@ -21,6 +21,11 @@ from cadence.llm.text import batches, saved, texts
 LENGTH = 1024
 #: Pieces that one task packs together, about.
 GROUP_PIECES = 50_000
+#: Sequences of one full piece are numbered from here on, above those of all groups.
+FULL_SEQUENCES = 1 << 62
+
+#: Blanks in a row that only the tokenizer itself encodes.
+LONG_BLANK = 10_000
 
 #: How byte-level BPE vocabularies of this kind cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +36,8 @@ def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
 
     Such a vocabulary numbers its tokens in the order of the merges, which is all that tiktoken
     needs to give the same ids in a fraction of the time. Texts that hold one of the
-    tokenizer's special strings go through the tokenizer itself.
+    tokenizer's special strings go through the tokenizer itself, and so do those with a long run of
+    blanks, on which tiktoken's search goes back step by step until its stack overflows.
     """
     library = Tokenizer.from_str(tokenizer)
     vocabulary = json.loads(tokenizer)["model"]["vocab"]
@@ -40,7 +46,7 @@ def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
     shown = dict(zip(map(chr, plain), plain)) | dict(zip(map(chr, range(256, 324)), sorted({*range(256)} - {*plain})))
     ranks = {bytes(map(shown.__getitem__, token)): number for token, number in vocabulary.items() if token not in special}
     fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    found = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
+    found = re.compile("|".join([*map(re.escape, special), rf"\s{{{LONG_BLANK}}}"])).search
 
     def ids(text: str) -> np.ndarray:
         return np.array(library.encode(text, add_special_tokens=False).ids if found(text) else fast.encode_ordinary(text), "<u4")
@@ -113,22 +119,24 @@ def packed(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, group_pie
     ``ids_crc32`` the checksum of its ids as little-endian 32-bit numbers. Repeated rows are packed
     as often as they come.
 
-    A full piece fills a sequence. All pieces are dealt at random, by a hash, into groups
-    of about ``group_pieces``, however long or frequent a document is; each group is packed by first-fit
-    decreasing. With so many pieces the small ones fill the gaps that the large ones leave.
+    A full piece is a sequence of its own. All others are dealt at random into groups
+    of about ``group_pieces``, by a hash of their number in the table of pieces, so copies of a row spread too; each
+    group is packed by first-fit decreasing. With so many pieces the small ones fill the gaps that the large ones leave.
     """
-    cuts = saved(pieces(docs, tokenizer_file, length), "pieces")
-    groups = max(1, round(cuts.count() / group_pieces))
+    cuts = saved(pieces(docs, tokenizer_file, length), "pieces").withColumn("number", F.monotonically_increasing_id())
+    full, rest = cuts.where(F.col("length") == length), cuts.where(F.col("length") < length)
+    groups = max(1, round(rest.count() / group_pieces))
 
     def fitted(group: pa.Table) -> pa.Table:
         number = group["group"][0].as_py()
-        group = group.drop(["group"]).sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        group = group.sort_by([("length", "descending"), ("number", "ascending")]).drop(["group", "number"])
         bins, offsets = first_fit(group["length"].to_pylist(), length)
         return group.append_column("sequence_id", pa.array(np.array(bins, np.int64) + (number << 32))).append_column("offset", pa.array(offsets, pa.int64()))
 
-    kind = T.StructType([*cuts.schema.fields]).add("sequence_id", "long").add("offset", "long")
-    dealt = cuts.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(fitted, kind)
+    kind = T.StructType(cuts.schema.fields[:-1]).add("sequence_id", "long").add("offset", "long")
+    dealt = rest.withColumn("group", F.pmod(F.xxhash64("number"), F.lit(groups)))
+    alone = full.select(*kind.names[:-2], (F.col("number") + FULL_SEQUENCES).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return alone.union(dealt.groupBy("group").applyInArrow(fitted, kind))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
