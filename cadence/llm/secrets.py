@@ -6,7 +6,8 @@ import hashlib
 import random
 import re
 import string
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import groupby
 
@@ -25,7 +26,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Documents whose lines the model is trained on, at most, and lines taken from them.
+#: Documents whose lines the model is trained on, about, and lines taken from them at most.
 TRAINING_ROWS = 400
 TRAINING_LINES = 2000
 #: Of longer documents only lines from this many leading characters are used for training.
@@ -48,13 +49,18 @@ def pattern_spans(text: str) -> list[Span]:
 
 def values(text: str, spans: list[Span]) -> list[tuple[int, int]]:
     """Where the secret values themselves are: of an assignment what follows the name. Overlapping ones are merged."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted((ASSIGN.match(text, a).start(2) if kind == "assign" else a, b) for a, b, kind in spans):
-        if merged and start < merged[-1][1]:
-            before = merged.pop()
+    return merged((ASSIGN.match(text, a).start(2) if kind == "assign" else a, b) for a, b, kind in spans)
+
+
+def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, overlapping ones as one."""
+    apart: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if apart and start < apart[-1][1]:
+            before = apart.pop()
             start, end = before[0], max(end, before[1])
-        merged.append((start, end))
-    return merged
+        apart.append((start, end))
+    return apart
 
 
 def listed(spans: list[Span]) -> str:
@@ -75,7 +81,7 @@ def shape(word: str) -> str:
             return "a"
         if word[0].isupper() and word[1:].islower():
             return "Aa"
-    kinds = ["9" if x.isdigit() else "A" if x.isupper() else "a" if x.isalpha() else x for x in word[:200]]
+    kinds = ["9" if x.isdigit() else "A" if x.isupper() else "a" if x.isalpha() else x for x in word]
     return "".join(kind for kind, _ in groupby(kinds))
 
 
@@ -313,9 +319,9 @@ def _total(scores: np.ndarray, axis: int) -> np.ndarray:
 
 
 def trained_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """A model trained on lines of the first ``rows`` rows of ``docs``, at most ``TRAINING_LINES`` lines."""
-    lang = "lang" if "lang" in docs.columns else "cast(null as string) lang"
-    return train(examples([tuple(row) for row in docs.limit(rows).selectExpr(f"left(text, {TRAINING_CHARS})", lang).collect()]))
+    """A model trained on lines of about ``rows`` rows drawn from all of ``docs``, at most ``TRAINING_LINES`` lines."""
+    drawn = _with_lang(docs).sample(min(1.0, rows / max(1, docs.count())), seed=7)
+    return train(examples([tuple(row) for row in drawn.selectExpr(f"left(text, {TRAINING_CHARS})", "lang").collect()]))
 
 
 # Search
@@ -331,7 +337,8 @@ def learned_spans(text: str, model: Model, lang: str | None, known: list[Span])
         return []
     spans: list[Span] = []
     file = file_features(text, lang)
-    taken = sorted((start, end) for start, end, _ in known)
+    taken = merged((start, end) for start, end, _ in known)
+    ends = [end for _, end in taken]
     at = 0
     for line in text.split("\n"):
         found = list(TOKEN.finditer(line))
@@ -347,7 +354,13 @@ def learned_spans(text: str, model: Model, lang: str | None, known: list[Span])
                 if m:
                     end = m.end()
         at += len(line) + 1
-    return [span for span in spans if all(end <= span[0] or span[1] <= start for start, end in taken)]
+
+    def free(start: int, end: int) -> bool:
+        # the first known one that ends behind the start is the only one to look at
+        k = bisect_left(ends, start + 1)
+        return k == len(taken) or end <= taken[k][0]
+
+    return [span for span in spans if free(*span[:2])]
 
 
 def found_secrets(docs: DataFrame, model: Model | None = None) -> DataFrame:
@@ -398,12 +411,12 @@ def redacted(docs: DataFrame, model: Model | None = None, mark: str = "[secret]"
             return text
         known = pattern_spans(text)
         spans = known + learned_spans(text, model, lang, known)
-        for start, end in reversed(values(text, spans)):
-            text = text[:start] + mark + text[end:]
-        return text
+        places = values(text, spans)
+        starts, ends = [start for start, _ in places], [end for _, end in places]
+        return mark.join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
 
     def cleaned(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in batches(source):
             columns = batch.columns
             langs = columns[lang].to_pylist() if lang is not None else [None] * len(batch)
             found = list(map(clean, columns[at].to_pylist(), langs))
