@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
@@ -21,7 +22,8 @@ ANCHOR = 10
 #: Rows of the sketch, and the bits of a cell's place in one of its blocks.
 ROWS = 2
 BLOCK = 16
-#: The sketch has at most this many cells in each row; sent to the tasks it is a bit for each.
+#: A sketch has at most this many cells in each row; sent to the tasks it is a bit for each. More text than it can
+#: tell apart is worked through in ranges of anchors, each with a sketch of its own.
 MOST_CELLS = 1 << 29
 #: Text hashed at a time.
 BATCH_BYTES = 6_000_000
@@ -91,8 +93,14 @@ def cells(anchor: np.ndarray, row: int, bits: int) -> np.ndarray:
     return mixed >> np.uint64(64 - bits)
 
 
-def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
-    """The merged count-min sketch of all documents, as a bit for each cell that counted two or more.
+def in_range(anchor: np.ndarray, place: int, ranges: int) -> np.ndarray:
+    """Which anchors belong to this range. The cells come from other bits of the hash, so they fill evenly."""
+    return anchor % np.uint64(ranges) == np.uint64(place)
+
+
+def repeated_cells(docs: DataFrame, window: int, bits: int, place: int = 0, ranges: int = 1) -> np.ndarray:
+    """The merged count-min sketch of all documents, as a bit for each cell that counted two or more,
+    over the anchors of one range.
 
     Every task counts the anchors of its own documents and passes on the cells that it hit, by blocks; the
     blocks of all tasks are added up in as many tasks.
@@ -100,8 +108,9 @@ def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
 
     def counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(source, BATCH_BYTES):
-            _, _, anchor, place, _, _ = windows(batch.column(0), window)
-            anchor = anchor[np.flatnonzero(np.diff(place, prepend=-1))]
+            _, _, anchor, at, _, _ = windows(batch.column(0), window)
+            anchor = anchor[np.flatnonzero(np.diff(at, prepend=-1))]
+            anchor = anchor[in_range(anchor, place, ranges)]
             for row in range(ROWS):
                 cell, count = np.unique(cells(anchor, row, bits), return_counts=True)
                 block = (cell >> np.uint64(BLOCK)).astype(np.int32)
@@ -132,76 +141,104 @@ def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
     return sketch.reshape(ROWS, -1)
 
 
-def earlier_copies(ids: np.ndarray, start: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def earlier_copies(documents: np.ndarray, start: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Masks over windows: those to look for elsewhere, one for each hash, and those that occur earlier in this batch."""
-    order = np.lexsort((start, ids, second, first))
-    ids, start, first, second = ids[order], start[order], first[order], second[order]
+    order = np.lexsort((start, documents, second, first))
+    documents, start, first, second = documents[order], start[order], first[order], second[order]
     new = np.ones(len(order), bool)
     new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
     head = np.flatnonzero(new)[np.cumsum(new) - 1]
     lead, known = np.zeros((2, len(order)), bool)
     lead[order] = new
-    known[order] = (ids != ids[head]) | (start != start[head])
+    known[order] = (documents != documents[head]) | (start != start[head])
     return lead, known
 
 
-def removals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``(doc_id, starts, counts)``: where a document has runs of windows whose words occur earlier, in a
+def removals(docs: DataFrame, window: int = WINDOW, most_cells: int = MOST_CELLS) -> DataFrame:
+    """``(doc_id, version, starts, counts)``: where a document has runs of windows whose words occur earlier, in a
     document of a smaller id or before in the same one. Documents without any have no row.
 
     The first pass over the texts fills a count-min sketch, which never counts too little. The second looks
     every window up there and passes on those that may be repeated, to be grouped exactly by 128-bit
     hashes. Of equal windows in a batch only the earliest is passed on, the others are known to be
     repeats; so a passage that many documents share makes no large group.
+
+    A sketch has a cell for every 6 to 12 bytes of text, three or more for each anchor, so few windows that
+    don't repeat get through. Where that takes more than ``most_cells``, both passes run once for each of several ranges
+    of anchors: equal windows have equal anchors, so each range finds its own repeats.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # a cell for every 6 to 12 bytes is three or more for each anchor
-    bits = min(max((size // 12).bit_length(), BLOCK), MOST_CELLS.bit_length() - 1)
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, bits))
+    bits = max((size // 12).bit_length(), BLOCK)
+    ranges = max(1, (1 << bits) // most_cells)
+    bits = max(BLOCK, bits - (ranges - 1).bit_length())
+    rows = docs.select(F.col("doc_id").cast("long"), "text", version().alias("version")).where("doc_id is not null")
+    found = [candidates(rows, window, bits, place, ranges) for place in range(ranges)]
+    rank = F.rank().over(Window.partitionBy("h1", "h2").orderBy("doc_id", "version", "start"))
+    repeats = reduce(DataFrame.union, found).withColumn("place", rank).where("place > 1 or count > 0")
+    return repeats.groupBy("doc_id", "version").agg(
+        F.collect_list(F.col("start").cast("int")).alias("starts"), F.collect_list(F.greatest("count", F.lit(1)).cast("int")).alias("counts")
+    )
+
+
+def version() -> Column:
+    """Tells apart texts that share an id."""
+    return F.hash("text").cast("long").alias("version")
+
 
-    def candidates(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def candidates(rows: DataFrame, window: int, bits: int, place: int, ranges: int) -> DataFrame:
+    """``(doc_id, version, start, count, h1, h2)``: windows of one range of anchors that may be repeated, with ``count`` 0, and runs of
+    ``count`` windows that are known to be."""
+    sketch = rows.sparkSession.sparkContext.broadcast(repeated_cells(rows, window, bits, place, ranges))
+
+    def searched(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = sketch.value
         for batch in batches(source, BATCH_BYTES):
             first, second, anchor, _, row, start = windows(batch.column(1), window)
-            found = np.ones(len(anchor), bool)
+            found = in_range(anchor, place, ranges)
             for k in range(ROWS):
                 cell = cells(anchor, k, bits)
                 found &= (seen[k][cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            ids, start = batch.column(0).to_numpy(zero_copy_only=False)[row[found]], start[found]
+            row, start = row[found], start[found]
             first, second = first[found].view(np.int64), second[found].view(np.int64)
-            lead, known = earlier_copies(ids, start, first, second)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[lead], start[lead], np.zeros(lead.sum(), int), first[lead], second[lead]))], names)
+            ids, versions = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "version"))
+            lead, known = earlier_copies(document_order(ids, versions)[row], start, first, second)
+            at = row[lead]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[at], versions[at], start[lead], np.zeros(len(at), int), first[lead], second[lead]))], names)
             # those known to be repeats, as runs of neighbours; keys of their own keep them apart
-            order = np.lexsort((start[known], ids[known]))
-            ids, start, first, second = (x[known][order] for x in (ids, start, first, second))
-            cut = np.flatnonzero((np.diff(ids, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
-            cut = cut if len(cut) == 0 or cut[0] == 0 else np.append(0, cut)
-            count = np.diff(np.append(cut, len(ids)))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[cut], start[cut], count, ~first[cut] ^ ids[cut], second[cut] ^ start[cut]))], names)
-
-    names = ["doc_id", "start", "count", "h1", "h2"]
-    rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    rows = rows.mapInArrow(candidates, ", ".join(f"{name} long" for name in names))
-    place = F.rank().over(Window.partitionBy("h1", "h2").orderBy("doc_id", "start"))
-    repeats = rows.withColumn("place", place).where("place > 1 or count > 0")
-    return repeats.groupBy("doc_id").agg(
-        F.collect_list(F.col("start").cast("int")).alias("starts"), F.collect_list(F.greatest("count", F.lit(1)).cast("int")).alias("counts")
-    )
+            order = np.lexsort((start[known], row[known]))
+            row, start, first, second = (x[known][order] for x in (row, start, first, second))
+            cut = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
+            count, at = np.diff(np.append(cut, len(row))), row[cut]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[at], versions[at], start[cut], count, ~first[cut] ^ ids[at], second[cut] ^ start[cut]))], names)
+
+    names = ["doc_id", "version", "start", "count", "h1", "h2"]
+    found = rows.mapInArrow(searched, ", ".join(f"{name} long" for name in names))
+    return saved(found, "repeat-candidates") if ranges > 1 else found
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def document_order(ids: np.ndarray, versions: np.ndarray) -> np.ndarray:
+    """The place of each row's document among those of its batch, by id and version; equal rows share it."""
+    order = np.lexsort((versions, ids))
+    new = (np.diff(ids[order], prepend=ids[order][:1]) != 0) | (np.diff(versions[order], prepend=versions[order][:1]) != 0)
+    places = np.empty(len(ids), np.int64)
+    places[order] = np.cumsum(new)
+    return places
+
+
+def without_repeats(docs: DataFrame, window: int = WINDOW, most_cells: int = MOST_CELLS) -> DataFrame:
     """Return ``(doc_id, n_words, n_removed, text)``: each document's words, less those in any ``window``
     consecutive words that occur earlier, joined by single spaces.
 
     ``docs`` needs ``doc_id``, an integer, and ``text``. Earlier means in a document of a smaller id, or before in the
     same one, as the texts were given. A null text has no words. Exact copies of a row, id included, don't count as
-    repeats of each other; documents without an id are left whole and serve as nobody's earlier copy.
+    repeats of each other. Texts that share an id are documents of their own, in the order of a hash. Documents without an id
+    are left whole and serve as nobody's earlier copy.
     """
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in batches(source):
             n_words, n_removed, left = [], [], []
-            for text, starts, counts in zip(texts(batch.column(1)), batch.column(2), batch.column(3)):
+            for text, starts, counts in zip(texts(batch.column("text")), batch.column("starts"), batch.column("counts")):
                 words = text.encode().split()
                 n_words.append(len(words))
                 if starts.is_valid:
@@ -213,13 +250,13 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 n_removed.append(n_words[-1] - len(words))
                 left.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())],
+                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "text"],
             )
 
     kind = T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("n_words", "long").add("n_removed", "long").add("text", "string")
-    found = saved(removals(docs, window), "repeated-passages")
-    return docs.select("doc_id", "text").join(found, "doc_id", "left").mapInArrow(cut, kind)
+    found = saved(removals(docs, window, most_cells), "repeated-passages")
+    return docs.select("doc_id", "text", version()).join(found, ["doc_id", "version"], "left").mapInArrow(cut, kind)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
