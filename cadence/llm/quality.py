@@ -28,6 +28,8 @@ RULES: dict[str, Callable[[Measures], Column]] = {
     "shouting": lambda m: 2 * m["n_capitals"] > m["word_chars"],
 }
 BASE = ("too short", "repeats itself")
+#: Measures that every document gets, whatever rejects it.
+RETURNED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -69,7 +71,7 @@ def repeated_words(tokens: Column, width: int = WINDOW) -> Column:
 def measures(text: Column, tokens: Column) -> dict[str, Column]:
     """All that the rules look at, as expressions over a text that isn't null and its words."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, BLANKS, "")) > 0)
-    return {
+    counts = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.regexp_replace(text, BLANKS, "")),
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")),
@@ -78,6 +80,7 @@ def measures(text: Column, tokens: Column) -> dict[str, Column]:
         "n_lines": F.size(lines),
         "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
     }
+    return {name: count.cast("long") for name, count in counts.items()}
 
 
 def cascade(order: list[str], values: Measures) -> Column:
@@ -126,14 +129,18 @@ def measured(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """
     order = [name for name in ranked_rules(docs, sample_rows) if name not in BASE]
     rows = tokenized(docs, "doc_id")
-    rows = rows.select("doc_id", *(value.cast("long").alias(name) for name, value in measures(rows["text"], rows["words"]).items()))
-    values = {name: F.col(name) for name in rows.columns[1:]}
+    known = measures(rows["text"], rows["words"])
+    rows = rows.select("doc_id", "text", *(known[name].alias(name) for name in RETURNED))
+    # the other measures stay expressions inside the cascade, so only texts that reach their rules pay for them
+    values = known | {name: F.col(name) for name in RETURNED}
     failed = RULES[BASE[0]](values) | RULES[BASE[1]](values)
-    return rows.select(*rows.columns[:6], failed.alias("base_failed"), (~failed & cascade(order, values)).alias("kept"))
+    kept = F.when(failed, False).otherwise(cascade(order, values))
+    return rows.select("doc_id", *RETURNED, failed.alias("base_failed"), kept.alias("kept"))
 
 
 def good_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with all their columns.
+    """The rows of ``docs`` that no rule rejects, with all their columns. Null and empty texts are too short and go;
+    repeated rows are judged alike.
 
     Each measure is computed only for documents that got past the rules before it.
     """
