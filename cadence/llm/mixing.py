@@ -57,18 +57,45 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOS
     Thresholds come from histograms: sizes summed by source and leading hash bits show the bucket in
     which the budget ends, then only that bucket is counted by its next bits. Documents are
     never sorted. The last bucket, in practice one document, is taken if that comes nearer to the
-    target. The hash depends on ``doc_id`` alone, so reruns agree; rows with equal ids are taken together.
+    target. The hash depends on ``doc_id`` alone, or on the text of rows without one, so reruns agree; rows with equal
+    ids are taken together.
+    """
+    sized = saved(docs.select("doc_id", "source", word_count().alias("size"), document_hash().alias("hash")), "document-sizes")
+    ends, level = thresholds(sized, weights, most)
+    taken = F.col("size") * times(level, F.col("hash"))
+    return sized.select("*", source_key()).join(ends, "key").select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+
+
+def word_count() -> Column:
+    return F.size(words(F.col("text"))).cast("long")
+
+
+def document_hash() -> Column:
+    """A hash of the document's id, or of its text if it has none."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+
+
+def source_key() -> Column:
+    """The source in a form that joins null to null."""
+    return F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")).alias("key")
+
+
+def times(level: int, hashed: Column) -> Column:
+    """How often a document with this hash is taken whole, by its source's threshold."""
+    own = F.shiftrightunsigned(hashed, 64 - BITS * (level + 1))
+    below = (own < F.col("prefix")) | ((own == F.col("prefix")) & F.col("last"))
+    return F.col("whole") + below.cast("long")
+
+
+def thresholds(sized: DataFrame, weights: tuple[int, ...], most: int) -> tuple[DataFrame, int]:
+    """A row for each source with its threshold, and the histogram level that the thresholds reach.
+
+    ``sized`` is a written table of ``source``, ``size`` and ``hash``.
     """
-    sized = saved(
-        docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), F.xxhash64("doc_id").alias("hash")),
-        "document-sizes",
-    )
     goals = saved(targets(sized, weights, most), "source-targets")
     whole = F.coalesce(F.least(F.floor(F.try_divide("target", "source_size")), F.lit(most)).cast("long"), F.lit(0))
-    # the source in a form that joins null to null
-    key = F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")).alias("key")
     ends = goals.select(
-        key,
+        source_key(),
         "source_size",
         "target",
         whole.alias("whole"),
@@ -76,16 +103,13 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOS
         F.lit(0).cast("long").alias("prefix"),
         F.lit(None).cast("boolean").alias("last"),
     )
-    rows = sized.select("*", key)
+    rows = sized.select("*", source_key())
     for level in range(LEVELS):
         ends = saved(_refined(rows, ends, level), "thresholds")
         if ends.where("documents > 1").isEmpty() or level == LEVELS - 1:
             break
         ends = ends.drop("documents")
-    own = F.shiftrightunsigned("hash", 64 - BITS * (level + 1))
-    below = (own < F.col("prefix")) | ((own == F.col("prefix")) & F.col("last"))
-    taken = F.col("size") * (F.col("whole") + below.cast("long"))
-    return rows.join(ends, "key").select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+    return ends, level
 
 
 def _refined(rows: DataFrame, ends: DataFrame, level: int) -> DataFrame:
@@ -121,16 +145,17 @@ def _refined(rows: DataFrame, ends: DataFrame, level: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOST_REPEATS) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as it takes it."""
-    times = (
-        mixed(docs, weights, most)
-        .where("taken > 0")
-        .groupBy(F.col("doc_id").alias("taken id"), F.col("source").alias("taken source"))
-        .agg(F.max(F.expr("taken div size")).cast("int").alias("times"))
-    )
-    same = docs["doc_id"].eqNullSafe(times["taken id"]) & docs["source"].eqNullSafe(times["taken source"])
-    taken = docs.join(times, same).withColumn("copy number", F.explode(F.sequence(F.lit(1), "times")))
-    return taken.select(*docs.columns)
+    """The rows of ``docs`` that the mix takes, each as often as it takes it. Documents without words are never taken.
+
+    Only the thresholds, one row for each source, are joined to the texts, which stay where they were
+    read as long as Spark finds that table small enough to send around.
+    """
+    sized = saved(docs.select("source", word_count().alias("size"), document_hash().alias("hash")), "document-sizes")
+    ends, level = thresholds(sized, weights, most)
+    # packed into one column, so that names can't clash
+    rows = docs.select(F.struct(*docs.columns).alias("row"), source_key(), document_hash().alias("hash"), F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("worded"))
+    taken = rows.where("worded").join(ends, "key").select("row", times(level, F.col("hash")).alias("times")).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
