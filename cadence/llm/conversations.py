@@ -43,9 +43,12 @@ def whole_conversations(turns: DataFrame) -> DataFrame:
 
 
 def rendered(turn: Column) -> Column:
-    """A turn between its markers; markers inside its text are broken up so that they can't pass for real ones."""
-    text = F.replace(F.coalesce(turn["text"], F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
-    return F.concat(F.lit(START), F.coalesce(turn["role"], F.lit("unknown")), F.lit("\n"), text, F.lit(END + "\n"))
+    """A turn between its markers; markers inside its role or text, and line ends inside its role, are
+    broken up so that they can't pass for real ones."""
+    role, text = (
+        F.replace(F.coalesce(turn[name], F.lit(empty)), F.lit("<|im_"), F.lit("<| im_")) for name, empty in (("role", "unknown"), ("text", ""))
+    )
+    return F.concat(F.lit(START), F.replace(role, F.lit("\n"), F.lit(" ")), F.lit("\n"), text, F.lit(END + "\n"))
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
