@@ -142,7 +142,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int
     asked = queries.distinct().select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.size("embedding").alias("length"), F.lit(True).alias("query"), "vec_id", "embedding"
     )
-    rows = points.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "length", "query", "embedding", "vec_id")
+    rows = points.union(asked).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "length", "query", "embedding", "vec_id")
 
     def searched(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts, index = None, [], None
