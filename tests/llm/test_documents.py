@@ -74,6 +74,23 @@ def test_packing_holds_each_id_once(docs):
     assert packing.packed(docs.limit(0), path).count() == 0
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \n\t\u3000"])
+def test_long_blank_runs_are_encoded(blank):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    encode, library = packing.encoder(tokenizer), Tokenizer.from_str(tokenizer)
+    for count in (packing.LONG_BLANK - 1, 2_000_000):
+        text = "a word" + (blank * count)[:count] + "and more"
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_copies_of_a_row_spread_over_groups(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, "the same few words")] * 400, "doc_id long, text string")
+    rows = packing.packed(docs, path, length=64, group_pieces=40).collect()
+    assert len(rows) == 400 and len({row.sequence_id >> 32 for row in rows}) > 5
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     lengths = sorted(np.random.default_rng(3).integers(1, 100, 500).tolist(), reverse=True)
     room, expected = [], []
@@ -114,11 +131,13 @@ def test_links_of_random_fingerprints(spark):
     draw = np.random.default_rng(5)
     bits = draw.integers(-(2**63), 2**63, 300)
     for _ in range(4):
-        bits = np.append(bits, bits[draw.integers(0, len(bits), 150)] ^ (np.int64(1) << draw.integers(0, 63, 150)))
-    bits = np.unique(bits)
+        bits = np.append(bits, bits[draw.integers(0, len(bits), 150)] ^ (np.int64(1) << draw.integers(0, 64, 150)))
+    # neighbours of one fingerprint in each of the 64 bits, its complement, and one two bits away
+    more = [0x0123456789ABCDEF ^ (1 << bit) for bit in range(64)] + [0xFEDCBA9876543210, 0x0123456789ABCDEF ^ (1 << 63) ^ 1]
+    bits = np.unique(np.append(bits, np.array(more, np.uint64).view(np.int64)))
     links = simhash.near_links(spark.createDataFrame([(int(x),) for x in bits], "bits long"))
     found = {row.node: row.root for row in components(links).collect()}
-    near = np.bitwise_count(bits[:, None] ^ bits) <= 3
+    near = np.array([[((a ^ b) & (2**64 - 1)).bit_count() <= 3 for b in bits.tolist()] for a in bits.tolist()])
     label = np.arange(len(bits))
     while (new := np.where(near, label, len(bits)).min(axis=1)).tolist() != label.tolist():
         label = new
@@ -154,9 +173,9 @@ def plain_removal(texts, window):
     return {k: (len(w), len(removed[k]), " ".join(x for i, x in enumerate(w) if i not in removed[k])) for k, w in words.items()}
 
 
-@pytest.mark.parametrize("window", [20, 5])
-def test_repeated_passages_equal_plain_search(docs, window):
-    found = by_id(passages.without_repeats(docs, window))
+@pytest.mark.parametrize("window,most_cells", [(20, passages.MOST_CELLS), (5, passages.MOST_CELLS), (20, 1 << 14)])
+def test_repeated_passages_equal_plain_search(docs, window, most_cells):
+    found = by_id(passages.without_repeats(docs, window, most_cells))
     assert {k: tuple(row)[1:] for k, row in found.items()} == plain_removal(TEXTS, window)
 
 
@@ -165,6 +184,19 @@ def test_repeated_passages_of_odd_tables(spark, docs):
     found = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((row.doc_id or 0, row.n_removed) for row in found) == [(0, 0), (5, 0), (5, 0), (6, 45)]
     assert passages.without_repeats(docs.limit(0)).count() == 0
+    rows = [(5, SHARED), (5, "short"), (5, SHARED + " more"), (4, "x " + SHARED)]
+    found = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.n_words, row.n_removed) for row in found) == [(4, 46, 0), (5, 1, 0), (5, 45, 45), (5, 46, 45)]
+
+
+def test_sketch_stays_useful_as_texts_grow(spark):
+    """Of texts without repeats few windows get past the sketch, however little of them fits into one."""
+    for size in (1, 4):
+        words = [" ".join(f"w{k}x{i}" for i in range(2000)) for k in range(20 * size)]
+        docs = spark.createDataFrame([(k, text, 0) for k, text in enumerate(words)], "doc_id long, text string, version long")
+        bits, ranges = 16, size
+        passed = sum(passages.candidates(docs, 20, bits, place, ranges).count() for place in range(ranges))
+        assert passed < 0.1 * 2000 * len(words)
 
 
 def plain_quality(text):
