@@ -17,16 +17,26 @@ NON_BLANK = r"[^\x00-\x20]"
 EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
-def word_tokens(text: Column) -> Column:
-    """The kept tokens of a line, in order, as an array of strings.
+def lower_case(text: Column) -> Column:
+    """The text in lower case by the full Unicode mapping, whatever the machine's locale.
 
-    ``lower`` applies the full Unicode case mapping of the root locale, so the
-    result does not depend on the machine's locale.
+    Only under a Unicode collation does ``lower`` leave the locale aside; the result has the
+    usual collation again, so words are grouped and ordered by code point.
     """
-    pieces = F.split(F.lower(text), " ", -1)
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def word_tokens(text: Column) -> Column:
+    """The kept tokens of a line, in order, as an array of strings."""
+    pieces = F.split(lower_case(text), " ", -1)
     return F.filter(pieces, lambda t: t.rlike(NON_BLANK))
 
 
+def plain_words(text: Column) -> Column:
+    """The runs of letters, marks and numbers of a line in lower case: words without punctuation."""
+    return F.regexp_extract_all(lower_case(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
 def trim_controls(token: Column) -> Column:
     """Strip characters up to U+0020 from both ends (a no-break space stays)."""
     return F.regexp_replace(token, EDGE_CONTROLS, "")

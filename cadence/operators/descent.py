@@ -150,9 +150,14 @@ def train(
     """Run ``iterations`` steps for all ``models`` together, one pass each.
 
     ``data`` holds ``features`` (array of doubles), the label and the sampling
-    bucket, and should be persisted by the caller.
+    bucket, and should be persisted by the caller. Without rows all models stay as they are.
     """
-    width = len(data.select(features_col).first()[0])
+    first = data.select(features_col).first()
+    if first is None:
+        for m in models:
+            m.history = {t: (m.weights, m.intercept) for t in record_at or ()}
+        return models
+    width = len(first[0])
     for m in models:
         m.weights = np.zeros(width) if m.weights is None else np.asarray(m.weights, dtype=float)
     rows = data.select(features_col, label_col, BUCKET_COL)
@@ -226,13 +231,13 @@ def _stats_task(features_col: str, label_col: str):
 
 
 def least_squares_stats(
-    data: DataFrame, features_col: str = "features", label_col: str = "label", n_buckets: int = N_BUCKETS
+    data: DataFrame, features_col: str = "features", label_col: str = "label", n_buckets: int = N_BUCKETS, slots: int = 0
 ) -> LeastSquaresStats:
     """One pass: X1'X1, X1'y, counts and y'y per sampling bucket.
 
     Each task emits at most one row per bucket; Spark sums them per bucket, so
     the driver receives ``n_buckets`` rows of (slots+1)^2 numbers whatever the
-    size of the data.
+    size of the data. Without rows all statistics are zero, for ``slots`` inputs.
     """
     parts = data.select(features_col, label_col, BUCKET_COL).mapInArrow(
         _stats_task(features_col, label_col),
@@ -244,9 +249,7 @@ def least_squares_stats(
         F.sum("n").alias("n"),
         F.sum("yy").alias("yy"),
     ).collect()
-    if not rows:
-        raise ValueError("no rows to fit")
-    d = len(rows[0]["xy"])
+    d = len(rows[0]["xy"]) if rows else slots + 1
     gram = np.zeros((n_buckets, d, d))
     xy = np.zeros((n_buckets, d))
     n = np.zeros(n_buckets)

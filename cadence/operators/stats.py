@@ -7,6 +7,9 @@ table is scanned once however many columns are profiled.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,34 +84,41 @@ def grouped_summary(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
     return _inline(wide, keys, structs)
 
 
-def correlation_pairs(df: DataFrame, columns: list[str], around: dict[str, float] | None = None) -> DataFrame:
+def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation for every unordered pair of ``columns``: one row per
     pair, ``column_a`` before ``column_b`` in the given order; null when either
     column has only one value.
 
-    One pass of plain sums gives all pairs. ``around`` names a rough middle for
-    columns whose values lie far from zero compared with their spread; taking it off
-    first keeps the sums small, so they lose no precision, and changes no correlation.
+    A first pass finds the means. The second sums products of distances from them, all pairs
+    at once, which loses no precision however far from zero a column lies.
     """
-    x = [F.col(c) - F.lit(float((around or {}).get(c, 0.0))) for c in columns]
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    wide = df.dropna(subset=columns).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(v).alias(f"s{i}") for i, v in enumerate(x)],
-        *[(F.min(v) < F.max(v)).alias(f"varies{i}") for i, v in enumerate(x)],
-        *[F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i, j in pairs],
-    )
-
-    def spread(i: int, j: int) -> Column:
-        return F.col(f"p{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}") / F.col("n")
-
-    structs = []
+    rows = df.select(*columns).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        means = rows.agg(*[F.avg(c) for c in columns]).first()
+        x = [F.col(c) - F.lit(float(mean or 0.0)) for c, mean in zip(columns, means)]
+        pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+        sums = rows.agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.sum(v).alias(f"s{i}") for i, v in enumerate(x)],
+            *[(F.min(c) < F.max(c)).alias(f"varies{i}") for i, c in enumerate(columns)],
+            *[F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i, j in pairs],
+        ).first()
+    finally:
+        rows.unpersist()
+
+    def spread(i: int, j: int) -> float:
+        # rounding leaves the distances a little off zero in sum
+        return sums[f"p{i}_{j}"] - sums[f"s{i}"] * sums[f"s{j}"] / sums["n"]
+
+    found = []
     for i, j in pairs:
         if i != j:
-            r = F.try_divide(spread(i, j), F.sqrt(spread(i, i) * spread(j, j)))
-            r = F.when(F.col(f"varies{i}") & F.col(f"varies{j}"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-            structs.append(F.struct(F.lit(columns[i]).alias("column_a"), F.lit(columns[j]).alias("column_b"), r.alias("corr")))
-    return _inline(wide, [], structs)
+            r = None
+            if sums[f"varies{i}"] and sums[f"varies{j}"]:
+                size = math.sqrt(spread(i, i)) * math.sqrt(spread(j, j))
+                r = max(-1.0, min(1.0, spread(i, j) / size)) if size else None
+            found.append((columns[i], columns[j], r))
+    return df.sparkSession.createDataFrame(found, "column_a string, column_b string, corr double")
 
 
 def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:

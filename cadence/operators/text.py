@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import Bucketizer
 
-from cadence.functions.text import trim_controls, word_tokens
+from cadence.functions.text import plain_words, trim_controls, word_tokens
 
 
 def words(lines: DataFrame, *keep: str) -> DataFrame:
@@ -161,8 +161,7 @@ def doc_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     joined back by word, so a word that every document has never gathers in one task.
     """
     documents = lines.select("doc_id").distinct().count()
-    found = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
-    counts = lines.select("doc_id", found.alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("count"))
+    counts = lines.select("doc_id", F.explode(plain_words(F.col("text"))).alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("count"))
     spread = counts.groupBy("word").agg(F.count("*").alias("documents"))
     score = F.round(F.col("count") * F.log(F.lit(float(documents)) / F.col("documents")), 6)
     rows = counts.join(spread, "word").withColumn("score", score).where("score > 0")

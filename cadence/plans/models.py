@@ -144,7 +144,7 @@ def _logistic(spark, data_dir, specs, iterations, record_at=None):
     """Train logistic models for every (step, fraction) in ``specs`` together."""
     ex = _examples(spark, data_dir, scaled=True)
     train, valid = mdl.split(ex)
-    models = [descent.DescentModel(step=s, fraction=f) for s, f in specs]
+    models = [descent.DescentModel(step=s, fraction=f, weights=np.zeros(len(ex.slot_names))) for s, f in specs]
     descent.train(train, models, iterations, descent.LOGISTIC, label_col="label", record_at=record_at)
     return ex, valid, models
 
@@ -155,9 +155,9 @@ def _least_squares(spark, data_dir, specs, iterations, record_at=None):
     ex = _examples(spark, data_dir, scaled=True)
     try:
         train, valid = mdl.split(ex)
-        train_stats = descent.least_squares_stats(train, label_col="target")
-        valid_stats = descent.least_squares_stats(valid, label_col="target").total()
         names = ex.slot_names
+        train_stats, valid_stats = (descent.least_squares_stats(rows, label_col="target", slots=len(names)) for rows in (train, valid))
+        valid_stats = valid_stats.total()
         counts = _counts(ex)
     finally:
         ex.unpersist()
@@ -203,9 +203,9 @@ def logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         m = models[0]
         scored = _score_many(valid, [(m.weights, m.intercept)], descent.LOGISTIC)
-        auc = metrics.auc(scored, "s0")
-        scored.unpersist()
         t, v = _counts(ex)
+        auc = metrics.auc(scored, "s0") if t else None
+        scored.unpersist()
     finally:
         ex.unpersist()
     return spark.createDataFrame([("logistic", t, v, auc)], METRIC_SCHEMA_AUC)
@@ -215,7 +215,7 @@ def linear_regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares by plain gradient descent; validation RMSE."""
     models, valid_stats, _, (t, v) = _least_squares(spark, data_dir, [(0.01, 1.0)], 100)
     m = models[0]
-    rmse = descent.rmse_from_stats(valid_stats, m.weights, m.intercept)
+    rmse = descent.rmse_from_stats(valid_stats, m.weights, m.intercept) if t else None
     return spark.createDataFrame([("linear", t, v, rmse)], METRIC_SCHEMA_RMSE)
 
 

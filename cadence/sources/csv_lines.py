@@ -21,8 +21,10 @@ from cadence.functions.text import trim_controls
 from cadence.functions.validation import DECIMAL_TEXT, int32_or_null
 from cadence.schema import DAY_FIELDS, HOUR_FIELDS
 
-# Stands for a separating comma while a line is taken apart; Unicode keeps this code point out of texts.
-SEPARATOR = "\uffff"
+# Marks places in a line while it is taken apart. With a 1 it stands for a separating comma, with a 0 for itself,
+# so that lines may hold it too.
+MARK = "\uffff"
+SEPARATOR = MARK + "1"
 FILE_SUFFIX = r"/(day|hour)\.csv\z"
 
 
@@ -70,14 +72,14 @@ def quoted_fields(line: Column) -> Column:
     quotes; commas separate fields in the outside ones. The last piece counts as
     outside, so a stray quote affects only what stands before it.
     """
-    pieces = F.split(drop_trailing_cr(line), '"', -1)
+    pieces = F.split(F.replace(drop_trailing_cr(line), F.lit(MARK), F.lit(MARK + "0")), '"', -1)
 
     def marked(piece: Column, i: Column) -> Column:
         outside = (F.size(pieces) - 1 - i) % 2 == 0
         return F.when(outside, F.replace(piece, F.lit(","), F.lit(SEPARATOR))).otherwise(piece)
 
     fields = F.split(F.array_join(F.transform(pieces, marked), '"'), SEPARATOR, -1)
-    return F.transform(fields, lambda f: trim_controls(unquote(f)))
+    return F.transform(fields, lambda f: trim_controls(unquote(F.replace(f, F.lit(MARK + "0"), F.lit(MARK)))))
 
 
 def parse_typed(lines: DataFrame, field_names: list[str], suffix: str) -> tuple[DataFrame, DataFrame]:

@@ -87,3 +87,10 @@ def test_line_breaks_and_many_quotes_are_data(spark):
     assert {r.line_no for r in bad.collect()} == {3, 5}
     ids = spark.createDataFrame([(k, "p", k, x) for k, x in enumerate(["12", "12\r", "12\n", "12\u0085"])], df.schema)
     assert [r.line_id for r in csv.integer_id_lines(ids).collect()] == [0]
+
+
+def test_fields_may_hold_any_character(spark):
+    lines = ["a,b￿c,d", "￿1,￿0", '"x￿,1",￿', "￿"]
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = [row.f for row in table.select(csv.quoted_fields(F.col("line")).alias("f")).collect()]
+    assert found == [["a", "b￿c", "d"], ["￿1", "￿0"], ["x￿,1", "￿"], ["￿"]]

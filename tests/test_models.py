@@ -57,6 +57,15 @@ def test_engines_match_numpy(spark, fraction):
     assert np.allclose(m.weights, w, atol=1e-10) and abs(m.intercept - c) < 1e-10
 
 
+def test_descent_on_an_empty_table(spark, tmp_dir):
+    hours = spark.read.parquet(f"{sf_dir('sf0.001')}/hour_rentals.parquet")
+    hours.limit(0).write.parquet(f"{tmp_dir}/hour_rentals.parquet")
+    for job in (plans.logistic_auc, plans.linear_regression_rmse):
+        assert tuple(job(spark, tmp_dir).first())[1:] == (0, 0, None)
+    for job in (plans.logistic_sgd_weights, plans.linear_sgd_weights):
+        assert {row.weight for row in job(spark, tmp_dir).collect()} == {0.0}
+
+
 def test_metric_small_cases(spark):
     df = spark.createDataFrame([(0.0, 0.1), (0.0, 0.6), (1.0, 0.7), (1.0, 0.9)], "label double, s double")
     assert metrics.auc(df, "s") == 1.0

@@ -45,6 +45,18 @@ def test_small_statistics(spark):
     assert r.select(stats.round_half_up(F.col("x"), 0)).collect()[2][0] == -3.0
 
 
+@pytest.mark.parametrize("middle", [0.0, 1e6, 1e8])
+def test_correlation_far_from_zero(spark, middle):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(2000, 3)) @ draw.normal(size=(3, 3)) + middle
+    rows = [(*map(float, row), 7.5 + middle) for row in x] + [(None, 1.0, 1.0, 7.5 + middle)]
+    found = {(r.column_a, r.column_b): r.corr for r in stats.correlation_pairs(spark.createDataFrame(rows, "a double, b double, c double, d double"), list("abcd")).collect()}
+    exact = np.corrcoef((x - x.mean(axis=0)).T)
+    for i, j in ((0, 1), (0, 2), (1, 2)):
+        assert abs(found["abc"[i], "abc"[j]] - exact[i, j]) < 1e-9
+    assert found["a", "d"] is None
+
+
 def test_index_and_one_hot_small(spark):
     df = spark.createDataFrame([(10.0,), (2.0,), (1.0,)], "yr double")
     idx = {r.value: r["index"] for r in feat.category_index(feat.category_levels(df, ["yr"])).collect()}

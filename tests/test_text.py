@@ -75,6 +75,22 @@ def test_heavy_hitters_with_few_tracked_words_against_exact(spark):
         assert exact[w] <= c <= exact[w] + n / 100
 
 
+def test_words_do_not_depend_on_the_locale(spark):
+    """Under a Turkish locale a plain lower-case mapping turns I into a dotless i wherever a line isn't ASCII."""
+    lines = _lines(spark, ["TITLE ÉTÉ", "İstanbul IN TITLE", "title"])
+    jobs = [text.word_count, text.top_words, text.token_positions, text.doc_keywords]
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    before = [job(lines).collect() for job in jobs]
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert [job(lines).collect() for job in jobs] == before
+    finally:
+        locale.setDefault(usual)
+    assert {row.word: row["count"] for row in before[0]}["title"] == 3
+    assert text.word_count(lines).schema["word"].dataType.simpleString() == "string"
+
+
 def test_empty_corpus(spark):
     lines = _lines(spark, ["x"]).limit(0)
     assert text.token_positions(lines).collect() == text.approx_top_words(lines).collect() == []
