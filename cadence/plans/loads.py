@@ -7,6 +7,7 @@ available and returns its final table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.functions.validation import hour_row_is_usable
 from cadence.plans.demand import BUSY_HOURS_SQL, HOUR_CLEAN_SQL
@@ -15,6 +16,7 @@ from cadence.plans.text import WORD_COUNT_SQL
 from cadence.session import scratch_path
 from cadence.sources import tables
 from cadence.streaming import loads
+from cadence.streaming.word_totals import ADDED, WITHDRAWN, WordTotals
 
 
 def hour_upsert_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +58,22 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.stream_csv_ingest(src, scratch_path(spark, "stream-csv-ingest"))
 
 
+def word_count_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored word counts after every document was added and those with odd ids were withdrawn again."""
+    totals = WordTotals(spark, scratch_path(spark, "word-totals"))
+    lines = tables.text_lines(spark, data_dir).select("doc_id", "line_id", "text")
+    totals.apply(lines.withColumn("change", F.lit(ADDED)))
+    totals.apply(lines.where("doc_id % 2 != 0").withColumn("change", F.lit(WITHDRAWN)))
+    totals.compact()
+    return totals.current()
+
+
 # The incremental jobs end in the same rows as their batch counterparts.
 
 HOUR_UPSERT_BY_LOAD_DAY_SQL = HOUR_CLEAN_SQL
 STREAM_HOUR_UPSERT_SQL = HOUR_CLEAN_SQL
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
+WORD_COUNT_WITHDRAWALS_SQL = WORD_COUNT_SQL.replace("FROM tokens", "FROM tokens WHERE doc_id % 2 = 0")
 STREAM_BUSY_HOURS_SQL = BUSY_HOURS_SQL
 
 STREAM_DAILY_TOTALS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import text
+from cadence.operators import phrases, text
 from cadence.sources import tables
 from cadence.sources.sinks import tuple_text, write_ordered_text
 
@@ -128,3 +128,34 @@ WITH counts AS (
 SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word))::INT AS rank, word, count, score
 FROM scored WHERE score > 0 QUALIFY rank <= 10
 """
+
+
+#: Phrases that the search job looks for unless it is given others.
+PHRASES = ["of the", "the people", "of the people", "we cannot", "the great", "far above", "that that", "it is for us"]
+
+
+def phrase_search(spark: SparkSession, data_dir: str, wanted: list[str] = PHRASES) -> DataFrame:
+    """Every place where the wanted phrases occur, from a stored word index."""
+    return phrases.phrase_search(tables.text_lines(spark, data_dir), wanted)
+
+
+def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words that stand together far more often than chance would put them."""
+    return phrases.word_pairs(tables.text_lines(spark, data_dir))
+
+
+WORD_PAIRS_SQL = r"""
+WITH words AS (SELECT regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS w FROM text_lines),
+pairs AS (SELECT w[i] AS word, w[i + 1] AS next_word FROM (SELECT w, unnest(range(1, len(w))) AS i FROM words)),
+counts AS (SELECT word, next_word, count(*) AS n FROM pairs GROUP BY ALL),
+sums AS (
+    SELECT *, sum(n) OVER (PARTITION BY word)::DOUBLE AS a, sum(n) OVER (PARTITION BY next_word)::DOUBLE AS b, sum(n) OVER ()::DOUBLE AS t FROM counts
+), scored AS (
+    SELECT word, next_word, n::BIGINT AS count, a * b < n * t AS together, 2 * (n * ln(n * t / (a * b))
+        + CASE WHEN a > n THEN (a - n) * ln((a - n) * t / (a * (t - b))) ELSE 0 END
+        + CASE WHEN b > n THEN (b - n) * ln((b - n) * t / ((t - a) * b)) ELSE 0 END
+        + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) * t / ((t - a) * (t - b))) ELSE 0 END) AS score
+    FROM sums
+)
+SELECT word, next_word, count, score FROM scored WHERE count >= 2 AND together AND score >= 10.83
+"""
