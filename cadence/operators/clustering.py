@@ -201,3 +201,46 @@ def lloyd(
         m.sizes[r["cluster"]] = int(r["n"])
         m.cost += r["cost"]
     return live
+
+
+def cheapest_pairs(costs: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of rows and columns, as many as the shorter side has, with the lowest sum of costs.
+
+    Goes through the rows of the shorter side and keeps the best pairing for each set of columns used so far.
+    """
+    if len(costs) > costs.shape[1]:
+        return [(b, a) for a, b in cheapest_pairs(costs.T)]
+    best: dict[int, tuple[float, list[tuple[int, int]]]] = {0: (0.0, [])}
+    for a, row in enumerate(costs.tolist()):
+        longer: dict[int, tuple[float, list[tuple[int, int]]]] = {}
+        for used, (total, pairs) in best.items():
+            for b, cost in enumerate(row):
+                new = used | 1 << b
+                if new != used and (new not in longer or total + cost < longer[new][0]):
+                    longer[new] = total + cost, [*pairs, (a, b)]
+        best = longer
+    return min(best.values())[1]
+
+
+def tracked(clusters: list[dict], coordinates: list[str]) -> list[dict]:
+    """The clusters of several months with their ``track`` and ``distance``.
+
+    Each month's clusters are paired with those of the latest month before so that the squared distances between their centres have the lowest
+    sum. Partners share a track; a cluster without an earlier partner starts a new one, with a null distance.
+    """
+    months: dict[tuple, list[dict]] = {}
+    for row in sorted(clusters, key=lambda row: (row["yr"], row["mnth"], row["cluster"])):
+        months.setdefault((row["yr"], row["mnth"]), []).append(row | {"track": None, "distance": None})
+    before: list[dict] = []
+    tracks = 0
+    for rows in months.values():
+        if before:
+            old, new = (np.array([[row[name] for name in coordinates] for row in x]) for x in (before, rows))
+            costs = ((old[:, None] - new) ** 2).sum(axis=2)
+            for a, b in cheapest_pairs(costs):
+                rows[b].update(track=before[a]["track"], distance=float(costs[a, b]))
+        for row in rows:
+            if row["track"] is None:
+                row["track"], tracks = tracks, tracks + 1
+        before = rows
+    return [row for rows in months.values() for row in rows]

@@ -79,3 +79,15 @@ def kmeans_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
             data.append((yr, mnth, c, int(m.sizes[c]), *[float(m.centres[c][j]) for j in idx]))
     schema = "yr double, mnth double, cluster int, size bigint, " + ", ".join(f"{c} double" for c in out_cols)
     return spark.createDataFrame(data, schema)
+
+
+def cluster_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters of ``kmeans_by_month`` followed from month to month: paired ones share a track."""
+    months = kmeans_by_month(spark, data_dir)
+    # at most five clusters for each of 24 months
+    return spark.createDataFrame(cl.tracked([row.asDict() for row in months.collect()], months.columns[4:]), _track_schema(months))
+
+
+def _track_schema(months: DataFrame) -> str:
+    columns = [f"{name} {kind}" for name, kind in months.dtypes]
+    return ", ".join([*columns[:3], "track int", "distance double", *columns[3:]])
