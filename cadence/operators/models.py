@@ -10,6 +10,7 @@ checkpoint directory every ten levels. Linear models use the gradient-descent tr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators import features as feat
-from cadence.operators.descent import BUCKET_COL, sample_bucket
+from cadence.operators import metrics
+from cadence.operators.descent import BUCKET_COL, N_BUCKETS, sample_bucket
 
 TREE_INPUTS = [f"f_{n}" for n in feat.TREE_SLOT_NAMES]
+FEWEST_SAMPLED = 500
 
 
 def prepare_examples(
@@ -123,3 +126,32 @@ def score_trials(
         if k not in found:
             found[k] = trial(params)
     return [found[k] for k in range(len(param_maps))]
+
+
+def race(estimator, data: DataFrame, rows: int, settings: list[list[dict]], error: Callable) -> tuple[dict | None, float | None]:
+    """The setting whose model, fitted on all ``rows`` rows of ``data``, has the smallest ``error(model)``, and that error.
+
+    Most settings are ruled out on samples, each of which holds the one before it. A ninth of the rows finds the best
+    setting of each group, so a group should hold settings that rank alike at any size, such as bins of trees of one depth.
+    A third of the rows then finds the better half of these, and only that half is fitted on all rows. A sample with
+    fewer than ``FEWEST_SAMPLED`` rows decides nothing: all settings that are left go on. An error that is not finite
+    never wins; if no other is left, both results are null.
+    """
+
+    def errors(share: int, chosen: list[dict]) -> list[float]:
+        sample = data.where(F.col(BUCKET_COL) < N_BUCKETS // share) if share > 1 else data
+        # a tree has at most two nodes for each row, so on few rows deep trees are small too
+        deep = 15 if rows // share > 10_000 else max(params[estimator.maxDepth] for params in chosen)
+        found = score_trials(estimator, sample, chosen, error, deep=deep)
+        return [value if value is not None and math.isfinite(value) else math.inf for value in found]
+
+    left = [params for group in settings for params in group]
+    if rows // 9 >= FEWEST_SAMPLED:
+        found = iter(errors(9, left))
+        left = [min(zip(group, found), key=lambda pair: pair[1])[0] for group in settings]
+    if rows // 3 >= FEWEST_SAMPLED:
+        ranked = sorted(zip(errors(3, left), range(len(left))))
+        left = [left[k] for _, k in ranked[: (len(left) + 1) // 2]]
+    found = errors(1, left)
+    best = metrics.best_index(found, maximize=False)
+    return (None, None) if best is None else (left[best], found[best])

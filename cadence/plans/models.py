@@ -264,6 +264,29 @@ def tune_tree_regressor(spark: SparkSession, data_dir: str, parallelism: int = 4
     return spark.createDataFrame(rows, "max_depth int, max_bins int, rmse double, is_best boolean")
 
 
+def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depth and bins with which a random forest predicts the hourly count best, and its validation RMSE.
+
+    Samples of the training rows rule out most of the 18 settings; the last three are fitted on all training rows. The
+    setting and its RMSE are null if there are no validation rows, or fewer training rows than hours in a day, which are
+    too few for a tree over hours.
+    """
+    ex = _examples(spark, data_dir, scaled=False)
+    try:
+        train, valid = mdl.split(ex)
+        t, v = _counts(ex)
+        est = mdl.forest_regressor()
+        best, rmse = None, None
+        if t >= 24 and v:
+            settings = [[{est.maxDepth: d, est.maxBins: b} for b in TREE_BINS] for d in TREE_DEPTHS]
+            best, rmse = mdl.race(est, train, t, settings, lambda m: metrics.rmse(m.transform(valid), "prediction", "target"))
+    finally:
+        ex.unpersist()
+    depth, bins = (best[est.maxDepth], best[est.maxBins]) if best else (None, None)
+    schema = "max_depth int, max_bins int, train_rows bigint, validation_rows bigint, rmse double"
+    return spark.createDataFrame([(depth, bins, t, v, rmse)], schema)
+
+
 DESCENT_ITERATIONS = [5, 10, 20, 60, 100]
 DESCENT_FRACTIONS = [0.5, 0.8, 1.0]
 

@@ -1,8 +1,11 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators import descent, metrics
+from cadence.operators import models as mdl
 from cadence.plans import models as plans
 from cadence.plans.demand import load_clean_hours
 from tests.helpers import assert_matches_sql, sf_dir
@@ -127,8 +130,6 @@ def test_descent_without_intercept(spark):
 
 
 def test_scaling_fitted_on_training_rows(spark):
-    from cadence.operators import models as mdl
-
     clean = load_clean_hours(spark, sf_dir("sf0.001"))
     ex = mdl.prepare_examples(clean, fit_on_train_only=True)
     train = np.array([r.features for r in ex.where("is_train").collect()])
@@ -203,3 +204,47 @@ def test_backtest_by_month(spark, tmp_dir):
         assert low <= month.mean_prediction <= high and month.rmse >= abs(month.mean_prediction - month.mean_cnt) - 1e-9
     squares = [sum(row["rows"] * row[name] ** 2 for row in months.values()) for name in ("rmse", "baseline_rmse")]
     assert squares[0] < squares[1]
+
+
+class _PlainLearner:
+    """Stands in for a tree learner: its model is the setting and the number of rows it was fitted on."""
+
+    maxDepth = "depth"
+
+    def __init__(self, params=None):
+        self.params, self.fits = params, []
+
+    def copy(self, params):
+        learner = _PlainLearner(params)
+        learner.fits = self.fits
+        return learner
+
+    def fit(self, data):
+        self.fits.append((self.params["depth"], self.params["bins"], data.count()))
+        return self.fits[-1]
+
+
+def test_race_finds_the_best_setting_with_few_full_fits(spark):
+    data = spark.range(18_000).select((F.col("id") % descent.N_BUCKETS).cast("int").alias(descent.BUCKET_COL)).cache()
+    settings = [[{"depth": d, "bins": b} for b in (50, 100, 200)] for d in (3, 5, 10, 15, 20, 25)]
+    learner = _PlainLearner()
+    # made-up errors: deep trees need many rows, and one setting never gives a number
+    def error(model):
+        depth, bins, rows = model
+        return math.nan if (depth, bins) == (20, 100) else abs(depth - 20) + abs(bins - 100) / 100 + depth * 1000 / rows
+    best, value = mdl.race(learner, data, 18_000, settings, error)
+    assert best == {"depth": 20, "bins": 50} and value == error((20, 50, 18_000))
+    assert [sum(low < rows <= high for *_, rows in learner.fits) for low, high in ((0, 2000), (2000, 6000), (6000, 18_000))] == [18, 6, 3]
+    few = _PlainLearner()
+    assert mdl.race(few, data.limit(900), 900, settings, error)[0] is not None and len(few.fits) == 18
+    assert mdl.race(_PlainLearner(), data, 18_000, settings, lambda model: math.inf) == (None, None)
+
+
+def test_tuned_forest(spark, tmp_dir):
+    d = sf_dir("sf0.001")
+    hours = spark.read.parquet(f"{d}/hour_rentals.parquet")
+    row = plans.tune_forest(spark, d).first()
+    plain = plans.forest_regressor_rmse(spark, d).first()
+    assert (row.train_rows, row.validation_rows) == (plain.train_rows, plain.validation_rows) and row.rmse < plain.rmse
+    hours.limit(0).write.parquet(f"{tmp_dir}/hour_rentals.parquet")
+    assert tuple(plans.tune_forest(spark, tmp_dir).first()) == (None, None, 0, 0, None)
