@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import compress
 
 import numpy as np
@@ -22,8 +21,7 @@ ANCHOR = 10
 #: Rows of the sketch, and the bits of a cell's place in one of its blocks.
 ROWS = 2
 BLOCK = 16
-#: A sketch has at most this many cells in each row; sent to the tasks it is a bit for each. More text than it can
-#: tell apart is worked through in ranges of anchors, each with a sketch of its own.
+#: A sketch with up to this many cells in each row is sent to the tasks, as a bit for each. A larger one stays a table.
 MOST_CELLS = 1 << 29
 #: Text hashed at a time.
 BATCH_BYTES = 6_000_000
@@ -93,14 +91,8 @@ def cells(anchor: np.ndarray, row: int, bits: int) -> np.ndarray:
     return mixed >> np.uint64(64 - bits)
 
 
-def in_range(anchor: np.ndarray, place: int, ranges: int) -> np.ndarray:
-    """Which anchors belong to this range. The cells come from other bits of the hash, so they fill evenly."""
-    return anchor % np.uint64(ranges) == np.uint64(place)
-
-
-def repeated_cells(docs: DataFrame, window: int, bits: int, place: int = 0, ranges: int = 1) -> np.ndarray:
-    """The merged count-min sketch of all documents, as a bit for each cell that counted two or more,
-    over the anchors of one range.
+def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
+    """The merged count-min sketch of all documents, as a bit for each cell that counted two or more.
 
     Every task counts the anchors of its own documents and passes on the cells that it hit, by blocks; the
     blocks of all tasks are added up in as many tasks.
@@ -110,7 +102,6 @@ def repeated_cells(docs: DataFrame, window: int, bits: int, place: int = 0, rang
         for batch in batches(source, BATCH_BYTES):
             _, _, anchor, at, _, _ = windows(batch.column(0), window)
             anchor = anchor[np.flatnonzero(np.diff(at, prepend=-1))]
-            anchor = anchor[in_range(anchor, place, ranges)]
             for row in range(ROWS):
                 cell, count = np.unique(cells(anchor, row, bits), return_counts=True)
                 block = (cell >> np.uint64(BLOCK)).astype(np.int32)
@@ -164,17 +155,15 @@ def removals(docs: DataFrame, window: int = WINDOW, most_cells: int = MOST_CELLS
     repeats; so a passage that many documents share makes no large group.
 
     A sketch has a cell for every 6 to 12 bytes of text, three or more for each anchor, so few windows that
-    don't repeat get through. Where that takes more than ``most_cells``, both passes run once for each of several ranges
-    of anchors: equal windows have equal anchors, so each range finds its own repeats.
+    don't repeat get through. Up to ``most_cells`` it is sent to the tasks; a larger one stays a table and is joined. Either
+    way the texts are searched in two passes, however many there are.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max((size // 12).bit_length(), BLOCK)
-    ranges = max(1, (1 << bits) // most_cells)
-    bits = max(BLOCK, bits - (ranges - 1).bit_length())
     rows = docs.select(F.col("doc_id").cast("long"), "text", version().alias("version")).where("doc_id is not null")
-    found = [candidates(rows, window, bits, place, ranges) for place in range(ranges)]
+    found = candidates(rows, window, bits) if 1 << bits <= most_cells else joined_candidates(rows, window)
     rank = F.rank().over(Window.partitionBy("h1", "h2").orderBy("doc_id", "version", "start"))
-    repeats = reduce(DataFrame.union, found).withColumn("place", rank).where("place > 1 or count > 0")
+    repeats = found.withColumn("place", rank).where("place > 1 or count > 0")
     return repeats.groupBy("doc_id", "version").agg(
         F.collect_list(F.col("start").cast("int")).alias("starts"), F.collect_list(F.greatest("count", F.lit(1)).cast("int")).alias("counts")
     )
@@ -185,35 +174,78 @@ def version() -> Column:
     return F.hash("text").cast("long").alias("version")
 
 
-def candidates(rows: DataFrame, window: int, bits: int, place: int, ranges: int) -> DataFrame:
-    """``(doc_id, version, start, count, h1, h2)``: windows of one range of anchors that may be repeated, with ``count`` 0, and runs of
-    ``count`` windows that are known to be."""
-    sketch = rows.sparkSession.sparkContext.broadcast(repeated_cells(rows, window, bits, place, ranges))
+#: Windows that may be repeated, with ``count`` 0, and runs of ``count`` windows that are known to be.
+CANDIDATES = ["doc_id", "version", "start", "count", "h1", "h2"]
+CANDIDATE_TYPES = ", ".join(f"{name} long" for name in CANDIDATES)
+
+
+def candidates(rows: DataFrame, window: int, bits: int) -> DataFrame:
+    """The ``CANDIDATES`` among all windows by a sketch that every task holds."""
+    sketch = rows.sparkSession.sparkContext.broadcast(repeated_cells(rows, window, bits))
 
     def searched(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = sketch.value
         for batch in batches(source, BATCH_BYTES):
-            first, second, anchor, _, row, start = windows(batch.column(1), window)
-            found = in_range(anchor, place, ranges)
+            first, second, anchor, _, row, start = windows(batch.column("text"), window)
+            found = np.ones(len(anchor), bool)
             for k in range(ROWS):
                 cell = cells(anchor, k, bits)
                 found &= (seen[k][cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            row, start = row[found], start[found]
-            first, second = first[found].view(np.int64), second[found].view(np.int64)
-            ids, versions = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "version"))
-            lead, known = earlier_copies(document_order(ids, versions)[row], start, first, second)
-            at = row[lead]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[at], versions[at], start[lead], np.zeros(len(at), int), first[lead], second[lead]))], names)
-            # those known to be repeats, as runs of neighbours; keys of their own keep them apart
-            order = np.lexsort((start[known], row[known]))
-            row, start, first, second = (x[known][order] for x in (row, start, first, second))
-            cut = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
-            count, at = np.diff(np.append(cut, len(row))), row[cut]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[at], versions[at], start[cut], count, ~first[cut] ^ ids[at], second[cut] ^ start[cut]))], names)
-
-    names = ["doc_id", "version", "start", "count", "h1", "h2"]
-    found = rows.mapInArrow(searched, ", ".join(f"{name} long" for name in names))
-    return saved(found, "repeat-candidates") if ranges > 1 else found
+            yield from passed_on(batch, *(x[found] for x in (first, second, row, start)))
+
+    return rows.mapInArrow(searched, CANDIDATE_TYPES)
+
+
+def joined_candidates(rows: DataFrame, window: int) -> DataFrame:
+    """The ``CANDIDATES`` among all windows by a sketch too large for a task.
+
+    It is a table with one row of cells, as wide as the hash, of which only those that were hit are kept. Adding up the
+    tasks' counts merges their sketches. The anchors are joined to the cells that counted two or more, and
+    each text to the places of its anchors that are left.
+    """
+
+    def listed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(source, BATCH_BYTES):
+            _, _, anchor, at, row, start = windows(batch.column("text"), window)
+            cut = np.flatnonzero(np.diff(at, prepend=-1))
+            ids, versions = (batch.column(name).to_numpy(zero_copy_only=False)[row[cut]] for name in ("doc_id", "version"))
+            count = np.diff(np.append(cut, len(at)))
+            parts = [ids, versions, anchor[cut].view(np.int64), start[cut].astype(np.int32), count.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, parts)], ["doc_id", "version", "cell", "start", "count"])
+
+    def searched(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(source, BATCH_BYTES):
+            first, second, _, _, row, start = windows(batch.column("text"), window)
+            starts, counts = batch.column("starts"), batch.column("counts")
+            # windows are in order of text and start, so each anchor's lie side by side
+            run = (pc.list_parent_indices(starts).to_numpy().astype(np.int64) << 32) + starts.flatten().to_numpy()
+            at = np.searchsorted((row << 32) + start, run)
+            change = np.zeros(len(row) + 1, np.int64)
+            np.add.at(change, at, 1)
+            np.add.at(change, at + counts.flatten().to_numpy(), -1)
+            found = np.cumsum(change[:-1]) > 0
+            yield from passed_on(batch, *(x[found] for x in (first, second, row, start)))
+
+    places = saved(rows.mapInArrow(listed, "doc_id long, version long, cell long, start int, count int"), "passage-anchors")
+    repeated = places.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
+    left = places.join(repeated, "cell", "left_semi").groupBy("doc_id", "version")
+    left = left.agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+    return rows.join(left, ["doc_id", "version"]).mapInArrow(searched, CANDIDATE_TYPES)
+
+
+def passed_on(batch: pa.RecordBatch, first: np.ndarray, second: np.ndarray, row: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The ``CANDIDATES`` for windows of a batch that may be repeated."""
+    first, second = first.view(np.int64), second.view(np.int64)
+    ids, versions = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "version"))
+    lead, known = earlier_copies(document_order(ids, versions)[row], start, first, second)
+    at = row[lead]
+    yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[at], versions[at], start[lead], np.zeros(len(at), int), first[lead], second[lead]))], CANDIDATES)
+    # those known to be repeats, as runs of neighbours; keys of their own keep them apart
+    order = np.lexsort((start[known], row[known]))
+    row, start, first, second = (x[known][order] for x in (row, start, first, second))
+    cut = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
+    count, at = np.diff(np.append(cut, len(row))), row[cut]
+    yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[at], versions[at], start[cut], count, ~first[cut] ^ ids[at], second[cut] ^ start[cut]))], CANDIDATES)
 
 
 def document_order(ids: np.ndarray, versions: np.ndarray) -> np.ndarray:

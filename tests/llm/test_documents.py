@@ -189,14 +189,14 @@ def test_repeated_passages_of_odd_tables(spark, docs):
     assert sorted((row.doc_id, row.n_words, row.n_removed) for row in found) == [(4, 46, 0), (5, 1, 0), (5, 45, 45), (5, 46, 45)]
 
 
-def test_sketch_stays_useful_as_texts_grow(spark):
-    """Of texts without repeats few windows get past the sketch, however little of them fits into one."""
-    for size in (1, 4):
-        words = [" ".join(f"w{k}x{i}" for i in range(2000)) for k in range(20 * size)]
-        docs = spark.createDataFrame([(k, text, 0) for k, text in enumerate(words)], "doc_id long, text string, version long")
-        bits, ranges = 16, size
-        passed = sum(passages.candidates(docs, 20, bits, place, ranges).count() for place in range(ranges))
-        assert passed < 0.1 * 2000 * len(words)
+def test_few_unrepeated_windows_pass_the_sketch(spark):
+    """Sent to the tasks or joined as a table, the sketch rules out most windows that don't repeat and none that do."""
+    words = [" ".join(f"w{k}x{i}" for i in range(2000)) for k in range(20)] + [SHARED, SHARED]
+    docs = spark.createDataFrame([(k, text, 0) for k, text in enumerate(words)], "doc_id long, text string, version long")
+    for found in (passages.candidates(docs, 20, 16), passages.joined_candidates(docs, 20)):
+        found = found.collect()
+        assert {(row.doc_id, row.start) for row in found if row.doc_id >= 20 and not row["count"]} >= {(20, k) for k in range(26)}
+        assert sum(row.doc_id < 20 for row in found) < 0.1 * 2000 * 20
 
 
 def plain_quality(text):
