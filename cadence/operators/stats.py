@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.session import scratch_path
+
 
 def _inline(wide: DataFrame, keep: list[str], structs: list[Column]) -> DataFrame:
     return wide.select(*keep, F.inline(F.array(*structs)))
@@ -122,11 +124,21 @@ def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``(column, value, rank)``: the mean rank of each distinct value within its column, from counts of the values."""
+    """``(column, value, rank)``: the mean rank of each distinct value within its column, from counts of the values.
+
+    The counts are stored in ranges of values, so a column with as many values as rows is shared among tasks. A
+    rank is a running sum within the range, plus what the column's ranges before it hold.
+    """
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
     counts = df.select(F.inline(pairs)).groupBy("column", "value").agg(F.count("*").alias("n"))
-    upto = F.sum("n").over(Window.partitionBy("column").orderBy("value"))
-    return counts.select("column", "value", (upto - (F.col("n") - 1) / 2).alias("rank"))
+    path = scratch_path(df.sparkSession, "value-counts")
+    counts.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id()).write.parquet(path)
+    counts = df.sparkSession.read.parquet(path)
+    totals = counts.groupBy("column", "range").agg(F.sum("n").alias("total"))
+    before = F.sum("total").over(Window.partitionBy("column").orderBy("range")) - F.col("total")
+    upto = F.sum("n").over(Window.partitionBy("column", "range").orderBy("value"))
+    ranked = counts.withColumn("upto", upto).join(totals.select("column", "range", before.alias("before")), ["column", "range"])
+    return ranked.select("column", "value", (F.col("before") + F.col("upto") - (F.col("n") - 1) / 2).alias("rank"))
 
 
 def rank_correlation_pairs(df: DataFrame, columns: list[str], ranks: DataFrame) -> DataFrame:

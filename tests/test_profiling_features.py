@@ -115,6 +115,24 @@ def test_constant_column_has_no_correlation(spark):
     assert abs(found[("b", "c")] + 1) < 1e-12
 
 
+def test_ranks_run_on_across_ranges_of_values(spark):
+    import pandas as pd
+
+    from cadence.operators.stats import value_ranks
+
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"a": rng.permutation(4000) / 7, "b": rng.integers(0, 40, 4000) - 20.0})
+    # keeps small ranges apart
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = value_ranks(spark.createDataFrame(rows), ["a", "b"]).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for column in rows:
+        own = found[found.column == column].set_index("value")["rank"]
+        assert own.index.is_unique and (rows[column].map(own) == rows[column].rank()).all()
+
+
 def test_rank_correlation_equals_pandas(spark):
     from cadence.plans import demand, profiling
     from cadence.schema import NUMERIC_COLUMNS
