@@ -15,6 +15,10 @@ from cadence.sources import csv_lines as csv
 from cadence.streaming.keyed_table import BATCH, KeyedTable, Progress
 
 
+#: Stored batches that a stream's tables may have before its next run merges them.
+MOST_BATCHES = 200
+
+
 def load_day_id(ts_col: str = "loaded_at"):
     """The batch id of a row: its load date as yyyymmdd."""
     return F.date_format(F.col(ts_col), "yyyyMMdd").cast("long")
@@ -36,6 +40,7 @@ def upsert_by_load_day(
     the latest ``loaded_at``.
     """
     table = KeyedTable(spark, f"{out_dir}/table", HOUR_KEY, "loaded_at")
+    path = table.data_path
     progress = Progress(spark, f"{out_dir}/progress")
     rows = hours.where(F.col("hr").isNotNull())
     done = progress.last()
@@ -54,7 +59,7 @@ def upsert_by_load_day(
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
-            .parquet(table.data_path)
+            .parquet(path)
         )
         progress.record(chunk)
     return table
@@ -93,6 +98,7 @@ def stream_hour_upsert(source: DataFrame, out_dir: str) -> DataFrame:
     keyed table; returns the stored rows that pass the clean-table rules."""
     spark = source.sparkSession
     table = KeyedTable(spark, f"{out_dir}/table", HOUR_KEY, "loaded_at")
+    table.compact(MOST_BATCHES)
     quarantine = f"{out_dir}/quarantine"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -118,6 +124,7 @@ def stream_word_count(source: DataFrame, out_dir: str) -> DataFrame:
     micro-batch's changed counts are upserted into a keyed table."""
     spark = source.sparkSession
     table = KeyedTable(spark, f"{out_dir}/table", ["word"])
+    table.compact(MOST_BATCHES)
     counts = source.select(F.explode(word_tokens(F.col("text"))).alias("word")).groupBy("word").count()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -142,6 +149,7 @@ def stream_daily_totals(source: DataFrame, out_dir: str, late_after_hours: int =
     """
     spark = source.sparkSession
     hours = KeyedTable(spark, f"{out_dir}/hours", HOUR_KEY, "loaded_at")
+    hours.compact(MOST_BATCHES)
     counting = source.where(
         F.col("hr").isNotNull() & F.col("cnt").isNotNull() & is_valid_date(F.col("dteday")) & (delay_hours() <= late_after_hours)
     ).select(*HOUR_KEY, "cnt", "loaded_at")
@@ -183,6 +191,8 @@ def stream_busy_hours(hour_source: DataFrame, day_source: DataFrame, out_dir: st
     key = [*HOUR_KEY, "kind"]
     rows = KeyedTable(spark, f"{out_dir}/rows", key, "loaded_at")
     result = KeyedTable(spark, f"{out_dir}/result", DAY_KEY)
+    for table in (rows, result):
+        table.compact(MOST_BATCHES)
     usable = int32_or_null(F.col("instant")).isNotNull() & F.col("cnt").isNotNull()
     columns = ["instant", "zone_id", "dteday", "hr", "cnt", "loaded_at", "kind"]
     hours = hour_source.where(usable & F.col("hr").isNotNull()).withColumn("kind", F.lit("hour")).select(columns)

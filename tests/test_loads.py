@@ -10,6 +10,11 @@ from cadence.streaming import loads
 from tests.helpers import assert_matches_sql, normalise, sf_dir
 
 
+@pytest.fixture(autouse=True)
+def compact_at_each_restart(monkeypatch):
+    monkeypatch.setattr(loads, "MOST_BATCHES", 0)
+
+
 def _same(a, b):
     assert a.columns == b.columns
     assert normalise(a.collect()) == normalise(b.collect())
@@ -58,6 +63,38 @@ def test_upsert_by_load_day_resumes_and_replays(spark, tmp_dir):
     _same(table.current().where(hour_row_is_usable()), demand.hour_clean(spark, d))
 
 
+def test_compacted_table_takes_old_and_new_batches(spark, tmp_dir):
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, v int, at int")
+
+    def current():
+        return sorted(tuple(row) for row in table.current().collect())
+
+    table = loads.KeyedTable(spark, f"{tmp_dir}/table", ["k"], "at")
+    table.compact()
+    assert table.current() is None
+    first, second = rows(("a", 1, 1), ("b", 1, 5)), rows(("a", 2, 2), ("b", 2, 4), ("c", 2, 2))
+    table.write_batch(first, 0)
+    table.write_batch(second, 1)
+    table.compact(more_than=2)
+    assert table.stored().count() == 5
+    table.compact()
+    assert table.stored().count() == 3 and table.batches() == [0, 1]
+    expected = [("a", 2, 2), ("b", 1, 5), ("c", 2, 2)]
+    assert current() == expected
+    # batches applied again change nothing, with more rows than before they add those
+    table.write_batch(second, 1)
+    table.write_batch(first, 0)
+    assert current() == expected
+    table.write_batch(second.union(rows(("d", 1, 1))), 1)
+    table.write_batch(rows(("c", 3, 3)), 2)
+    table.compact()
+    assert current() == [*expected[:2], ("c", 3, 3), ("d", 1, 1)]
+    # a compaction that stopped before it was recorded is as if it had not been
+    rows(("z", 9, 9)).withColumn("batch", F.lit(9)).write.parquet(f"{tmp_dir}/table/data-lost-merged")
+    assert len(current()) == 4
+
+
 def test_stream_restart_loses_and_repeats_nothing(spark, tmp_dir):
     d = sf_dir("sf0.01")
     src = os.path.join(tmp_dir, "src")

@@ -69,13 +69,15 @@ def test_counts_follow_changes_in_any_order(spark, tmp_dir):
     # a withdrawal comes first, some changes come twice, in one batch or in two
     for k, batch in enumerate([[changes[4], changes[1]], [changes[0], changes[0], changes[4]], [changes[5]], changes]):
         totals.apply(rows(batch))
-        if k == 1:
+        assert all(row["count"] > 0 for row in totals.current().collect())
+        if k < 2:
             totals.compact()
     expected = Counter(word for k in (2, 4) for line in texts[k] for word in line.split())
     assert {row.word: row["count"] for row in totals.current().collect()} == expected
-    # a batch that was written but not recorded doesn't count, and the next one replaces it
+    # a batch that was written but not recorded never counts
     number = max(totals.applied.batches()) + 1
-    totals._table(totals._generation()).write_batch(spark.createDataFrame([("lost", 5)], "word string, count long"), number)
+    totals.counts.write_batch(spark.createDataFrame([("lost", 5)], "word string, count long"), number)
     assert {row.word: row["count"] for row in totals.current().collect()} == expected
     totals.apply(rows([(2, WITHDRAWN)]))
+    totals.compact()
     assert {row.word: row["count"] for row in totals.current().collect()} == {"e": 2}
