@@ -154,6 +154,21 @@ def test_grid_of_logistic_models(spark):
     assert [row.auc for row in rows if row.is_best] == [max(row.auc for row in rows)]
 
 
+def test_areas_of_many_models_match_the_evaluator(spark, monkeypatch):
+    monkeypatch.setattr(descent, "RANKED", 150)
+    rng = np.random.default_rng(8)
+    # eighths add up exactly in any order, so equal scores stay equal
+    x = np.round(rng.normal(size=(900, 2)) * 8) / 8
+    data = _frame(spark, x, (x[:, 0] + rng.normal(size=900) > 0).astype(float))
+    # the last model's scores are all 0 or 1
+    thetas = np.array([[1.0, -0.5, 2.0**20], [0.25, 1.0, 2.0**20], [0.125, 0.0, 4.0]])
+    found = descent.areas(data, thetas, descent.LOGISTIC, 900)
+    for k, area in enumerate(found):
+        scored = data.withColumn("s", descent.predict(F.col("features"), thetas[:2, k], thetas[2, k], descent.LOGISTIC))
+        assert area == pytest.approx(metrics.auc(scored, "s"), abs=1e-6)
+    assert descent.areas(data.where("label = 1"), thetas, descent.LOGISTIC, 400) == [None] * 3
+
+
 def test_default_logistic_weights(spark):
     rows = {row.name: row.weight for row in plans.logistic_sgd_weights(spark, sf_dir("sf0.01")).collect()}
     assert np.isfinite(list(rows.values())).all()
