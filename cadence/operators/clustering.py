@@ -14,12 +14,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.descent import BUCKET_COL, packed, unpacked
+
 GROUP_COL = "_group"
 
 
@@ -74,48 +77,43 @@ class LloydModel:
     iterations: int = 0
 
 
-def _task(models: list[LloydModel], columns: list[str], with_cost: bool):
+def _nearest_of(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each point, ties to the lower one. ``x`` has one line for each coordinate."""
+    scores = (centres**2).sum(axis=1)[:, None] - 2 * (centres @ x)
+    place = scores.argmin(axis=0)
+    # products round more than differences do, so close calls are decided by these
+    rounding = 1e-9 * (1 + np.einsum("ij,ij->j", x, x).max() + (centres**2).sum(axis=1).max())
+    unsure = np.flatnonzero(np.count_nonzero(scores <= scores.min(axis=0) + rounding, axis=0) > 1)
+    place[unsure] = ((x[:, unsure].T[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    return place
+
+
+def _task(models: list[LloydModel], with_cost: bool):
+    """Rows, coordinate sums and, if asked for, costs of each model's clusters in a task's blocks."""
     by_group: dict[int, list[LloydModel]] = {}
     for m in models:
         by_group.setdefault(m.group, []).append(m)
 
     def run(batches):
-        acc: dict[tuple[int, int], list] = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            groups = pdf[GROUP_COL].to_numpy()
-            x_all = pdf[columns].to_numpy(dtype=float)
+        found = {m.model: np.zeros((m.k, m.centres.shape[1] + 2)) for m in models}
+        for x, _, groups in unpacked(batches):
             for g in np.unique(groups):
-                x = x_all[groups == g]
+                # the last line of x has ones, which count the rows
+                own = x if (groups == g).all() else x[:, groups == g]
                 for m in by_group.get(int(g), []):
-                    d = ((x[:, None, :] - m.centres[None, :, :]) ** 2).sum(axis=2)
-                    a = d.argmin(axis=1)
-                    best = d[np.arange(len(x)), a]
-                    for c in np.unique(a):
-                        sel = a == c
-                        key = (m.model, int(c))
-                        part = [float(sel.sum()), x[sel].sum(axis=0), float(best[sel].sum())]
-                        cur = acc.get(key)
-                        acc[key] = part if cur is None else [cur[0] + part[0], cur[1] + part[1], cur[2] + part[2]]
-        if acc:
-            yield pd.DataFrame(
-                {
-                    "model": [k[0] for k in acc],
-                    "cluster": [k[1] for k in acc],
-                    "n": [v[0] for v in acc.values()],
-                    "s": [v[1] for v in acc.values()],
-                    "cost": [v[2] for v in acc.values()],
-                }
-            )
+                    place = _nearest_of(own[:-1], m.centres)
+                    found[m.model][:, :-1] += (place == np.arange(m.k)[:, None]).astype(float) @ own.T
+                    if with_cost:
+                        found[m.model][:, -1] += np.bincount(place, ((own[:-1] - m.centres[place].T) ** 2).sum(axis=0), m.k)
+        rows = [(model, c, line[-2], line[:-2], line[-1]) for model, lines in found.items() for c, line in enumerate(lines) if line[-2]]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["model", "cluster", "n", "s", "cost"])
 
     return run
 
 
-def _pass(data: DataFrame, models: list[LloydModel], columns: list[str]):
-    parts = data.mapInPandas(
-        _task(models, columns, True), "model int, cluster int, n double, s array<double>, cost double"
-    )
+def _pass(blocks: DataFrame, models: list[LloydModel], columns: list[str], with_cost: bool = False):
+    parts = blocks.mapInArrow(_task(models, with_cost), "model long, cluster long, n double, s array<double>, cost double")
     sums = parts.groupBy("model", "cluster").agg(
         F.sum("n").alias("n"),
         F.array(*[F.sum(F.col("s")[j]) for j in range(len(columns))]).alias("s"),
@@ -124,24 +122,31 @@ def _pass(data: DataFrame, models: list[LloydModel], columns: list[str]):
     return sums.collect()
 
 
-def initial_centres(data: DataFrame, columns: list[str], max_k: int, seed: int = 42) -> dict[int, np.ndarray]:
+def initial_centres(blocks: DataFrame, max_k: int) -> dict[int, np.ndarray]:
     """Per group, the ``max_k`` distinct points with the smallest seeded hash
     (fewer when the group has fewer distinct points).
 
-    Copies of a point share its hash, so grouping by (group, hash) first
-    collapses them (partially, before the shuffle); ranking then keeps at most
-    ``max_k`` rows per group, with a partial limit before its own shuffle.
+    Copies of a point share its hash. Each task keeps only that many points of each group, so few rows are ever compared.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-    distinct = data.groupBy(GROUP_COL, h.alias("_h")).agg(
-        *[F.first(c).alias(c) for c in columns]
-    )
-    w = Window.partitionBy(GROUP_COL).orderBy("_h")
-    picked = distinct.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_k)
+
+    def smallest(batches):
+        kept: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for x, hashes, groups in unpacked(batches):
+            for g in np.unique(groups):
+                own = groups == g
+                known, points = kept.get(int(g), (np.zeros(0), x[:-1, :0]))
+                known, first = np.unique(np.append(known, hashes[own]), return_index=True)
+                kept[int(g)] = known[:max_k], np.hstack([points, x[:-1, own]])[:, first[:max_k]]
+        rows = [(g, h, point) for g, (known, points) in kept.items() for h, point in zip(known, points.T)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["group", "hash", "point"])
+
+    found = blocks.mapInArrow(smallest, "group long, hash double, point array<double>").groupBy("group", "hash").agg(F.first("point").alias("point"))
+    best = found.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("hash"))).where(F.col("place") <= max_k)
     out: dict[int, list] = {}
-    for r in picked.orderBy(GROUP_COL, "_r").collect():
-        out.setdefault(int(r[GROUP_COL]), []).append([float(r[c]) for c in columns])
-    return {g: np.array(v) for g, v in out.items()}
+    for row in best.orderBy("group", "hash").collect():
+        out.setdefault(row.group, []).append(row.point)
+    return {g: np.array(points) for g, points in out.items()}
 
 
 def lloyd(
@@ -154,14 +159,27 @@ def lloyd(
 ) -> list[LloydModel]:
     """Lloyd's algorithm for many models at once.
 
-    ``data`` has the feature ``columns`` and an integer ``_group``; a model sees
-    the rows of its group. Each model starts from the first ``k`` of its
+    ``data`` has the feature ``columns`` and a ``_group`` from 0 to 255; a model sees
+    the rows of its group. It is read once and kept in blocks meanwhile. Each model starts from the first ``k`` of its
     group's seeded distinct points, stops after ``max_iter`` updates or when no
     centre moves more than ``tol``, and keeps a centre whose cluster empties.
     A last pass reports each model's sizes and cost for its final centres, so
     the cost never exceeds the total sum of squares about the group mean.
     """
-    starts = initial_centres(data, columns, max(m.k for m in models), seed)
+    # of the hash, as many bits as a double holds
+    h = F.shiftright(F.xxhash64(F.lit(seed), *columns), 11).cast("double")
+    points = data.select(F.array(*[F.col(c).cast("double") for c in columns]).alias("features"), h.alias("hash"), F.col(GROUP_COL).alias(BUCKET_COL))
+    rows = packed(points, "features", "hash").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _moved(rows, columns, models, initial_centres(rows, max(m.k for m in models)), max_iter, tol)
+    finally:
+        rows.unpersist()
+
+
+def _moved(
+    rows: DataFrame, columns: list[str], models: list[LloydModel], starts: dict[int, np.ndarray], max_iter: int, tol: float
+) -> list[LloydModel]:
+    """The models that have rows, with centres moved from ``starts``, sizes and costs."""
     live = []
     for m in models:
         pts = starts.get(m.group)
@@ -170,7 +188,6 @@ def lloyd(
         m.centres = pts[: m.k].copy()
         m.k = len(m.centres)
         live.append(m)
-    rows = data.select(GROUP_COL, *columns)
     active = list(live)
     for it in range(max_iter):
         if not active:
@@ -191,7 +208,7 @@ def lloyd(
             if shift > tol:
                 still.append(m)
         active = still
-    final = _pass(rows, live, columns)
+    final = _pass(rows, live, columns, with_cost=True)
     for m in live:
         m.sizes = np.zeros(m.k, dtype=np.int64)
         m.cost = 0.0

@@ -49,12 +49,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str, model_path: str | None = N
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 2..10, all fitted in shared passes."""
     clean = load_clean_hours(spark, data_dir).select(*CLUSTER_COLUMNS).withColumn(cl.GROUP_COL, F.lit(0))
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        models = [cl.LloydModel(model=k, group=0, k=k) for k in range(2, 11)]
-        fitted = cl.lloyd(clean, CLUSTER_COLUMNS, models)
-    finally:
-        clean.unpersist()
+    fitted = cl.lloyd(clean, CLUSTER_COLUMNS, [cl.LloydModel(model=k, group=0, k=k) for k in range(2, 11)])
     return spark.createDataFrame([(m.model, float(m.cost)) for m in fitted], "k int, cost double")
 
 
@@ -63,13 +58,7 @@ def kmeans_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = load_clean_hours(spark, data_dir)
     # yr in 0-1 and mnth in 1-12 hold for clean rows: at most 24 groups.
     group = (F.col("yr").cast("int") * 12 + F.col("mnth").cast("int") - 1).alias(cl.GROUP_COL)
-    rows = clean.select(group, *CLUSTER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        groups = [r[0] for r in rows.select(cl.GROUP_COL).distinct().collect()]
-        models = [cl.LloydModel(model=g, group=g, k=5) for g in groups]
-        fitted = cl.lloyd(rows, CLUSTER_COLUMNS, models)
-    finally:
-        rows.unpersist()
+    fitted = cl.lloyd(clean.select(group, *CLUSTER_COLUMNS), CLUSTER_COLUMNS, [cl.LloydModel(model=g, group=g, k=5) for g in range(24)])
     out_cols = [c for c in CLUSTER_COLUMNS if c not in ("yr", "mnth")]
     idx = [CLUSTER_COLUMNS.index(c) for c in out_cols]
     data = []

@@ -64,3 +64,11 @@ def test_assignment_uses_the_kept_model(spark, tmp_dir):
     centres = plans.kmeans_centers(spark, d, f"{tmp_dir}/model").collect()
     sizes = {r.cluster: r["count"] for r in plans.kmeans_assign(spark, d, f"{tmp_dir}/model").groupBy("cluster").count().collect()}
     assert sizes == {r.cluster: r.size for r in centres if r.size > 0}
+
+
+def test_nearest_centres_keep_ties_far_from_zero():
+    rng = np.random.default_rng(6)
+    points = rng.integers(0, 5, (2000, 3)) + 1e5
+    centres = points[:6] + np.array([0.5, 0, 0])
+    expected = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert (cl._nearest_of(points.T, centres) == expected).all()
