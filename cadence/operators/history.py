@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.validation import hour_row_is_usable, is_valid_date
-from cadence.schema import HOUR_KEY
+from cadence.schema import DAY_KEY, HOUR_KEY
 
 
 def demand_history(clean_hours: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def weather_effect(clean_hours: DataFrame) -> DataFrame:
 def month_restatement(hours: DataFrame) -> DataFrame:
     """Monthly rentals per city as known when the month's books closed, on the 4th of the next, and as known now.
 
-    One aggregation finds both versions of each zone hour. A version whose row is unusable is
-    left out; older rows never stand in.
+    One aggregation finds both versions of each zone hour, after rows are dealt by zone day, as a task would otherwise sort all
+    that it read. A version whose row is unusable is left out; older rows never stand in.
     """
     loaded = F.col("loaded_at").cast("timestamp_ntz")
     month = F.trunc(F.try_to_date("dteday", "yyyy-MM-dd"), "month")
@@ -56,6 +56,7 @@ def month_restatement(hours: DataFrame) -> DataFrame:
     row = F.struct("city", "cnt", hour_row_is_usable().alias("usable"))
     versions = (
         hours.where(F.col("hr").isNotNull() & is_valid_date(F.col("dteday")))
+        .repartition(*DAY_KEY)
         .groupBy(*HOUR_KEY)
         .agg(F.max_by(row, F.when(loaded < close, loaded)).alias("reported"), F.max_by(row, loaded).alias("current"))
     )
