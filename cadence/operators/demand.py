@@ -32,7 +32,7 @@ def busy_hours(days: DataFrame, hours: DataFrame) -> DataFrame:
             int32_or_null(F.col("instant")).isNotNull()
             & F.col("cnt").isNotNull()
             & F.col("hr").isNotNull()
-        ).repartition(*DAY_KEY),
+        ),
         HOUR_KEY,
     ).select(*DAY_KEY, F.col("hr").cast("int").alias("hr"), F.col("cnt").cast("bigint").alias("cnt"))
     joined = hour.join(day, DAY_KEY, "inner")

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from cadence.operators import cleaning, demand
+from cadence.operators.history import month_restatement
 from cadence.schema import HOUR_FIELDS, NUMERIC_COLUMNS
 
 HOUR_SCHEMA = "instant string, dteday string, " + ", ".join(f"{c} double" for c in NUMERIC_COLUMNS) + ", zone_id long, city string, loaded_at timestamp_ntz"
@@ -111,3 +112,11 @@ def test_day_totals_against_hours(hours, days):
         (4, None, None, 0, "day_only"),
         (5, None, 16.0, 1, "hours_only"),
     ]
+
+
+@pytest.mark.parametrize("job", [cleaning.hour_clean, month_restatement])
+def test_versions_are_sorted_only_after_rows_are_dealt(hours, job):
+    """Otherwise a task needs memory for all rows of the files that it reads."""
+    plan = job(hours(_hour()))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan
+    assert plan.rindex("Sort") < plan.rindex("Exchange hashpartitioning")
