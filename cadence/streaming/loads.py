@@ -102,15 +102,14 @@ def stream_hour_upsert(source: DataFrame, out_dir: str) -> DataFrame:
     quarantine = f"{out_dir}/quarantine"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reasons", validation_reasons()).persist()
+        # not persisted: unpacked rows take many times the room of the files, which are soon read again
+        tagged = batch.withColumn("reasons", validation_reasons())
         (
             tagged.where(F.size("reasons") > 0).withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH).parquet(quarantine)
         )
-        upd = latest_per_key(tagged.where(F.col("hr").isNotNull()).drop("reasons"), HOUR_KEY)
-        table.write_batch(upd, batch_id)
-        tagged.unpersist()
+        table.write_batch(latest_per_key(batch.where(F.col("hr").isNotNull()), HOUR_KEY), batch_id)
 
     _run(source.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
     current = table.current()

@@ -8,6 +8,7 @@ from cadence.plans import demand, loads as plans, text
 from cadence.sources import tables
 from cadence.streaming import loads
 from tests.helpers import assert_matches_sql, normalise, sf_dir
+from tests.test_cleaning import HOUR_SCHEMA, _hour
 
 
 @pytest.fixture(autouse=True)
@@ -233,3 +234,16 @@ def test_newest_version_wins_in_any_time_zone(spark):
         assert normalise(plans.stream_busy_hours(spark, d).collect()) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hour_stream_keeps_no_unpacked_batch(spark, tmp_dir, monkeypatch):
+    """A task would hold all rows of its files at once, which take many times the room of the files."""
+    rows = spark.createDataFrame([_hour(), _hour(cnt=20.0, loaded="2011-01-05 00:00"), _hour(1.0, season=9.0)], HOUR_SCHEMA)
+    rows.write.parquet(f"{tmp_dir}/in/hour_rentals.parquet")
+    kept = []
+    monkeypatch.setattr(type(rows), "persist", lambda self, *args: kept.append(self) or self)
+    final = loads.stream_hour_upsert(loads.table_stream(spark, f"{tmp_dir}/in", "hour_rentals"), f"{tmp_dir}/out")
+    assert [(r.zone_id, r.hr, r.cnt) for r in final.collect()] == [(1, 0.0, 20.0)]
+    assert not kept
+    refused = spark.read.parquet(f"{tmp_dir}/out/quarantine").select("hr", "cnt", "reasons").collect()
+    assert sorted(tuple(row) for row in refused) == [(0.0, 20.0, ["sum"]), (1.0, 16.0, ["range:season"])]
