@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import features as feat
 from cadence.operators import stats
+from cadence.plans import demand
 from cadence.plans import features as fplans
 from cadence.plans import profiling as pplans
 from tests.helpers import assert_matches_sql, sf_dir
@@ -143,3 +144,13 @@ def test_rank_correlation_equals_pandas(spark):
     for row in found:
         value = expected.loc[row.column_a, row.column_b]
         assert (row.corr is None and value != value) or abs(row.corr - value) < 1e-9
+
+
+def test_standardized_vector_equals_its_slots(spark):
+    clean = demand.hour_clean(spark, sf_dir("odd"))
+    # a dictionary from some rows only lacks levels that others have
+    levels, moments = feat.level_profile(clean.where("hr < 20 and mnth > 2"))
+    slots, _ = feat.one_hot_slots(levels)
+    slow = F.array(*feat.standardize(slots, moments))
+    assert clean.where(feat.standardized(levels, moments) != slow).isEmpty()
+    assert not clean.isEmpty()
