@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from cadence.session import scratch_path
 
 
+def _variance(x: Column) -> Column:
+    """Sample variance, exactly zero for equal values, where merged partial results leave a trace of rounding."""
+    return F.when(F.min(x) == F.max(x), F.var_samp(x) * 0.0).otherwise(F.var_samp(x))
+
+
 def _inline(wide: DataFrame, keep: list[str], structs: list[Column]) -> DataFrame:
     return wide.select(*keep, F.inline(F.array(*structs)))
 
@@ -29,7 +34,7 @@ def column_summary(df: DataFrame, columns: list[str]) -> DataFrame:
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
-            F.var_samp(x).alias(f"var{i}"),
+            _variance(x).alias(f"var{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
             F.count_if(x != 0).alias(f"nz{i}"),
@@ -67,7 +72,7 @@ def grouped_summary(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
-            F.var_samp(x).alias(f"var{i}"),
+            _variance(x).alias(f"var{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
         ]
