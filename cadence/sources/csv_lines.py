@@ -70,16 +70,23 @@ def quoted_fields(line: Column) -> Column:
 
     Cut at its double quotes, a line alternates between pieces outside and inside
     quotes; commas separate fields in the outside ones. The last piece counts as
-    outside, so a stray quote affects only what stands before it.
+    outside, so a stray quote affects only what stands before it. Most lines hold neither quotes nor
+    anything to trim, so splitting them is enough.
     """
-    pieces = F.split(F.replace(drop_trailing_cr(line), F.lit(MARK), F.lit(MARK + "0")), '"', -1)
+    bare = drop_trailing_cr(line)
+    pieces = F.split(F.replace(bare, F.lit(MARK), F.lit(MARK + "0")), '"', -1)
 
-    def marked(piece: Column, i: Column) -> Column:
-        outside = (F.size(pieces) - 1 - i) % 2 == 0
-        return F.when(outside, F.replace(piece, F.lit(","), F.lit(SEPARATOR))).otherwise(piece)
+    def joined(pieces: Column) -> Column:
+        def marked(piece: Column, i: Column) -> Column:
+            outside = (F.size(pieces) - 1 - i) % 2 == 0
+            return F.when(outside, F.replace(piece, F.lit(","), F.lit(SEPARATOR))).otherwise(piece)
 
-    fields = F.split(F.array_join(F.transform(pieces, marked), '"'), SEPARATOR, -1)
-    return F.transform(fields, lambda f: trim_controls(unquote(F.replace(f, F.lit(MARK + "0"), F.lit(MARK)))))
+        return F.array_join(F.transform(pieces, marked), '"')
+
+    # as an element of an array the pieces are found once, not again for each of them
+    fields = F.split(F.transform(F.array(pieces), joined)[0], SEPARATOR, -1)
+    cleaned = F.transform(fields, lambda f: trim_controls(unquote(F.replace(f, F.lit(MARK + "0"), F.lit(MARK)))))
+    return F.when(bare.rlike(r'["\x00-\x20]'), cleaned).otherwise(split_fields(bare))
 
 
 def parse_typed(lines: DataFrame, field_names: list[str], suffix: str) -> tuple[DataFrame, DataFrame]:

@@ -94,3 +94,11 @@ def test_fields_may_hold_any_character(spark):
     table = spark.createDataFrame([(line,) for line in lines], "line string")
     found = [row.f for row in table.select(csv.quoted_fields(F.col("line")).alias("f")).collect()]
     assert found == [["a", "b￿c", "d"], ["￿1", "￿0"], ["x￿,1", "￿"], ["￿"]]
+
+
+def test_lines_without_quotes_or_blanks_are_only_split(spark):
+    lines = ["1,a,,", "1,a,,\r", "1, a,,", '1,"a",,', "1,\u00a0a,,", "", ","]
+    fields = csv.quoted_fields(F.col("line"))
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert [row.f for row in table.select(fields.alias("f")).collect()] == [["1", "a", "", ""]] * 4 + [["1", "\u00a0a", "", ""], [""], ["", ""]]
+    assert "rlike" in str(fields).lower()
