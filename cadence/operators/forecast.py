@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadence.session import scratch_path
+
 #: Days that must lie between what a forecast knows and the hour that it is for.
 AHEAD = 7
 #: Steps between the quantiles that a leaf keeps.
@@ -44,10 +46,15 @@ def week_ahead(clean_hours: DataFrame) -> DataFrame:
 
     How much weight each view of the past deserves is learned from the first year. Where a view is missing, the others stand in, then the
     first year's mean for that hour and kind of day. Without rows in both years there is no forecast.
+
+    The views of the past are kept in the checkpoint folder, as learning and forecasting read them several times.
     """
-    rows = known_a_week_ahead(clean_hours)
+    views = known_a_week_ahead(clean_hours)
+    path = scratch_path(views.sparkSession, "demand-views")
+    views.write.parquet(path)
+    rows = views.sparkSession.read.schema(views.schema).parquet(path)
     usual = rows.where("yr = 0").groupBy("workingday", "hr").agg(F.avg("cnt").alias("usual"))
-    overall = clean_hours.where("yr = 0").agg(F.avg("cnt")).first()[0]
+    overall = rows.where("yr = 0").agg(F.avg("cnt")).first()[0]
     if overall is None:
         return rows.limit(0).select("zone_id", "dteday", "hr", "cnt", F.col("cnt").alias("forecast"), "week_before")
     # at most 48 rows: hours by kinds of day

@@ -146,7 +146,10 @@ def test_ranges_hold_nine_in_ten(spark):
 
 def test_forecast_beats_the_week_before_and_knows_nothing_later(spark):
     clean = planning.load_clean_hours(spark, sf_dir("sf0.01"))
-    found = forecast.week_ahead(clean).persist()
+    found = forecast.week_ahead(clean)
+    # learning and forecasting read the views of the past from files, so hours are cleaned once
+    assert found.inputFiles() and all("/demand-views-" in path for path in found.inputFiles())
+    found = found.persist()
     errors = [F.avg((F.col(name) - F.col("cnt")) ** 2) for name in ("forecast", "week_before")]
     ours, before = found.where("week_before is not null").agg(*errors).first()
     assert ours < before and found.where("forecast is null or forecast < 0").isEmpty()
