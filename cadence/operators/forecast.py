@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,8 @@ from cadence.session import scratch_path
 AHEAD = 7
 #: Steps between the quantiles that a leaf keeps.
 POINTS = 40
+#: Steps between the values of the demand that leaves count, as quantiles of all training rows.
+VALUES = 4000
 PAST = ["week_before", "past_weeks", "past_month"]
 
 
@@ -66,10 +69,25 @@ def week_ahead(clean_hours: DataFrame) -> DataFrame:
     return model.transform(rows.where("yr = 1")).select("zone_id", "dteday", "hr", "cnt", forecast.alias("forecast"), "week_before")
 
 
+def _leaf_counts(values: np.ndarray, trees: int, leaves: int) -> Callable:
+    """How many of a task's rows in each leaf have each of the ``values``; those between two count as the higher one."""
+
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((trees, leaves, len(values)))
+        for batch in filter(len, source):
+            leaf = batch.column("leaves").flatten().to_numpy().reshape(len(batch), -1)
+            place = np.minimum(np.searchsorted(values, batch.column("target").to_numpy()), len(values) - 1)
+            np.add.at(counts.reshape(-1), ((np.arange(trees) * leaves + leaf) * len(values) + place[:, None]).ravel(), 1.0)
+        for tree, leaf in np.argwhere(counts.any(axis=2)):
+            yield pa.RecordBatch.from_arrays([pa.array([tree]), pa.array([leaf]), pa.array([counts[tree, leaf]])], ["tree", "leaf", "counts"])
+
+    return run
+
+
 def demand_ranges(forest, train: DataFrame, rows: DataFrame, keep: list[str], share: float = 0.9) -> DataFrame:
     """``rows`` with the range, ``low`` to ``high``, that should hold ``share`` of them, by a forest fitted on ``train``.
 
-    Each leaf of each tree keeps quantiles of its training rows' demand, from sketches that tasks merge. What to expect in a row are
+    Each leaf of each tree keeps quantiles of its training rows' demand, from counts that tasks add up. What to expect in a row are
     those of all leaves that it falls into, together. As leaves of different trees also cover other hours, that is too wide; where the training
     rows lie within theirs tells which part of it to take. Leaves number at most trees times two to the depth, so every task gets their quantiles.
     """
@@ -80,10 +98,14 @@ def demand_ranges(forest, train: DataFrame, rows: DataFrame, keep: list[str], sh
 
     known = fallen(train).select("leaves", "target")
     steps = [k / POINTS for k in range(POINTS + 1)]
-    leaves = known.select("target", F.posexplode("leaves").alias("tree", "leaf")).groupBy("tree", "leaf").agg(F.percentile_approx("target", steps).alias("points")).collect()
-    points = np.full((1 + max(row.tree for row in leaves), 1 + max(row.leaf for row in leaves), POINTS + 1), np.nan)
-    for row in leaves:
-        points[row.tree, row.leaf] = row.points
+    values = np.unique(train.agg(F.percentile_approx("target", [k / VALUES for k in range(VALUES + 1)], 10 * VALUES)).first()[0])
+    # half of a tree's nodes, and one more, are leaves
+    sizes = len(forest.trees), max(tree.numNodes for tree in forest.trees) // 2 + 1
+    counts = known.mapInArrow(_leaf_counts(values, *sizes), "tree long, leaf long, counts array<double>")
+    points = np.full((*sizes, POINTS + 1), np.nan)
+    for row in counts.groupBy("tree", "leaf").agg(Summarizer.sum(array_to_vector("counts")).alias("counts")).collect():
+        rank = np.cumsum(np.rint(row.counts.toArray()))
+        points[row.tree, row.leaf] = values[np.searchsorted(rank, np.maximum(1, np.ceil(np.array(steps) * rank[-1])))]
     shared = train.sparkSession.sparkContext.broadcast(points)
 
     def expected(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,14 @@ def test_ranges_hold_nine_in_ten(spark):
     assert 0.85 <= share <= 0.95 and narrower and ordered
 
 
+def test_leaves_count_the_values_of_their_rows():
+    # the last two targets lie between two values and above all
+    rows = pa.RecordBatch.from_pydict({"leaves": [[0, 1], [0, 0], [0, 1], [1, 1]], "target": [1.0, 5.0, 2.0, 9.0]})
+    counts = forecast._leaf_counts(np.array([1.0, 5.0, 7.0]), 2, 2)
+    found = {(row["tree"], row["leaf"]): row["counts"] for part in counts(iter([rows])) for row in part.to_pylist()}
+    assert found == {(0, 0): [1, 2, 0], (0, 1): [0, 0, 1], (1, 0): [0, 1, 0], (1, 1): [1, 1, 1]}
+
+
 def test_forecast_beats_the_week_before_and_knows_nothing_later(spark):
     clean = planning.load_clean_hours(spark, sf_dir("sf0.01"))
     found = forecast.week_ahead(clean)
