@@ -3,6 +3,8 @@ text files."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from cadence.functions.validation import DECIMAL_TEXT
 from cadence.schema import DAY_FIELDS, HOUR_FIELDS
 from cadence.sources.csv_lines import quoted_fields
 
+#: Bytes of a file that one task reads whole; Spark reckons that opening a file takes as long as reading so many.
+SMALL_FILE = 4 * 1024 * 1024
+#: Endings of files that ``spark.read.text`` unpacks.
+COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
+
 
 def _read_export(spark: SparkSession, path: str, fields: list[str], strict: bool) -> DataFrame:
     """Records of export files with their file's ``path``, fields bound by position.
@@ -60,12 +67,46 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``(line_id, doc_id, line_no, text, path)`` in reading order.
 
-    Files are numbered by path; ``line_id`` orders files, then lines. Lines are read
-    like ``spark.read.text`` reads them, large files in blocks by several tasks. A
-    line's number is its place in its block plus the lines of the blocks before
+    Files are numbered by path; ``line_id`` orders files, then lines. Lines are those that
+    ``spark.read.text`` finds. Files of up to ``SMALL_FILE`` bytes are read whole, by one task
+    each, which numbers their lines at once. Larger ones are read in blocks by several tasks.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    in_blocks = (F.col("_metadata.file_size") > SMALL_FILE) | F.col("_metadata.file_name").rlike(COMPRESSED)
+    lines = _lines_of_whole_files(files.where(~in_blocks))
+    # only names are read here, and none if all files are small
+    large = [re.sub(r"([\\*?{}\[\]])", r"\\\1", row.path) for row in files.where(in_blocks).select("path").collect()]
+    if large:
+        lines = lines.unionByName(_lines_of_blocks(spark.read.text(large)))
+    # a left join, which is left out where a job uses neither number of the file
+    numbers = lines.select("path").distinct().select("path", F.dense_rank().over(Window.orderBy("path")).cast("long").alias("doc_id"))
+    return lines.join(numbers, "path", "left").select(
+        (F.shiftleft("doc_id", 32) + F.col("line_no") - 1).alias("line_id"), "doc_id", "line_no", "text", "path"
+    )
+
+
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    """Numbered lines ``(path, line_no, text)`` of files given with their ``content``."""
+    content, mark = F.col("content"), F.lit(b"\xef\xbb\xbf")
+    content = F.when(F.startswith(content, mark), F.substring(content, 4, SMALL_FILE)).otherwise(content)
+    # one character stands for each byte, so that bytes come through which are no UTF-8
+    text = F.decode(content, "ISO-8859-1")
+    text = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    split = files.select(F.col("_metadata.file_path").alias("path"), F.split(text, "\n", -1).alias("lines"))
+    # nothing follows the last line end
+    lines = F.when(F.element_at("lines", -1) == "", F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines"))
+    return split.select("path", F.posexplode(lines).alias("place", "line")).select(
+        "path", (F.col("place") + 1).cast("long").alias("line_no"), F.encode("line", "ISO-8859-1").cast("string").alias("text")
+    )
+
+
+def _lines_of_blocks(lines: DataFrame) -> DataFrame:
+    """Numbered lines ``(path, line_no, text)`` of files read line by line.
+
+    A line's number is its place in its block plus the lines of the blocks before
     it, so only one row per block is ever ranked.
     """
-    lines = spark.read.text(path).select(
+    lines = lines.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
@@ -73,13 +114,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     blocks = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "path",
-        "block",
-        F.dense_rank().over(Window.orderBy("path")).cast("long").alias("doc_id"),
-        (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
-    )
-    position = F.col("place") + F.col("shift")
-    return lines.join(blocks, ["path", "block"]).select(
-        (F.shiftleft("doc_id", 32) + position).alias("line_id"), "doc_id", (position + 1).alias("line_no"), "text", "path"
-    )
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")
+    blocks = blocks.select("path", "block", shift.alias("shift"))
+    # few rows: one for each block, and each file here fills one at least, so the text stays where it was read
+    return lines.join(F.broadcast(blocks), ["path", "block"]).select("path", (F.col("place") + F.col("shift") + 1).alias("line_no"), "text")

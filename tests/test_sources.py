@@ -1,3 +1,4 @@
+import gzip
 import os
 
 import pytest
@@ -65,3 +66,34 @@ def test_text_reader_numbers_lines_across_blocks(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     expected = [(1, k + 1, f"a.txt line {k}") for k in range(5)] + [(2, k + 1, f"b.txt line {k}") for k in range(700)]
     assert [(r.doc_id, r.line_no, r.text) for r in rows] == expected
+
+
+#: Made-up file contents: line ends of all kinds, byte order marks, bytes that are no UTF-8, and packed text.
+ODD_FILES = {
+    "empty": b"", "ends": b"a\rb\r\nc\n\rd\n\n", "mark": b"\xef\xbb\xbfx\ny", "only mark": b"\xef\xbb\xbf",
+    "latin": b"caf\xe9\n\xc3\xa9\n", "other [1] {a,b}*?": b"\x00\n\xe2\x80\xa8\x0b\x0c\n", "packed.gz": gzip.compress(b"one\ntwo\n"),
+}
+
+
+@pytest.mark.parametrize("small", [0, 4, files.SMALL_FILE])
+def test_lines_are_those_of_sparks_reader_whatever_a_files_size(spark, tmp_dir, monkeypatch, small):
+    monkeypatch.setattr(files, "SMALL_FILE", small)
+    for name, content in ODD_FILES.items():
+        with open(os.path.join(tmp_dir, name), "wb") as f:
+            f.write(content)
+    order = F.monotonically_increasing_id()
+    plain = spark.read.text(tmp_dir).select("_metadata.file_path", F.hex("value"), order).orderBy("file_path", order).collect()
+    found = files.read_text_lines(spark, tmp_dir).select("path", F.hex("text"), "line_no", "doc_id", "line_id").orderBy("line_id").collect()
+    assert [(r[0], r[1]) for r in found] == [(r[0], r[1]) for r in plain]
+    paths = sorted({r[0] for r in plain})
+    assert [r.doc_id for r in found] == [paths.index(r.path) + 1 for r in found]
+    for path in paths:
+        numbers = [r.line_no for r in found if r.path == path]
+        assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_small_files_are_read_once_and_not_shuffled(spark, tmp_dir):
+    _write(os.path.join(tmp_dir, "a.txt"), ["one", "two"])
+    lines = files.read_text_lines(spark, tmp_dir).select("path", "line_no", "text")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan") == 1 and "Exchange" not in plan and "Join" not in plan
