Check plain CSV records with one pattern, and read their files once

Symptom: read_hour_csv read each exported file twice and took every line apart three times: twice to check it and once for its values.
Evidence: Over 3.2 million hourly lines, 92 of 137 CPU seconds went into the stage that parses them, and 172 MB of text were shuffled to number the lines.
Fix: A line that holds nothing to unquote or trim is checked by a single search, and only others are taken apart for the check. The search for a trailing carriage return runs only on lines that end in one. The files are read once, with the line reader that keeps text in its task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1974 -> 1310 s, shuffle 5.14 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 3.50 GB, longest task 59 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 11024 -> 6254 s, shuffle 31.04 -> 20.60 GB, spill 0.00 -> 0.00 GB, read 38.27 -> 21.02 GB, longest task 50 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2042 -> 1320 s, shuffle 5.14 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 3.50 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,7 +11,8 @@ from cadence.schema import CATEGORY_LEVELS, NUMERIC_COLUMNS
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An optional sign, digits with at most one point, and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_TEXT = rf"^{DECIMAL}\z"
 
 
 def int32_or_null(c: Column) -> Column:

@@ -29,7 +29,7 @@ FILE_SUFFIX = r"/(day|hour)\.csv\z"
 
 
 def drop_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:

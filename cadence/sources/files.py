@@ -8,7 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.validation import DECIMAL_TEXT
+from cadence.functions.validation import DECIMAL, DECIMAL_TEXT
 from cadence.schema import DAY_FIELDS, HOUR_FIELDS
 from cadence.sources.csv_lines import quoted_fields
 
@@ -28,14 +28,24 @@ def _read_export(spark: SparkSession, path: str, fields: list[str], strict: bool
     if strict:
         numbers = F.forall(F.slice(values, 3, len(fields)), lambda v: v.rlike(DECIMAL_TEXT) | v.isin("NaN", "Infinity", "-Infinity"))
         fault = F.raise_error(F.concat(F.lit("line does not fit in "), "path", F.lit(": "), F.left("text", F.lit(500))))
+        # most lines fit as they stand, which one search tells; only others are taken apart for the check
+        plain = F.col("text").rlike(plain_record(len(fields)))
+        fits = (F.size(values) == len(fields)) & numbers
         # as a filter the check runs whichever columns a job uses; one condition keeps it off the headers
-        lines = lines.where(F.when(header, False).when((F.size(values) == len(fields)) & numbers, True).otherwise(fault.cast("boolean")))
+        lines = lines.where(F.when(header, False).when(plain, True).when(fits, True).otherwise(fault.cast("boolean")))
     else:
         lines = lines.where(~header)
     typed = [F.get(values, i) if i < 2 else F.get(values, i).try_cast("double") for i in range(len(fields))]
     return lines.select("path", *(value.alias(name) for name, value in zip(fields, typed)))
 
 
+def plain_record(n: int) -> str:
+    """Pattern of a line with two fields of text and ``n - 2`` numbers, and nothing in it to unquote or trim."""
+    text = r'[^",\x00-\x20]*'
+    # once a number is found no part of it is given back, or lines that don't fit would take very long
+    return rf"^{text},{text}(?:,(?>{DECIMAL}|NaN|-?Infinity)){{{n - 2}}}\r?\z"
+
+
 def read_hour_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Typed hourly records from export files, with the ``path`` of each one's file.
 

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cadence.operators import text
-from cadence.sources import files
+from cadence.sources import csv_lines, files
 
 HEADER = ",".join(["instant", "dteday", "season", "yr", "mnth", "hr", "holiday", "weekday", "workingday",
                    "weathersit", "temp", "atemp", "hum", "windspeed", "casual", "registered", "cnt"])
@@ -97,3 +97,21 @@ def test_small_files_are_read_once_and_not_shuffled(spark, tmp_dir):
     lines = files.read_text_lines(spark, tmp_dir).select("path", "line_no", "text")
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
+def test_export_is_read_once_and_its_lines_stay_in_their_tasks(spark, tmp_dir):
+    _write(os.path.join(tmp_dir, "a.csv"), [HEADER, "1,2011-01-01,1,0,1,0,0,6,0,1,0.24,0.2879,0.81,0,3,13,16"])
+    plan = files.read_hour_csv(spark, tmp_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
+def test_plain_records_are_those_that_fit_as_they_stand(spark):
+    # made-up lines of two texts and two numbers, and whether they fit without anything to unquote or trim
+    numbers = {"1": True, "-.5e-3": True, "+7.": True, "NaN": True, "-Infinity": True, "": False, ".": False, "1e": False, "1.2.3": False,
+               "1d": False, "0x1": False, "+Infinity": False, " 1": False, '"1"': False, "1,1": False, "\u0661": False}
+    lines = {f"a,b,{n},{m}": fits and more for n, fits in numbers.items() for m, more in numbers.items()}
+    lines |= {",,1,2": True, "a,b,1,2\r": True, "a,b,1,2\r\r": False, "a,b,1,2\n": False, "a b,c,1,2": False, "a,b,1": False, "a,1,2": False}
+    found = spark.createDataFrame([*lines.items()], "line string, fits boolean").withColumn("plain", F.col("line").rlike(files.plain_record(4)))
+    assert found.where("plain != fits").collect() == []
+    fields = found.where("plain").select("line", csv_lines.quoted_fields(F.col("line")).alias("fields")).collect()
+    assert all(r.fields == r.line.removesuffix("\r").split(",") for r in fields)
