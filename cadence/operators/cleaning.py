Apply all waiting load dates in one job, so that loads are read once for them

Symptom: hour_upsert_by_load_day read all loads again for every 92 load dates.
Evidence: Over 3.3 million hourly rows it read 36.6 million, in nine jobs with two shuffles each, as every file holds rows of nearly all load dates.
Fix: One job writes all waiting dates, each still its own batch. The rows of each date are counted when the dates are listed, so the number of sorting tasks follows the data. days_per_job still splits a long backlog, for a run that should keep its progress when it is stopped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1242 -> 1142 s, shuffle 6.00 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 1.53 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5187 -> 4739 s, shuffle 36.04 -> 36.22 GB, spill 7.66 -> 7.48 GB, read 39.98 -> 8.91 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 1294 -> 1167 s, shuffle 6.01 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 1.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -19,15 +19,16 @@ from cadence.functions.validation import (
 from cadence.schema import CATEGORY_COLUMNS, DAY_KEY, HOUR_KEY, NUMERIC_COLUMNS
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "loaded_at") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "loaded_at", partitions: int | None = None) -> DataFrame:
     """Keep one row per key, which includes the zone and the day: the one with the largest ``order_col``.
 
     Rows are dealt by zone day before they are sorted. So a task sorts its share of the
     zone days, not all rows of the files that it read, and jobs on whole days need no further shuffle.
+    A caller that knows the number of rows can say how many ``partitions`` suit it.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
     return (
-        df.repartition(*DAY_KEY)
+        df.repartition(*([partitions] if partitions else []), *DAY_KEY)
         .withColumn("_version", F.row_number().over(w))
         .where(F.col("_version") == 1)
         .drop("_version")

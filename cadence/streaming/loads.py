@@ -18,6 +18,9 @@ from cadence.streaming.keyed_table import BATCH, KeyedTable, Progress
 #: Stored batches that a stream's tables may have before its next run merges them.
 MOST_BATCHES = 200
 
+#: Hourly rows that one task sorts, about, when loads are applied by day.
+ROWS_PER_TASK = 25_000
+
 
 def load_day_id(ts_col: str = "loaded_at"):
     """The batch id of a row: its load date as yyyymmdd."""
@@ -25,16 +28,17 @@ def load_day_id(ts_col: str = "loaded_at"):
 
 
 def upsert_by_load_day(
-    spark: SparkSession, hours: DataFrame, out_dir: str, days_per_job: int = 92
+    spark: SparkSession, hours: DataFrame, out_dir: str, days_per_job: int | None = None
 ) -> KeyedTable:
     """Apply hourly loads (rows with ``hr``) as one batch per load date, oldest
     first, into a table keyed by (zone_id, dteday, hr).
 
     A restarted run resumes with the last applied batch: more rows of that date may
-    have arrived since, and applying it again overwrites its own folder. Up to
-    ``days_per_job`` consecutive load dates are written by one Spark job, each date
-    still its own batch partition in few files, and are then recorded. Each job selects its dates with a range
-    filter on ``loaded_at`` that reaches the Parquet scan, so files and row
+    have arrived since, and applying it again overwrites its own folder. All waiting
+    load dates are written by one Spark job, each date still its own batch partition in few files, and are
+    then recorded. So the loads are read once for them, as files seldom keep load dates apart. With
+    ``days_per_job`` a job writes up to so many dates, and a run that is stopped keeps those recorded before. Each job
+    selects its dates with a range filter on ``loaded_at`` that reaches the Parquet scan, so files and row
     groups outside the range are skipped. Within a batch only the latest
     version of each key is kept; across batches the table's read side keeps
     the latest ``loaded_at``.
@@ -44,18 +48,22 @@ def upsert_by_load_day(
     progress = Progress(spark, f"{out_dir}/progress")
     rows = hours.where(F.col("hr").isNotNull())
     done = progress.last()
-    day_ids = rows.select(load_day_id().alias("_day")).distinct()
+    day_ids = rows.groupBy(load_day_id().alias("_day")).count()
     if done is not None:
         day_ids = day_ids.where(F.col("_day") >= done)
-    days = [r[0] for r in day_ids.orderBy("_day").collect()]
+    counts = dict(sorted(day_ids.collect()))
+    days = list(counts)
     ts = F.col("loaded_at").cast("timestamp_ntz")
-    for i in range(0, len(days), days_per_job):
-        chunk = days[i : i + days_per_job]
+    step = days_per_job or max(1, len(days))
+    for i in range(0, len(days), step):
+        chunk = days[i : i + step]
         lo, hi = _day_start(chunk[0]), _day_start(chunk[-1], plus_days=1)
         part = rows.where((ts >= F.lit(lo)) & (ts < F.lit(hi))).withColumn("_day", load_day_id())
-        batch = latest_per_key(part, HOUR_KEY + ["_day"]).withColumnRenamed("_day", BATCH)
+        tasks = 1 + sum(counts[day] for day in chunk) // ROWS_PER_TASK
+        batch = latest_per_key(part, HOUR_KEY + ["_day"], partitions=tasks).withColumnRenamed("_day", BATCH)
         (
-            batch.hint("rebalance", BATCH)
+            # with a partition for each date, only dates that are large themselves are split into several files
+            batch.hint("rebalance", len(chunk), BATCH)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)

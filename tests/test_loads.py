@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -64,6 +66,24 @@ def test_upsert_by_load_day_resumes_and_replays(spark, tmp_dir):
     _same(table.current().where(hour_row_is_usable()), demand.hour_clean(spark, d))
 
 
+def test_waiting_load_dates_are_applied_by_one_job(spark, tmp_dir):
+    """Each job reads the loads again, as files seldom keep load dates apart."""
+    # made-up loads of one hour on 300 dates, some twice on a date or as copies, and one without an hour
+    first = dt.datetime(2011, 1, 5)
+    loaded = [f"{first + dt.timedelta(days=k // 2, hours=k % 2):%Y-%m-%d %H:%M}" for k in range(600)]
+    rows = [_hour(cnt=float(k), loaded=at) for k, at in enumerate(loaded)]
+    hours = spark.createDataFrame([*rows, *rows[:5], _hour(None, loaded="2013-01-01 00:00")], HOUR_SCHEMA)
+    table = loads.upsert_by_load_day(spark, hours, f"{tmp_dir}/out")
+    assert [r.cnt for r in table.current().collect()] == [599.0]
+    assert sorted(r.cnt for r in table.stored().collect()) == [float(k) for k in range(1, 600, 2)]
+    applied = spark.read.parquet(f"{tmp_dir}/out/progress")
+    assert sorted(r.batch for r in applied.collect()) == table.batches() and len(table.batches()) == 300
+    assert len(applied.inputFiles()) == 1
+    # a restart applies the last date again, and nothing without loads
+    assert loads.upsert_by_load_day(spark, hours, f"{tmp_dir}/out").stored().count() == 300
+    assert loads.upsert_by_load_day(spark, hours.limit(0), f"{tmp_dir}/none").current() is None
+
+
 def test_compacted_table_takes_old_and_new_batches(spark, tmp_dir):
     def rows(*values):
         return spark.createDataFrame(values, "k string, v int, at int")
