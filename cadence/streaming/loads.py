Bound the shuffle partitions when load dates are applied

Symptom: With many waiting loads, hour_upsert_by_load_day dealt its rows to so many partitions that the tasks before the shuffle sorted all they had read.
Evidence: Over 33 million hourly rows and 1,333 partitions one task took 1,007 MB, and 1,676 MB were spilled.
Fix: There are at most 200 partitions, or as many as the session sets if that is more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1242 -> 1142 s, shuffle 6.00 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 1.53 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5187 -> 4739 s, shuffle 36.04 -> 36.22 GB, spill 7.66 -> 7.48 GB, read 39.98 -> 8.91 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 1294 -> 1167 s, shuffle 6.01 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 1.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -59,7 +59,9 @@ def upsert_by_load_day(
         chunk = days[i : i + step]
         lo, hi = _day_start(chunk[0]), _day_start(chunk[-1], plus_days=1)
         part = rows.where((ts >= F.lit(lo)) & (ts < F.lit(hi))).withColumn("_day", load_day_id())
-        tasks = 1 + sum(counts[day] for day in chunk) // ROWS_PER_TASK
+        # a shuffle into more than 200 partitions sorts what a task has read, which takes memory
+        most = max(200, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(1 + sum(counts[day] for day in chunk) // ROWS_PER_TASK, most)
         batch = latest_per_key(part, HOUR_KEY + ["_day"], partitions=tasks).withColumnRenamed("_day", BATCH)
         (
             # with a partition for each date, only dates that are large themselves are split into several files
